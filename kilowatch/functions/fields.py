@@ -63,8 +63,6 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Parse a finite decimal number; null for anything else."""
-    value = F.regexp_replace(text, r"[dDfF]$", "").try_cast("double")
-    return F.when(
-        text.rlike(NUMBER_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))),
-        value,
-    )
+    # Once the shape is checked, the cast itself accepts the d/D/f/F suffix.
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)

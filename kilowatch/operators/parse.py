@@ -7,12 +7,12 @@ must be ``yyyy-M-d H:m:s[.fraction]`` on a real date, and the four numbers
 must be finite decimals. A message that fails gets the reason of its first
 failing check: too few fields, bad timestamp, then bad number.
 
-Plan shape: one projection decodes all fields (the regular expressions run
-once per row), copies of a record are removed on the narrow decoded rows
-(a hash shuffle on ``(partition_id, offset_no)``, with map-side partial
+Plan shape: a few staged projections decode the fields (each regular
+expression runs once per field), copies of a record are removed on the
+narrow decoded rows (a hash aggregation with map-side partial
 de-duplication), and only then rows are split into accepted and rejected.
-Columns a caller does not use are pruned away by the optimizer, so a query
-on ``ts``, ``city`` and ``usage_kwh`` never decodes the ids.
+A caller names the columns it needs, so a query on ``ts``, ``city`` and
+``usage_kwh`` neither decodes nor shuffles the ids.
 """
 
 from __future__ import annotations
@@ -46,61 +46,99 @@ def decode_messages(messages: DataFrame, payload_col: str = "payload") -> DataFr
 
     ``reason`` is null for a well-formed message. All other input columns are
     kept, so record keys and arrival times travel with the reading.
+
+    Decoding is staged over a few projections (split, clean, check, convert)
+    so that each regular expression runs once per field; the optimizer keeps
+    the stages apart rather than inlining an expensive column twice.
     """
-    parts = split_payload(F.col(payload_col))
-    cleaned = {name: nth_field(parts, i) for i, name in enumerate(READING_FIELDS)}
-    ts = parse_timestamp(cleaned["ts"])
-    numbers = {name: parse_number(cleaned[name]) for name in NUMBER_FIELDS}
+    base = messages.columns
+    parts = messages.withColumn("_parts", split_payload(F.col(payload_col)))
+    cleaned = parts.withColumns(
+        {f"_f{i}": nth_field(F.col("_parts"), i) for i in range(MIN_FIELDS)}
+        | {"_n_fields": field_count(F.col("_parts"))}
+    ).drop("_parts")
+    number_cols = {name: f"_f{READING_FIELDS.index(name)}" for name in NUMBER_FIELDS}
+    checked = cleaned.withColumns(
+        {"_ts": parse_timestamp(F.col("_f0"))} | {f"_{n}": parse_number(F.col(c)) for n, c in number_cols.items()}
+    )
     numbers_ok: Column = F.lit(True)
-    for value in numbers.values():
-        numbers_ok = numbers_ok & value.isNotNull()
+    for name in NUMBER_FIELDS:
+        numbers_ok = numbers_ok & F.col(f"_{name}").isNotNull()
     reason = (
-        F.when(field_count(parts) < MIN_FIELDS, F.lit(REASON_TOO_FEW_FIELDS))
-        .when(ts.isNull(), F.lit(REASON_BAD_TIMESTAMP))
+        F.when(F.col("_n_fields") < MIN_FIELDS, F.lit(REASON_TOO_FEW_FIELDS))
+        .when(F.col("_ts").isNull(), F.lit(REASON_BAD_TIMESTAMP))
         .when(~numbers_ok, F.lit(REASON_BAD_NUMBER))
     )
-    decoded = {
-        "ts": ts,
-        "meter_id": cleaned["meter_id"],
-        "usage_kwh": numbers["usage_kwh"],
-        "substation_id": cleaned["substation_id"],
-        "city": cleaned["city"],
-        "max_voltage": numbers["max_voltage"],
-        "min_voltage": numbers["min_voltage"],
-        "powercut_duration": numbers["powercut_duration"],
-        "meter_type": meter_type(cleaned["meter_id"]),
-        "reason": reason,
-    }
-    return messages.withColumns(decoded)
+    return checked.select(
+        *base,
+        F.col("_ts").alias("ts"),
+        F.col("_f1").alias("meter_id"),
+        F.col("_usage_kwh").alias("usage_kwh"),
+        F.col("_f3").alias("substation_id"),
+        F.col("_f4").alias("city"),
+        F.col("_max_voltage").alias("max_voltage"),
+        F.col("_min_voltage").alias("min_voltage"),
+        F.col("_powercut_duration").alias("powercut_duration"),
+        meter_type(F.col("_f1")).alias("meter_type"),
+        reason.alias("reason"),
+    )
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Keep each delivered record once; copies of a record are identical."""
-    return df.dropDuplicates(RECORD_KEY)
+    """Keep each delivered record once.
+
+    Copies of a record (same partition and offset) are identical rows, so a
+    ``distinct`` over the record key and the columns in use removes them.
+    It runs as a hash aggregation with map-side partial de-duplication; an
+    input already hash-partitioned by the record key is not shuffled again.
+    Select only the columns a job needs before calling it: a distinct keeps
+    every column it is given.
+    """
+    return df.distinct()
+
+
+# Outcome codes of a decoded record: 0 accepted, then one per rejection reason.
+_REASONS = [REASON_TOO_FEW_FIELDS, REASON_BAD_TIMESTAMP, REASON_BAD_NUMBER]
+
 
+def _judged(messages: DataFrame, columns: list[str], dedupe: bool) -> DataFrame:
+    """Decoded ``columns`` plus ``_code``, the record's outcome, each record once.
+
+    The outcome travels as an aggregated integer so that selecting accepted
+    or rejected rows happens after de-duplication: a filter on a grouping
+    column would be pushed below the shuffle and re-run the decoding there.
+    """
+    reason = F.col("reason")
+    code = F.when(reason.isNull(), F.lit(0))
+    for i, name in enumerate(_REASONS, start=1):
+        code = code.when(reason == F.lit(name), F.lit(i))
+    keep = list(dict.fromkeys((RECORD_KEY if dedupe else []) + columns))
+    narrowed = decode_messages(messages).select(*keep, code.alias("_code"))
+    if not dedupe:
+        return narrowed
+    return narrowed.groupBy(*keep).agg(F.max("_code").alias("_code"))
 
-def _decoded_records(messages: DataFrame, dedupe: bool) -> DataFrame:
-    decoded = decode_messages(messages)
-    return distinct_records(decoded) if dedupe else decoded
 
+def _reason_of(code):
+    return F.element_at(F.array(*[F.lit(r) for r in _REASONS]), code)
 
-def parse_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+
+def parse_readings(messages: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Typed readings of every well-formed record, each record once.
 
     Columns: the eight reading fields, ``meter_type``, ``partition_id``,
-    ``offset_no`` and ``arrival_ts``. Set ``dedupe=False`` for an input that
-    already holds each record once.
+    ``offset_no`` and ``arrival_ts``, or only ``columns`` when given (the
+    narrower the rows, the cheaper the de-duplication shuffle). Set
+    ``dedupe=False`` for an input that already holds each record once.
     """
-    return _decoded_records(messages, dedupe).where(F.col("reason").isNull()).select(*READING_COLUMNS)
+    wanted = list(columns) if columns else list(READING_COLUMNS)
+    return _judged(messages, wanted, dedupe).where(F.col("_code") == 0).select(*wanted)
 
 
 def malformed_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Quarantine rows: each rejected record with its raw payload and reason."""
-    return (
-        _decoded_records(messages, dedupe)
-        .where(F.col("reason").isNotNull())
-        .select("partition_id", "offset_no", "arrival_ts", "payload", "reason")
-    )
+    cols = ["partition_id", "offset_no", "arrival_ts", "payload"]
+    return _judged(messages, cols, dedupe).where(F.col("_code") > 0).select(*cols, _reason_of(F.col("_code")).alias("reason"))
 
 
 def strict_parse_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -112,11 +150,8 @@ def strict_parse_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame
     failure = F.raise_error(
         F.concat(F.lit("malformed meter message: "), F.coalesce(F.col("payload"), F.lit("null")))
     )
-    return (
-        _decoded_records(messages, dedupe)
-        .where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(failure))
-        .select(*READING_COLUMNS)
-    )
+    judged = _judged(messages, list(READING_COLUMNS) + ["payload"], dedupe)
+    return judged.where(F.when(F.col("_code") == 0, F.lit(True)).otherwise(failure)).select(*READING_COLUMNS)
 
 
 def split_accepted_rejected(messages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -139,12 +174,10 @@ def clean_fields(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def ingest_quality_report(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Accepted and rejected record counts per arrival hour and outcome."""
-    decoded = _decoded_records(messages.select(*RECORD_KEY, "arrival_ts", "payload"), dedupe)
+    judged = _judged(messages, ["arrival_ts"], dedupe)
+    outcome = F.when(F.col("_code") == 0, F.lit("accepted")).otherwise(_reason_of(F.col("_code")))
     return (
-        decoded.select(
-            F.date_trunc("hour", "arrival_ts").alias("arrival_hour"),
-            F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"),
-        )
+        judged.select(F.date_trunc("hour", "arrival_ts").alias("arrival_hour"), outcome.alias("outcome"))
         .groupBy("arrival_hour", "outcome")
         .agg(F.count(F.lit(1)).alias("messages"))
     )

@@ -27,15 +27,19 @@ fields AS (
                           ['y', 'mo', 'd', 'h', 'mi', 's', 'dot', 'frac']) AS t
     FROM split_records
 ),
+parts AS (
+    SELECT *,
+           TRY_CAST(t.y AS INT) AS y, TRY_CAST(t.mo AS INT) AS mo, TRY_CAST(t.d AS INT) AS d,
+           TRY_CAST(t.h AS BIGINT) AS h, TRY_CAST(t.mi AS BIGINT) AS mi, TRY_CAST(t.s AS BIGINT) AS s,
+           coalesce(TRY_CAST(rpad(left(t.frac, 6), 6, '0') AS BIGINT), 0) AS us
+    FROM fields
+),
 typed AS (
     SELECT *,
-           CASE WHEN t.y <> '' AND t.mo::INT BETWEEN 1 AND 12 AND t.d::INT >= 1
-                     AND t.h::INT < 24 AND t.mi::INT < 60 AND t.s::INT < 60
-                     AND month(make_date(t.y::INT, t.mo::INT, 1) + (t.d::INT - 1)) = t.mo::INT
-                THEN make_timestamp(epoch_us(make_date(t.y::INT, t.mo::INT, 1)::TIMESTAMP)
-                                    + (t.d::BIGINT - 1) * 86400000000
-                                    + (t.h::BIGINT * 3600 + t.mi::BIGINT * 60 + t.s::BIGINT) * 1000000
-                                    + coalesce(rpad(left(t.frac, 6), 6, '0')::BIGINT, 0))
+           CASE WHEN y IS NOT NULL AND mo BETWEEN 1 AND 12 AND d >= 1 AND h < 24 AND mi < 60 AND s < 60
+                     AND month(make_date(y, greatest(least(mo, 12), 1), 1) + (least(d, 40) - 1)) = mo
+                THEN make_timestamp(epoch_us(make_date(y, greatest(least(mo, 12), 1), 1)::TIMESTAMP)
+                                    + (d - 1) * 86400000000 + (h * 3600 + mi * 60 + s) * 1000000 + us)
            END AS ts,
            CASE WHEN regexp_full_match(f3, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?')
                 THEN TRY_CAST(regexp_replace(f3, '[dDfF]$', '') AS DOUBLE) END AS n3,
@@ -45,7 +49,7 @@ typed AS (
                 THEN TRY_CAST(regexp_replace(f7, '[dDfF]$', '') AS DOUBLE) END AS n7,
            CASE WHEN regexp_full_match(f8, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?')
                 THEN TRY_CAST(regexp_replace(f8, '[dDfF]$', '') AS DOUBLE) END AS n8
-    FROM fields
+    FROM parts
 ),
 judged AS (
     SELECT *,

@@ -101,7 +101,7 @@ def distinct_records(df: DataFrame) -> DataFrame:
 _REASONS = [REASON_TOO_FEW_FIELDS, REASON_BAD_TIMESTAMP, REASON_BAD_NUMBER]
 
 
-def _judged(messages: DataFrame, columns: list[str], dedupe: bool) -> DataFrame:
+def judge_records(messages: DataFrame, columns: list[str], dedupe: bool) -> DataFrame:
     """Decoded ``columns`` plus ``_code``, the record's outcome, each record once.
 
     The outcome travels as an aggregated integer so that selecting accepted
@@ -132,13 +132,13 @@ def parse_readings(messages: DataFrame, dedupe: bool = True, columns: list[str]
     ``dedupe=False`` for an input that already holds each record once.
     """
     wanted = list(columns) if columns else list(READING_COLUMNS)
-    return _judged(messages, wanted, dedupe).where(F.col("_code") == 0).select(*wanted)
+    return judge_records(messages, wanted, dedupe).where(F.col("_code") == 0).select(*wanted)
 
 
 def malformed_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Quarantine rows: each rejected record with its raw payload and reason."""
     cols = ["partition_id", "offset_no", "arrival_ts", "payload"]
-    return _judged(messages, cols, dedupe).where(F.col("_code") > 0).select(*cols, _reason_of(F.col("_code")).alias("reason"))
+    return judge_records(messages, cols, dedupe).where(F.col("_code") > 0).select(*cols, _reason_of(F.col("_code")).alias("reason"))
 
 
 def strict_parse_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -150,7 +150,7 @@ def strict_parse_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame
     failure = F.raise_error(
         F.concat(F.lit("malformed meter message: "), F.coalesce(F.col("payload"), F.lit("null")))
     )
-    judged = _judged(messages, list(READING_COLUMNS) + ["payload"], dedupe)
+    judged = judge_records(messages, list(READING_COLUMNS) + ["payload"], dedupe)
     return judged.where(F.when(F.col("_code") == 0, F.lit(True)).otherwise(failure)).select(*READING_COLUMNS)
 
 
@@ -174,7 +174,7 @@ def clean_fields(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def ingest_quality_report(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Accepted and rejected record counts per arrival hour and outcome."""
-    judged = _judged(messages, ["arrival_ts"], dedupe)
+    judged = judge_records(messages, ["arrival_ts"], dedupe)
     outcome = F.when(F.col("_code") == 0, F.lit("accepted")).otherwise(_reason_of(F.col("_code")))
     return (
         judged.select(F.date_trunc("hour", "arrival_ts").alias("arrival_hour"), outcome.alias("outcome"))

@@ -87,3 +87,429 @@ FROM (SELECT make_timestamp((epoch_us(ts) // 15000000 + 1) * 15000000) AS w, * F
 GROUP BY GROUPING SETS ((w, city), (w))
 """
 )
+
+# Shorthands used below: window end of a reading, exact sum, hour start.
+_W15 = "make_timestamp((epoch_us(ts) // 15000000 + 1) * 15000000)"
+_HOUR = "date_trunc('hour', ts)"
+
+
+def _xsum(col: str) -> str:
+    return f"CAST(sum(CAST({col} AS DECIMAL(28,10))) AS DOUBLE)"
+
+
+def _r4sum(col: str) -> str:
+    return f"CAST(round_even(sum(CAST({col} AS DECIMAL(28,10))), 4) AS DOUBLE)"
+
+
+CLEAN_FIELDS_SQL = READINGS_CTE + """
+SELECT partition_id, offset_no, f1, f2, f3, f4, f5, f6, f7, f8
+FROM fields WHERE payload IS NOT NULL AND n_fields >= 8
+"""
+
+METER_TYPE_SQL = READINGS_CTE + """
+SELECT meter_type, count(*) AS readings, count(DISTINCT meter_id) AS meters FROM readings GROUP BY meter_type
+"""
+
+TIME_BUCKET_KEYS_SQL = READINGS_CTE + """
+SELECT partition_id, offset_no, ts,
+       't_' || ((epoch_us(ts) // 1000) // 1000) AS second_key,
+       't_' || ((epoch_us(ts) // 1000) // 15000) AS s15_key,
+       't_' || ((epoch_us(ts) // 1000) // 30000) AS s30_key,
+       't_' || ((epoch_us(ts) // 1000) // 60000) AS minute_key,
+       't_' || ((epoch_us(ts) // 1000) // 3600000) AS hour_key
+FROM readings
+"""
+
+METER_HOUR_KEYS_SQL = READINGS_CTE + f"""
+SELECT partition_id, offset_no, meter_id, ts,
+       strftime({_HOUR} + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M') AS hour_ending,
+       meter_id || ':' || (epoch_us(ts) // 3600000000) AS meter_hour_key
+FROM readings
+"""
+
+INGEST_QUALITY_REPORT_SQL = READINGS_CTE + """
+SELECT date_trunc('hour', arrival_ts::TIMESTAMP) AS arrival_hour, coalesce(reason, 'accepted') AS outcome,
+       count(*) AS messages
+FROM judged GROUP BY ALL
+"""
+
+WINDOW_CITY_CONSUMPTION_SQL = READINGS_CTE + f"""
+SELECT {_W15} AS window_end, city, {_r4sum('usage_kwh')} AS usage_kwh FROM readings GROUP BY ALL
+"""
+
+WINDOW_CITY_VOLTAGE_SQL = READINGS_CTE + f"""
+SELECT {_W15} AS window_end, city,
+       CAST(round_even(min(CAST(min_voltage AS DECIMAL(28,10))), 4) AS DOUBLE) AS min_voltage,
+       CAST(round_even(max(CAST(max_voltage AS DECIMAL(28,10))), 4) AS DOUBLE) AS max_voltage
+FROM readings GROUP BY ALL
+"""
+
+WINDOW_NATIONAL_VOLTAGE_SQL = READINGS_CTE + f"""
+SELECT w AS window_end,
+       CASE WHEN grouping(city) = 1 THEN 'uk' ELSE city END AS area,
+       grouping(city) = 1 AS is_national,
+       CAST(round_even(min(CAST(min_voltage AS DECIMAL(28,10))), 4) AS DOUBLE) AS min_voltage,
+       CAST(round_even(max(CAST(max_voltage AS DECIMAL(28,10))), 4) AS DOUBLE) AS max_voltage
+FROM (SELECT {_W15} AS w, * FROM readings)
+GROUP BY GROUPING SETS ((w, city), (w))
+"""
+
+WINDOW_TOTAL_USAGE_SQL = READINGS_CTE + f"""
+SELECT make_timestamp((epoch_us(ts) // 1000000 + 1) * 1000000) AS window_end,
+       {_xsum('usage_kwh')} AS usage_kwh, count(*) AS readings
+FROM readings GROUP BY ALL
+"""
+
+ARRIVAL_WINDOW_CONSUMPTION_SQL = READINGS_CTE + f"""
+SELECT w AS window_end,
+       CASE WHEN grouping(city) = 1 THEN 'uk' ELSE city END AS area,
+       grouping(city) = 1 AS is_national,
+       {_r4sum('usage_kwh')} AS usage_kwh
+FROM (SELECT make_timestamp((epoch_us(arrival_ts) // 15000000 + 1) * 15000000) AS w, * FROM readings)
+GROUP BY GROUPING SETS ((w, city), (w))
+"""
+
+WINDOW_READING_COUNT_SQL = READINGS_CTE + f"""
+SELECT {_W15} AS window_end, city, count(*) AS readings, count(DISTINCT meter_id) AS meters
+FROM readings GROUP BY ALL
+"""
+
+SLIDING_WINDOW_CONSUMPTION_SQL = READINGS_CTE + f"""
+SELECT make_timestamp((epoch_us(ts) // 15000000 + k) * 15000000) AS window_end, city,
+       {_r4sum('usage_kwh')} AS usage_kwh, count(*) AS readings
+FROM readings, (SELECT unnest([1, 2, 3, 4]) AS k)
+GROUP BY ALL
+"""
+
+LATE_READINGS_SQL = READINGS_CTE + f"""
+SELECT partition_id, offset_no, meter_id, city, ts, arrival_ts, {_W15} AS window_end,
+       (epoch_us(arrival_ts) - epoch_us(ts)) / 1e6 AS delay_seconds
+FROM readings WHERE arrival_ts > {_W15} + INTERVAL 30 SECOND
+"""
+
+CITY_SHARE_OF_NATIONAL_SQL = READINGS_CTE + f"""
+, c AS (SELECT {_W15} AS window_end, city, {_r4sum('usage_kwh')} AS usage_kwh FROM readings GROUP BY ALL),
+n AS (SELECT {_W15} AS window_end, {_r4sum('usage_kwh')} AS uk_kwh FROM readings GROUP BY ALL)
+SELECT window_end, city, usage_kwh, uk_kwh, CASE WHEN uk_kwh <> 0 THEN usage_kwh / uk_kwh END AS share
+FROM c JOIN n USING (window_end)
+"""
+
+PEAK_WINDOW_PER_CITY_SQL = READINGS_CTE + f"""
+, c AS (SELECT {_W15} AS window_end, city, {_r4sum('usage_kwh')} AS usage_kwh FROM readings GROUP BY ALL),
+d AS (SELECT *, CAST(window_end - INTERVAL 15 SECOND AS DATE) AS day FROM c)
+SELECT city, day, window_end AS peak_window_end, usage_kwh AS peak_kwh, windows
+FROM (SELECT *, row_number() OVER (PARTITION BY city, day ORDER BY usage_kwh DESC, window_end) AS rn,
+             count(*) OVER (PARTITION BY city, day) AS windows FROM d)
+WHERE rn = 1
+"""
+
+CUMULATIVE_WINDOW_USAGE_SQL = READINGS_CTE + f"""
+, c AS (SELECT {_W15} AS window_end, city, round_even(sum(CAST(usage_kwh AS DECIMAL(28,10))), 4) AS k FROM readings GROUP BY ALL)
+SELECT window_end, city, CAST(k AS DOUBLE) AS window_kwh,
+       CAST(sum(k) OVER (PARTITION BY city ORDER BY window_end) AS DOUBLE) AS cumulative_kwh
+FROM c
+"""
+
+TOTAL_USAGE_SQL = READINGS_CTE + """
+SELECT coalesce(CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE), 0.0) AS total_usage_kwh, count(*) AS readings
+FROM readings
+"""
+
+CITY_USAGE_SQL = READINGS_CTE + f"SELECT city, {_xsum('usage_kwh')} AS usage_kwh FROM readings GROUP BY ALL"
+
+METER_HOUR_USAGE_SQL = READINGS_CTE + f"""
+SELECT meter_id, {_HOUR} AS hour_start,
+       meter_id || ':' || (epoch_us({_HOUR}) // 3600000000) AS meter_hour_key,
+       strftime({_HOUR} + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M') AS hour_ending,
+       {_xsum('usage_kwh')} AS usage_kwh, count(*) AS readings
+FROM readings GROUP BY meter_id, {_HOUR}
+"""
+
+MINUTE_USAGE_SQL = READINGS_CTE + f"""
+SELECT date_trunc('minute', ts) AS minute_start,
+       't_' || (epoch_us(date_trunc('minute', ts)) // 60000000) AS minute_key,
+       {_xsum('usage_kwh')} AS usage_kwh, count(*) AS readings
+FROM readings GROUP BY date_trunc('minute', ts)
+"""
+
+RUNNING_MAX_VOLTAGE_SQL = READINGS_CTE + "SELECT max(max_voltage) AS max_voltage FROM readings"
+
+RUNNING_MIN_VOLTAGE_SQL = READINGS_CTE + "SELECT min(min_voltage) AS min_voltage FROM readings"
+
+BATCH_METER_HOUR_USAGE_SQL = READINGS_CTE + f"""
+SELECT date_trunc('minute', arrival_ts) AS batch_start, meter_id,
+       strftime({_HOUR} + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M') AS hour_ending,
+       {_xsum('usage_kwh')} AS usage_kwh, count(*) AS readings
+FROM readings GROUP BY ALL
+"""
+
+BATCH_VOLTAGE_EXTREMES_SQL = READINGS_CTE + """
+SELECT date_trunc('minute', arrival_ts) AS batch_start, max(max_voltage) AS max_voltage, min(min_voltage) AS min_voltage
+FROM readings GROUP BY ALL
+"""
+
+READING_COUNT_SQL = READINGS_CTE + """
+SELECT date_trunc('minute', arrival_ts) AS batch_start, count(*) AS readings FROM readings GROUP BY ALL
+"""
+
+USAGE_CHANGELOG_SQL = READINGS_CTE + """
+, b AS (SELECT date_trunc('minute', arrival_ts) AS batch_start, city, sum(CAST(usage_kwh AS DECIMAL(28,10))) AS k
+        FROM readings GROUP BY ALL)
+SELECT batch_start, city, CAST(sum(k) OVER (PARTITION BY city ORDER BY batch_start) AS DOUBLE) AS total_kwh FROM b
+"""
+
+LOOKUP_TOTAL_USAGE_SQL = READINGS_CTE + """
+SELECT request_id, args,
+       (SELECT coalesce(CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE), 0.0) FROM readings) AS total_usage_kwh
+FROM lookup_requests WHERE function_name = 'total-usage'
+"""
+
+LOOKUP_CITY_USAGE_SQL = READINGS_CTE + f"""
+, c AS (SELECT city, {_xsum('usage_kwh')} AS u FROM readings GROUP BY ALL)
+SELECT request_id, args, u AS city_usage_kwh
+FROM lookup_requests LEFT JOIN c ON args = c.city WHERE function_name = 'city-usage'
+"""
+
+LOOKUP_METER_HOUR_USAGE_SQL = READINGS_CTE + f"""
+, c AS (SELECT meter_id || ':' || (epoch_us(ts) // 3600000000) AS k, {_xsum('usage_kwh')} AS u FROM readings GROUP BY ALL)
+SELECT request_id, args, u AS hour_usage_kwh
+FROM lookup_requests LEFT JOIN c ON args = c.k WHERE function_name = 'customer-hourly-usage'
+"""
+
+LOOKUP_MINUTE_USAGE_SQL = READINGS_CTE + f"""
+, c AS (SELECT 't_' || (epoch_us(ts) // 60000000) AS k, {_xsum('usage_kwh')} AS u FROM readings GROUP BY ALL)
+SELECT request_id, args, u AS minute_usage_kwh
+FROM lookup_requests LEFT JOIN c ON args = c.k WHERE function_name = 'minute-total-usage'
+"""
+
+_ANSWER_ALL = """
+, tot AS (SELECT 'total-usage' AS fn, '' AS k, coalesce(CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE), 0.0) AS u FROM readings),
+cit AS (SELECT 'city-usage' AS fn, city AS k, CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE) AS u FROM readings GROUP BY ALL),
+mh AS (SELECT 'customer-hourly-usage' AS fn, meter_id || ':' || (epoch_us(ts) // 3600000000) AS k,
+              CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE) AS u FROM readings GROUP BY ALL),
+mi AS (SELECT 'minute-total-usage' AS fn, 't_' || (epoch_us(ts) // 60000000) AS k,
+              CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE) AS u FROM readings GROUP BY ALL),
+ans AS (SELECT * FROM tot UNION ALL SELECT * FROM cit UNION ALL SELECT * FROM mh UNION ALL SELECT * FROM mi)
+SELECT request_id, function_name, args, u AS answer_kwh
+FROM lookup_requests q LEFT JOIN ans
+  ON q.function_name = ans.fn AND (CASE WHEN q.function_name = 'total-usage' THEN '' ELSE q.args END) = ans.k
+"""
+
+ANSWER_REQUESTS_STREAM_SQL = READINGS_CTE + _ANSWER_ALL
+
+_AS_OF = """
+, q AS (SELECT request_id, function_name, args, requested_at::TIMESTAMP AS requested_at FROM lookup_requests),
+keyed AS (SELECT arrival_ts, usage_kwh, city, meter_id || ':' || (epoch_us(ts) // 3600000000) AS mh,
+                 't_' || (epoch_us(ts) // 60000000) AS mi FROM readings)
+SELECT request_id, function_name, args, requested_at,
+       CASE function_name
+         WHEN 'total-usage' THEN coalesce((SELECT CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE) FROM keyed
+                                           WHERE arrival_ts <= q.requested_at), 0.0)
+         WHEN 'city-usage' THEN (SELECT CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE) FROM keyed
+                                 WHERE arrival_ts <= q.requested_at AND city = q.args)
+         WHEN 'customer-hourly-usage' THEN (SELECT CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE) FROM keyed
+                                            WHERE arrival_ts <= q.requested_at AND mh = q.args)
+         WHEN 'minute-total-usage' THEN (SELECT CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE) FROM keyed
+                                         WHERE arrival_ts <= q.requested_at AND mi = q.args)
+       END AS answer_kwh
+FROM q
+"""
+
+USAGE_STATISTICS_JOB_SQL = READINGS_CTE + _AS_OF.replace("SELECT request_id, function_name, args, requested_at,\n       CASE", "SELECT request_id, function_name, args,\n       CASE")
+
+RUNNING_TOTAL_JOB_SQL = (
+    "SELECT request_id, requested_at, answer_kwh AS total_usage_kwh FROM ("
+    + READINGS_CTE + _AS_OF + ") WHERE function_name = 'total-usage'"
+)
+
+CITY_USAGE_JOB_SQL = (
+    "SELECT request_id, args, requested_at, answer_kwh AS city_usage_kwh FROM ("
+    + READINGS_CTE + _AS_OF + ") WHERE function_name = 'city-usage'"
+)
+
+DAILY_METER_USAGE_SQL = READINGS_CTE + f"""
+SELECT meter_id, CAST(ts AS DATE) AS reading_date, {_xsum('usage_kwh')} AS usage_kwh, count(*) AS readings,
+       min(ts) AS first_ts, max(ts) AS last_ts, {_xsum('powercut_duration')} AS powercut_seconds
+FROM readings GROUP BY ALL
+"""
+
+METER_TYPE_HOURLY_USAGE_SQL = READINGS_CTE + f"""
+SELECT {_HOUR} AS hour_start, city, meter_type, {_xsum('usage_kwh')} AS usage_kwh, count(*) AS readings,
+       count(DISTINCT meter_id) AS meters
+FROM readings GROUP BY ALL
+"""
+
+SUBSTATION_WINDOW_LOAD_SQL = READINGS_CTE + """
+, w AS (SELECT substation_id, make_timestamp((epoch_us(ts) // 900000000 + 1) * 900000000) AS window_end,
+               sum(CAST(usage_kwh AS DECIMAL(28,10))) AS k, count(*) AS readings FROM readings GROUP BY ALL)
+SELECT w.substation_id, window_end, CAST(k AS DOUBLE) AS usage_kwh, readings, CAST(k * 4 AS DOUBLE) AS avg_load_kw,
+       s.capacity_kva, CAST(k * 4 AS DOUBLE) / s.capacity_kva AS utilization
+FROM w LEFT JOIN substations s ON w.substation_id = s.substation_id
+"""
+
+TOP_METERS_BY_CITY_SQL = READINGS_CTE + """
+, m AS (SELECT city, meter_id, sum(CAST(usage_kwh AS DECIMAL(28,10))) AS k, count(*) AS readings FROM readings GROUP BY ALL)
+SELECT city, CAST(rn AS INTEGER) AS rank, meter_id, CAST(k AS DOUBLE) AS usage_kwh, readings
+FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY k DESC, meter_id) AS rn FROM m) WHERE rn <= 10
+"""
+
+HOUR_OVER_HOUR_CHANGE_SQL = READINGS_CTE + f"""
+, h AS (SELECT city, {_HOUR} AS hour_start, {_xsum('usage_kwh')} AS usage_kwh FROM readings GROUP BY ALL)
+SELECT a.city, a.hour_start, a.usage_kwh, b.usage_kwh AS prev_kwh,
+       CASE WHEN b.usage_kwh <> 0 THEN (a.usage_kwh - b.usage_kwh) / b.usage_kwh END AS change
+FROM h a LEFT JOIN h b ON a.city = b.city AND b.hour_start = a.hour_start - INTERVAL 1 HOUR
+"""
+
+VOLTAGE_EXCURSIONS_SQL = READINGS_CTE + """
+SELECT partition_id, offset_no, meter_id, substation_id, city, ts, min_voltage, max_voltage,
+       CASE WHEN min_voltage < 216.2 AND max_voltage > 253.0 THEN 'both' WHEN min_voltage < 216.2 THEN 'low' ELSE 'high' END AS kind,
+       powercut_duration > 0 AS powercut
+FROM readings WHERE min_voltage < 216.2 OR max_voltage > 253.0
+"""
+
+POWERCUT_SUMMARY_SQL = READINGS_CTE + """
+, c AS (SELECT substation_id, CAST(ts AS DATE) AS day, count(*) AS cut_readings, count(DISTINCT meter_id) AS meters_affected,
+               CAST(sum(CAST(powercut_duration AS DECIMAL(28,10))) AS DOUBLE) AS total_cut, min(min_voltage) AS lowest_voltage
+        FROM readings WHERE powercut_duration > 0 GROUP BY ALL)
+SELECT c.substation_id, day, s.city, cut_readings, meters_affected, total_cut, lowest_voltage
+FROM c LEFT JOIN substations s ON c.substation_id = s.substation_id
+"""
+
+NATIONAL_DAILY_SUMMARY_SQL = READINGS_CTE + f"""
+SELECT CAST(ts AS DATE) AS day, {_xsum('usage_kwh')} AS usage_kwh, count(*) AS readings,
+       count(DISTINCT meter_id) AS meters, count(DISTINCT city) AS cities, max(max_voltage) AS max_voltage,
+       min(min_voltage) AS min_voltage, count(*) FILTER (WHERE powercut_duration > 0) AS cut_readings,
+       count(*) FILTER (WHERE arrival_ts > {_W15} + INTERVAL 45 SECOND) AS late_readings
+FROM readings GROUP BY ALL
+"""
+
+CITY_SPELLING_VARIANTS_SQL = READINGS_CTE + """
+, s AS (SELECT city, count(*) AS readings FROM readings GROUP BY ALL)
+SELECT s.city, s.readings, a.area, coalesce(s.city = a.display_name, false) AS canonical
+FROM s LEFT JOIN (SELECT * FROM report_areas WHERE NOT is_national) a ON lower(s.city) = a.area
+"""
+
+CLOCK_SKEW_METERS_SQL = READINGS_CTE + """
+SELECT meter_id, count(*) AS readings,
+       count(*) FILTER (WHERE (epoch_us(ts) - epoch_us(arrival_ts)) / 1e6 > 5) AS ahead_readings,
+       max((epoch_us(ts) - epoch_us(arrival_ts)) / 1e6) AS max_ahead_seconds
+FROM readings GROUP BY ALL HAVING count(*) FILTER (WHERE (epoch_us(ts) - epoch_us(arrival_ts)) / 1e6 > 5) > 0
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = READINGS_CTE + """
+SELECT meter_id, ts, count(*) AS copies, count(DISTINCT usage_kwh) AS distinct_usages,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM readings GROUP BY ALL HAVING count(*) > 1
+"""
+
+METER_SESSIONS_SQL = READINGS_CTE + """
+, o AS (SELECT meter_id, ts, usage_kwh, lag(ts) OVER (PARTITION BY meter_id ORDER BY ts) AS prev FROM readings),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) >= 300000000 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY meter_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT meter_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS readings,
+       CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) AS DOUBLE) AS usage_kwh
+FROM s GROUP BY meter_id, sid
+"""
+
+METER_REPORTING_GAPS_SQL = READINGS_CTE + """
+, t AS (SELECT DISTINCT meter_id, ts FROM readings),
+o AS (SELECT meter_id, lag(ts) OVER (PARTITION BY meter_id ORDER BY ts) AS gap_start, ts AS gap_end FROM t)
+SELECT meter_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM o WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 60000000
+"""
+
+_VERSIONS = """
+, versions AS (SELECT DISTINCT meter_id, updated_at::TIMESTAMP AS updated_at, meter_type, substation_id, city, status,
+                      installed_on, firmware FROM meter_registry)
+"""
+
+CURRENT_METER_REGISTRY_SQL = "WITH " + _VERSIONS.strip()[2:] + """
+SELECT meter_id, updated_at, meter_type, substation_id, city, status, installed_on, firmware, versions
+FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY updated_at DESC) AS rn,
+             count(*) OVER (PARTITION BY meter_id) AS versions FROM versions)
+WHERE rn = 1
+"""
+
+REGISTRY_VALIDITY_INTERVALS_SQL = "WITH " + _VERSIONS.strip()[2:] + """
+SELECT meter_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY meter_id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY meter_id ORDER BY updated_at) IS NULL AS is_current,
+       meter_type, substation_id, city, status, installed_on, firmware
+FROM versions
+"""
+
+REGISTRY_CITY_MISMATCH_SQL = READINGS_CTE + _VERSIONS + r"""
+, j AS (SELECT r.meter_id, r.city AS reading_city, v.city AS registry_city
+        FROM readings r ASOF JOIN versions v ON r.meter_id = v.meter_id AND r.ts >= v.updated_at)
+SELECT meter_id, reading_city, registry_city, count(*) AS readings
+FROM j
+WHERE NOT coalesce(lower(regexp_replace(reading_city, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+                   = lower(regexp_replace(registry_city, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), false)
+GROUP BY ALL
+"""
+
+UNREGISTERED_METER_READINGS_SQL = READINGS_CTE + f"""
+SELECT meter_id, count(*) AS readings, {_xsum('usage_kwh')} AS usage_kwh, min(ts) AS first_ts, max(ts) AS last_ts
+FROM readings WHERE meter_id NOT IN (SELECT meter_id FROM meter_registry WHERE meter_id IS NOT NULL)
+GROUP BY ALL
+"""
+
+SILENT_METERS_SQL = READINGS_CTE + _VERSIONS + """
+, cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY updated_at DESC) AS rn FROM versions)
+          WHERE rn = 1)
+SELECT meter_id, substation_id, city, updated_at FROM cur
+WHERE status = 'active' AND meter_id NOT IN (SELECT meter_id FROM readings)
+"""
+
+READINGS_UPSERT_SQL = READINGS_CTE + """
+SELECT meter_id, ts,
+       arg_max(usage_kwh, (arrival_ts, partition_id, offset_no)) AS usage_kwh,
+       arg_max(substation_id, (arrival_ts, partition_id, offset_no)) AS substation_id,
+       arg_max(city, (arrival_ts, partition_id, offset_no)) AS city,
+       arg_max(max_voltage, (arrival_ts, partition_id, offset_no)) AS max_voltage,
+       arg_max(min_voltage, (arrival_ts, partition_id, offset_no)) AS min_voltage,
+       arg_max(powercut_duration, (arrival_ts, partition_id, offset_no)) AS powercut_duration,
+       arg_max(meter_type, (arrival_ts, partition_id, offset_no)) AS meter_type,
+       max(arrival_ts) AS arrival_ts,
+       arg_max(partition_id, (arrival_ts, partition_id, offset_no)) AS partition_id,
+       arg_max(offset_no, (arrival_ts, partition_id, offset_no)) AS offset_no,
+       count(*) AS versions
+FROM readings GROUP BY meter_id, ts
+"""
+
+ARCHIVE_READINGS_SQL = READINGS_CTE + """
+SELECT partition_id, offset_no, ts, epoch_us(ts) // 1000 AS ts_ms, meter_id, meter_type, usage_kwh, substation_id, city,
+       max_voltage, min_voltage, powercut_duration, arrival_ts, CAST(ts AS DATE) AS reading_date
+FROM readings
+"""
+
+_AREA_KWH = ",\n       ".join(
+    f"CAST(round_even(sum(CAST(usage_kwh AS DECIMAL(28,10))) FILTER (WHERE lower(city) = '{a}'), 4) AS DOUBLE) AS {a}_kwh"
+    for a in ("london", "birmingham", "manchester", "glasgow")
+)
+
+CONSUMPTION_TABLE_SQL = READINGS_CTE + f"""
+SELECT {_W15} AS window_end,
+       {_AREA_KWH},
+       {_r4sum('usage_kwh')} AS uk_kwh
+FROM readings GROUP BY ALL
+"""
+
+_AREA_VOLTS = ",\n       ".join(
+    f"CAST(round_even(min(CAST(min_voltage AS DECIMAL(28,10))) FILTER (WHERE lower(city) = '{a}'), 4) AS DOUBLE) AS {a}_min, "
+    f"CAST(round_even(max(CAST(max_voltage AS DECIMAL(28,10))) FILTER (WHERE lower(city) = '{a}'), 4) AS DOUBLE) AS {a}_max"
+    for a in ("london", "birmingham", "manchester", "glasgow")
+)
+
+VOLTAGE_TABLE_SQL = READINGS_CTE + f"""
+SELECT {_W15} AS window_end,
+       {_AREA_VOLTS},
+       CAST(round_even(min(CAST(min_voltage AS DECIMAL(28,10))), 4) AS DOUBLE) AS uk_min,
+       CAST(round_even(max(CAST(max_voltage AS DECIMAL(28,10))), 4) AS DOUBLE) AS uk_max
+FROM readings GROUP BY ALL
+"""
+
+HOURLY_METER_USAGE_TABLE_SQL = METER_HOUR_USAGE_SQL
+
+READING_STREAM_SQL = """
+SELECT DISTINCT topic, partition_id, offset_no, arrival_ts::TIMESTAMP AS arrival_ts, meter_key, payload FROM meter_messages
+"""

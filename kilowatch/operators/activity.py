@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import bucket_start, hour_start
 from kilowatch.functions.sums import as_double, exact_sum
+from kilowatch.operators.joins import keyed_join
 
 MICROS = 1_000_000.0
 
@@ -35,7 +36,7 @@ def _with_previous_time(times: DataFrame, key: str, bucket_seconds: int) -> Data
     carry = summary.select(key, "_bucket", F.lag("_last_ts").over(by_bucket).alias("_carry_ts"))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy("ts")
     return (
-        with_bucket.join(carry, [key, "_bucket"], "inner")
+        keyed_join(with_bucket, carry, [key, "_bucket"])
         .withColumn("prev_ts", F.coalesce(F.lag("ts").over(in_bucket), F.col("_carry_ts")))
         .drop("_carry_ts")
     )
@@ -62,7 +63,7 @@ def meter_sessions(readings: DataFrame, gap_seconds: float = 300, bucket_seconds
     carried = last_open.select(
         "meter_id", "_bucket", F.max("_last_start").over(earlier).alias("_carried_start")
     )
-    sessions = rows.join(carried, ["meter_id", "_bucket"], "inner").withColumn(
+    sessions = keyed_join(rows, carried, ["meter_id", "_bucket"]).withColumn(
         "session_start", F.coalesce(F.col("_open"), F.col("_carried_start"))
     )
     return sessions.groupBy("meter_id", "session_start").agg(

@@ -69,8 +69,7 @@ def decode_messages(messages: DataFrame, payload_col: str = "payload") -> DataFr
         .when(F.col("_ts").isNull(), F.lit(REASON_BAD_TIMESTAMP))
         .when(~numbers_ok, F.lit(REASON_BAD_NUMBER))
     )
-    return checked.select(
-        *base,
+    decoded = [
         F.col("_ts").alias("ts"),
         F.col("_f1").alias("meter_id"),
         F.col("_usage_kwh").alias("usage_kwh"),
@@ -81,7 +80,12 @@ def decode_messages(messages: DataFrame, payload_col: str = "payload") -> DataFr
         F.col("_powercut_duration").alias("powercut_duration"),
         meter_type(F.col("_f1")).alias("meter_type"),
         reason.alias("reason"),
-    )
+    ]
+    # The decoded fields leave through a one-row generator: predicates on
+    # them (a user filter, or a not-null filter inferred from a join) then
+    # run on the computed values instead of being pushed below and
+    # re-evaluating the decoding inline, possibly ahead of a repartition.
+    return checked.select(*base, F.inline(F.array(F.struct(*decoded))))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

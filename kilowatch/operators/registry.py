@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import utc_date
 from kilowatch.functions.sums import as_double, exact_sum
+from kilowatch.operators.joins import keyed_join
 
 REGISTRY_COLUMNS = ["meter_id", "updated_at", "meter_type", "substation_id", "city", "status", "installed_on", "firmware"]
 
@@ -73,8 +74,8 @@ def readings_with_registry(readings: DataFrame, registry: DataFrame) -> DataFram
     expanded = intervals.withColumn("_day", F.explode(days))
     r = readings.withColumn("_day", utc_date(F.col("ts")))
     cond = (
-        (r["meter_id"] == expanded["meter_id"])
-        & (r["_day"] == expanded["_day"])
+        r["meter_id"].eqNullSafe(expanded["meter_id"])
+        & r["_day"].eqNullSafe(expanded["_day"])
         & (r["ts"] >= expanded["valid_from"])
         & (expanded["valid_to"].isNull() | (r["ts"] < expanded["valid_to"]))
     )
@@ -106,11 +107,11 @@ def unregistered_meter_readings(readings: DataFrame, registry: DataFrame) -> Dat
         F.max("ts").alias("last_ts"),
     )
     registered = registry.select("meter_id").where(F.col("meter_id").isNotNull()).distinct()
-    return per_meter.join(registered, "meter_id", "left_anti")
+    return keyed_join(per_meter, registered, ["meter_id"], "left_anti")
 
 
 def silent_meters(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Active registered meters that sent no accepted reading."""
     current = current_meter_registry(registry).where(F.col("status") == "active")
     reporting = readings.select("meter_id").distinct()
-    return current.join(reporting, "meter_id", "left_anti").select("meter_id", "substation_id", "city", "updated_at")
+    return keyed_join(current, reporting, ["meter_id"], "left_anti").select("meter_id", "substation_id", "city", "updated_at")

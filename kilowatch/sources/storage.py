@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilowatch.functions.keys import epoch_millis, utc_date
+from kilowatch.operators.joins import keyed_join
 from kilowatch.operators.wide import consumption_columns, voltage_columns
 
 ARCHIVE = "readings"
@@ -117,8 +118,8 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struct
     """
     stored = read_stored(spark, path, schema)
     touched = rows.select(partition).distinct()
-    existing = stored.join(touched, partition, "left_semi").select(*key)
-    fresh = rows.join(existing, key, "left_anti")
+    existing = keyed_join(stored, touched, [partition], "left_semi").select(*key)
+    fresh = keyed_join(rows, existing, key, "left_anti")
     fresh.select(*[f.name for f in schema.fields]).write.mode("append").partitionBy(partition).parquet(path)
 
 

@@ -513,3 +513,11 @@ HOURLY_METER_USAGE_TABLE_SQL = METER_HOUR_USAGE_SQL
 READING_STREAM_SQL = """
 SELECT DISTINCT topic, partition_id, offset_no, arrival_ts::TIMESTAMP AS arrival_ts, meter_key, payload FROM meter_messages
 """
+
+SUBSTATION_VOLTAGE_QUALITY_SQL = READINGS_CTE + """
+SELECT substation_id, CAST(ts AS DATE) AS day, count(*) AS readings, count(DISTINCT meter_id) AS meters,
+       count(*) FILTER (WHERE min_voltage < 216.2 OR max_voltage > 253.0) AS out_of_band,
+       (count(*) FILTER (WHERE min_voltage < 216.2 OR max_voltage > 253.0)) / count(*) AS out_of_band_share,
+       min(min_voltage) AS worst_sag, avg(max_voltage - min_voltage) AS mean_spread
+FROM readings GROUP BY ALL
+"""

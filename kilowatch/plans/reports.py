@@ -114,3 +114,9 @@ def unregistered_meter_readings(spark: SparkSession, base_dir: str) -> DataFrame
 def silent_meters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active registered meters without any accepted reading."""
     return registry.silent_meters(load_readings(spark, base_dir), read_registry(spark, base_dir))
+
+
+def substation_voltage_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of out-of-band readings and worst sag per substation and day."""
+    columns = ["substation_id", "ts", "meter_id", "min_voltage", "max_voltage"]
+    return reports.substation_voltage_quality(load_readings(spark, base_dir, columns))

@@ -79,41 +79,39 @@ def quarantine_stream(messages: DataFrame, location: str, checkpoint: str, trigg
     return _start(writer, "quarantine", checkpoint, trigger)
 
 
-def _versioned_window_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        storage.with_window_date(batch, batch_id).write.mode("append").partitionBy("window_date").parquet(path)
-
-    return write
-
-
-def window_table_stream(
+def window_tables_stream(
     readings: DataFrame,
     location: str,
     checkpoint: str,
     areas: list[str],
-    table: str,
+    tables: tuple[str, ...] = (storage.CONSUMPTION, storage.VOLTAGE),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the consumption or voltage table current as readings stream in.
+    """Keep the consumption and voltage tables current as readings stream in.
 
     ``readings`` carry an event-time watermark (``stream_readings`` with
-    ``event_time_delay``). Window totals are stateful aggregates in update
-    mode; late readings within the watermark update their window, whose new
-    row is appended with the batch id as version.
+    ``event_time_delay``). Both tables come from one stateful aggregation
+    per 15-second window in update mode, so the stream is decoded and held
+    in state once; late readings within the watermark update their window,
+    whose new row is appended to each table with the batch id as version.
     """
-    if table == storage.CONSUMPTION:
-        measures, columns = consumption_measures(areas), consumption_columns(areas)
-    else:
-        measures, columns = voltage_measures(areas), voltage_columns(areas)
-    windows = (
-        readings.groupBy(F.window("ts", "15 seconds").alias("w"))
-        .agg(*measures)
-        .select(F.col("w.end").alias("window_end"), *[c for c in columns if c != "window_end"])
-    )
-    writer = windows.writeStream.outputMode("update").foreachBatch(
-        _versioned_window_writer(storage.table_location(location, table))
+    builders = {
+        storage.CONSUMPTION: (consumption_measures(areas), consumption_columns(areas)),
+        storage.VOLTAGE: (voltage_measures(areas), voltage_columns(areas)),
+    }
+    measures = [m for t in tables for m in builders[t][0]]
+    windows = readings.groupBy(F.window("ts", "15 seconds").alias("w")).agg(*measures).withColumn(
+        "window_end", F.col("w.end")
     )
-    return _start(writer, table, checkpoint, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for table in tables:
+            rows = batch.select(*builders[table][1])
+            path = storage.table_location(location, table)
+            storage.with_window_date(rows, batch_id).write.mode("append").partitionBy("window_date").parquet(path)
+
+    writer = windows.writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, "window_tables", checkpoint, trigger)
 
 
 def _changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -201,8 +199,7 @@ def statistics_job(
     if quarantine:
         queries.append(quarantine_stream(messages, location, checkpoint, trigger))
     windowed = stream_readings(messages, columns=["ts", "city", "usage_kwh", "min_voltage", "max_voltage"], event_time_delay=late_state)
-    for table in (storage.CONSUMPTION, storage.VOLTAGE):
-        queries.append(window_table_stream(windowed, location, checkpoint, areas, table, trigger))
+    queries.append(window_tables_stream(windowed, location, checkpoint, areas, trigger=trigger))
     return queries
 
 
@@ -268,19 +265,29 @@ def read_hourly_usage(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def store_answer_table(readings: DataFrame, location: str) -> str:
+    """Write the stacked totals (function, key, answer) that requests are
+    answered from; returns its path. Rerun it to refresh the totals."""
+    path = f"{location.rstrip('/')}/answer_totals"
+    lookups.answer_table(readings).write.mode("overwrite").parquet(path)
+    return path
+
+
 def answer_stream(
+    spark: SparkSession,
     requests: DataFrame,
-    readings: DataFrame,
+    totals_path: str,
     location: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Answer a stream of lookup requests against totals over stored readings.
+    """Answer a stream of lookup requests against the stored totals.
 
-    The totals are a static side joined to the request stream; answers go
-    to a file sink, so each request is answered once, also across restarts.
+    Each micro-batch joins its requests to the stored totals table (a
+    stream-static join against a small table, not a recomputation over all
+    readings); answers go to a file sink, so each request is answered once,
+    also across restarts.
     """
-    answers = lookups.answer_all(requests, readings)
+    answers = lookups.join_answers(requests, spark.read.parquet(totals_path))
     writer = answers.writeStream.format("parquet").option("path", f"{location.rstrip('/')}/answers").outputMode("append")
     return _start(writer, "answers", checkpoint, trigger)
-

@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing characters of code 0-32, and any tab or newline.
-# One pass of this pattern equals trimming the ends, then deleting tabs and
-# newlines everywhere; inner spaces and carriage returns stay.
+# Characters trimmed from both ends of every field: codes 0 to 32.
+TRIMMED_CHARS = "".join(chr(c) for c in range(33))
+
+# Characters deleted anywhere in a field after trimming: tab and newline.
+DELETED_CHARS = "\t\n"
+
+# The same cleaning as one regular expression, for engines without a
+# character-set trim: ends of codes 0-32, then any tab or newline.
 CLEAN_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z|[\t\n]"
 
 # yyyy-M-d H:m:s with an optional fraction of any length.
@@ -25,8 +30,13 @@ MIN_FIELDS = 8
 
 
 def clean_text(col: Column) -> Column:
-    """Clean one field the way the message decoder does; null stays null."""
-    return F.regexp_replace(col, CLEAN_PATTERN, "")
+    """Clean one field the way the message decoder does; null stays null.
+
+    Trims characters of code 0-32 from both ends, then deletes every tab and
+    newline; inner spaces and carriage returns stay. Character-set trim and
+    translate avoid running a regular expression per field.
+    """
+    return F.translate(F.btrim(col, F.lit(TRIMMED_CHARS)), DELETED_CHARS, "")
 
 
 def split_payload(payload: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilowatch.functions.keys import bucket_start, hour_ending_label, meter_hour_key, minute_key
+from kilowatch.functions.keys import hour_ending_label, meter_hour_key
 from kilowatch.functions.sums import as_double, exact
 from kilowatch.operators import lookups
 from kilowatch.operators.wide import consumption_columns, consumption_measures, voltage_columns, voltage_measures
@@ -134,7 +134,6 @@ def changelog_stream(
     checkpoint: str,
     name: str,
     trigger: dict | None = None,
-    watermark: str | None = None,
 ) -> StreamingQuery:
     """Running usage total per key, published after each micro-batch.
 
@@ -142,9 +141,8 @@ def changelog_stream(
     of the keys it touched into its own ``batch_id`` partition, overwriting
     it, so a replayed batch leaves the changelog unchanged.
     """
-    source = readings.withWatermark("ts", watermark) if watermark else readings
     totals = (
-        source.select(*[c.alias(k) for k, c in keys.items()], exact(F.col("usage_kwh")).alias("_v"))
+        readings.select(*[c.alias(k) for k, c in keys.items()], exact(F.col("usage_kwh")).alias("_v"))
         .groupBy(*keys)
         .agg(F.sum("_v").alias("_total"), F.count(F.lit(1)).alias("readings"))
         .select(*keys, as_double(F.col("_total")).alias("total_kwh"), "readings")
@@ -153,6 +151,33 @@ def changelog_stream(
     return _start(writer, name, checkpoint, trigger)
 
 
+def totals_changelog_stream(
+    readings: DataFrame,
+    function_names: list[str],
+    location: str,
+    checkpoint: str,
+    name: str = "usage_totals",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """The running totals behind several lookup functions, in one stateful query.
+
+    Each reading is stacked once per function under that function's key
+    (empty for the national total, the city, the meter-hour key or the
+    minute key), so one aggregation keeps every total and the stream is
+    decoded once. The changelog has a ``function_name`` column: each
+    function's changelog is its slice.
+    """
+    stacked = F.array(*[F.struct(F.lit(n).alias("function_name"), lookups.lookup_key(n).alias("key")) for n in function_names])
+    return changelog_stream(
+        readings.select(F.inline(stacked), "usage_kwh"),
+        {"function_name": F.col("function_name"), "key": F.col("key")},
+        location,
+        checkpoint,
+        name,
+        trigger,
+    )
+
+
 def read_changelog(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A changelog table with its ``batch_id`` per row."""
     return spark.read.parquet(f"{location.rstrip('/')}/{name}")
@@ -164,16 +189,6 @@ def latest_totals(changelog: DataFrame, keys: list[str]) -> DataFrame:
     return changelog.groupBy(*keys).agg(latest.alias("_t")).select(*keys, "_t.total_kwh", "_t.readings")
 
 
-def total_keys() -> dict[str, dict[str, Column]]:
-    """Keys of the four running totals kept by the statistics jobs."""
-    return {
-        "total_usage": {},
-        "city_usage": {"city": F.col("city")},
-        "meter_hour_usage": {"meter_hour_key": meter_hour_key(F.col("meter_id"), F.col("ts"))},
-        "minute_usage": {"minute_key": minute_key(bucket_start(F.col("ts"), 60))},
-    }
-
-
 def statistics_job(
     spark: SparkSession,
     messages: DataFrame,

@@ -2,9 +2,9 @@
 
 Ordered per-meter scans (sessions, gaps) never put a whole meter in one
 task: a relaying gateway can send a large share of all messages. Rows are
-partitioned by (meter, time bucket); what a bucket needs from earlier
-buckets (the previous reading time, the open session) is derived from small
-per-bucket summaries with a window over buckets.
+partitioned by (meter, time bucket) for one ordered pass; what crosses a
+bucket border is resolved on small per-bucket results (session fragments,
+first and last times) with a window per meter.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import bucket_start, hour_start
 from kilowatch.functions.sums import as_double, exact_sum
-from kilowatch.operators.joins import keyed_join
 
 MICROS = 1_000_000.0
 
@@ -23,66 +22,60 @@ def _seconds_between(later, earlier):
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(MICROS)
 
 
-def _with_previous_time(times: DataFrame, key: str, bucket_seconds: int) -> DataFrame:
-    """Add ``prev_ts``: the meter's previous reading time, across buckets.
-
-    ``times`` holds (key, ts, ...). Within a (key, bucket) partition the
-    previous time is ``lag``; the first row of a bucket takes the latest
-    time of the key's previous non-empty bucket from a per-bucket summary.
-    """
-    with_bucket = times.withColumn("_bucket", bucket_start(F.col("ts"), bucket_seconds))
-    summary = with_bucket.groupBy(key, "_bucket").agg(F.max("ts").alias("_last_ts"))
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
-    carry = summary.select(key, "_bucket", F.lag("_last_ts").over(by_bucket).alias("_carry_ts"))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy("ts")
-    return (
-        keyed_join(with_bucket, carry, [key, "_bucket"])
-        .withColumn("prev_ts", F.coalesce(F.lag("ts").over(in_bucket), F.col("_carry_ts")))
-        .drop("_carry_ts")
-    )
-
-
 def meter_sessions(readings: DataFrame, gap_seconds: float = 300, bucket_seconds: int = 3600) -> DataFrame:
     """Sessions of continuous reporting per meter, split by silences of ``gap``.
 
     A reading starts a new session when it follows the previous reading of
-    its meter by ``gap`` or more. Columns: meter_id, session_start,
+    its meter by ``gap`` or more. One ordered pass over the readings,
+    partitioned by (meter, time bucket), cuts each bucket into session
+    fragments; the fragments (a handful per meter and bucket) are then
+    stitched across bucket borders with a window per meter, so a meter's
+    whole history never sits in one task. Columns: meter_id, session_start,
     session_end, readings, usage_kwh.
     """
     gap = F.lit(gap_seconds)
-    rows = _with_previous_time(readings.select("meter_id", "ts", "usage_kwh"), "meter_id", bucket_seconds)
-    rows = rows.withColumn(
-        "_start",
-        F.when(F.col("prev_ts").isNull() | (_seconds_between(F.col("ts"), F.col("prev_ts")) >= gap), F.col("ts")),
-    )
-    in_bucket = Window.partitionBy("meter_id", "_bucket").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_open", F.max("_start").over(in_bucket))
-    # Session open at the end of each bucket, carried into later buckets.
-    last_open = rows.groupBy("meter_id", "_bucket").agg(F.max("_start").alias("_last_start"))
-    earlier = Window.partitionBy("meter_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_open.select(
-        "meter_id", "_bucket", F.max("_last_start").over(earlier).alias("_carried_start")
+    rows = readings.select("meter_id", "ts", "usage_kwh").withColumn("_bucket", bucket_start(F.col("ts"), bucket_seconds))
+    in_bucket = Window.partitionBy("meter_id", "_bucket").orderBy("ts")
+    prev = F.lag("ts").over(in_bucket)
+    starts = rows.withColumn("_new", F.when(prev.isNull() | (_seconds_between(F.col("ts"), prev) >= gap), 1).otherwise(0))
+    cut = starts.withColumn("_piece", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = cut.groupBy("meter_id", "_bucket", "_piece").agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.count(F.lit(1)).alias("readings"),
+        exact_sum(F.col("usage_kwh")).alias("_kwh"),
     )
-    sessions = keyed_join(rows, carried, ["meter_id", "_bucket"]).withColumn(
-        "session_start", F.coalesce(F.col("_open"), F.col("_carried_start"))
+    by_meter = Window.partitionBy("meter_id").orderBy("_first", "_bucket", "_piece")
+    prev_last = F.lag("_last").over(by_meter)
+    joins_previous = (F.col("_piece") == 1) & prev_last.isNotNull() & (_seconds_between(F.col("_first"), prev_last) < gap)
+    marked = pieces.withColumn("_start", F.when(joins_previous, F.lit(None)).otherwise(F.col("_first")))
+    opened = marked.withColumn(
+        "session_start", F.max("_start").over(by_meter.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return sessions.groupBy("meter_id", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("readings"),
-        as_double(exact_sum(F.col("usage_kwh"))).alias("usage_kwh"),
+    return opened.groupBy("meter_id", "session_start").agg(
+        F.max("_last").alias("session_end"),
+        F.sum("readings").alias("readings"),
+        as_double(F.sum("_kwh")).alias("usage_kwh"),
     )
 
 
 def meter_reporting_gaps(readings: DataFrame, threshold_seconds: float = 60, bucket_seconds: int = 3600) -> DataFrame:
-    """Consecutive distinct reading times of a meter more than ``threshold`` apart."""
-    times = readings.select("meter_id", "ts").distinct()
-    rows = _with_previous_time(times, "meter_id", bucket_seconds)
-    gap = _seconds_between(F.col("ts"), F.col("prev_ts"))
-    return rows.where(F.col("prev_ts").isNotNull() & (gap > F.lit(threshold_seconds))).select(
-        "meter_id",
-        F.col("prev_ts").alias("gap_start"),
-        F.col("ts").alias("gap_end"),
-        gap.alias("gap_seconds"),
+    """Consecutive distinct reading times of a meter more than ``threshold`` apart.
+
+    Gaps inside a (meter, time bucket) come from one ordered pass; gaps that
+    cross a bucket border come from a small per-bucket summary (first and
+    last time) ordered per meter.
+    """
+    times = readings.select("meter_id", "ts").distinct().withColumn("_bucket", bucket_start(F.col("ts"), bucket_seconds))
+    in_bucket = Window.partitionBy("meter_id", "_bucket").orderBy("ts")
+    inner = times.select("meter_id", F.lag("ts").over(in_bucket).alias("gap_start"), F.col("ts").alias("gap_end"))
+    summary = times.groupBy("meter_id", "_bucket").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    by_meter = Window.partitionBy("meter_id").orderBy("_bucket")
+    border = summary.select("meter_id", F.lag("_last").over(by_meter).alias("gap_start"), F.col("_first").alias("gap_end"))
+    gaps = inner.unionByName(border)
+    seconds = _seconds_between(F.col("gap_end"), F.col("gap_start"))
+    return gaps.where(F.col("gap_start").isNotNull() & (seconds > F.lit(threshold_seconds))).select(
+        "meter_id", "gap_start", "gap_end", seconds.alias("gap_seconds")
     )
 
 

@@ -17,8 +17,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "kilowatch", shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or return a session configured for this library."""
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    master: str | None = None,
+    app_name: str = "kilowatch",
+    shuffle_partitions: int | None = None,
+    rocksdb_state: bool = False,
+) -> SparkSession:
+    """Create or return a session configured for this library.
+
+    ``rocksdb_state`` keeps streaming state (window totals, record keys for
+    de-duplication, running totals) in RocksDB on local disk instead of the
+    JVM heap; use it on a cluster, where that state outgrows memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -32,6 +45,8 @@ def build_session(master: str | None = None, app_name: str = "kilowatch", shuffl
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     spark = builder.getOrCreate()
     use_utc(spark)
     return spark

@@ -521,3 +521,14 @@ SELECT substation_id, CAST(ts AS DATE) AS day, count(*) AS readings, count(DISTI
        min(min_voltage) AS worst_sag, avg(max_voltage - min_voltage) AS mean_spread
 FROM readings GROUP BY ALL
 """
+
+HEAVY_HITTER_METERS_SQL = """
+WITH records AS (SELECT DISTINCT partition_id, offset_no, meter_key FROM meter_messages),
+keyed AS (SELECT meter_key, count(*) AS messages FROM records WHERE meter_key IS NOT NULL GROUP BY meter_key),
+total AS (SELECT sum(messages) AS n FROM keyed)
+SELECT meter_key, messages, messages / n AS share FROM keyed, total WHERE messages / n >= 0.01
+"""
+
+ENSURE_TABLES_SQL = """
+SELECT * FROM (VALUES ('readings', true), ('consumption', true), ('voltage', true)) AS t(table_name, created)
+"""

@@ -195,15 +195,16 @@ def statistics_job(
     location: str,
     checkpoint: str,
     areas: list[str],
-    quarantine: bool = True,
+    quarantine: bool = False,
     trigger: dict | None = None,
     late_state: str = LATE_STATE,
 ) -> list[StreamingQuery]:
     """The main job: archive, consumption table and voltage table from one topic.
 
-    Tables are created first if missing. With ``quarantine`` off a malformed
-    message fails the archive query with an error naming its payload;
-    with it on, malformed messages go to the quarantine table.
+    Tables are created first if missing. By default a malformed message
+    fails the archive query with an error naming its payload; with
+    ``quarantine`` on, malformed messages go to the quarantine table and the
+    rest proceed.
     """
     storage.ensure_tables(spark, location, areas)
     if quarantine:

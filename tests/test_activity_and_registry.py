@@ -134,3 +134,24 @@ def test_distinct_meter_estimates_within_bounds(spark, sf001):
     assert len(merged) == len(approx) == len(exact)
     err = (merged.meters - merged.m).abs() / merged.m
     assert (err <= 0.15).all() and (err <= 0.05).mean() >= 0.95
+
+
+def test_meter_day_quantiles_within_rank_error(spark, sf001):
+    rs = load_readings(spark, sf001)
+    got = reports.meter_daily_usage_quantiles(rs).toPandas()
+    daily = reports.daily_meter_usage(rs).toPandas()
+    first = (
+        rs.withColumn("day", F.to_date("ts"))
+        .groupBy("meter_id", "day")
+        .agg(F.min(F.struct("ts", "partition_id", "offset_no", "city", "meter_type")).alias("f"))
+        .select("meter_id", F.col("day").alias("reading_date"), F.col("f.city").alias("city"), F.col("f.meter_type").alias("meter_type"))
+        .toPandas()
+    )
+    meter_days = daily.merge(first, on=["meter_id", "reading_date"])
+    groups = {k: g.usage_kwh.tolist() for k, g in meter_days.groupby(["reading_date", "city", "meter_type"])}
+    assert len(got) == len(groups)
+    for row in got.itertuples():
+        values = groups[(row.day, row.city, row.meter_type)]
+        assert row.meter_days == len(values)
+        for q, v in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75), (0.99, row.q99)):
+            assert _rank_ok(values, v, q, 0.01)

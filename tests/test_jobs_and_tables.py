@@ -83,7 +83,7 @@ def test_statistics_job_survives_restart(spark, sf001, scratch):
                 if name.endswith(".parquet"):
                     os.link(os.path.join(b, name), os.path.join(incoming, f"{os.path.basename(b)}-{name}"))
         stream = message_stream(spark, incoming, "parquet", max_files_per_trigger=1)
-        jobs.await_all(jobs.statistics_job(spark, stream, location, checkpoint, AREAS))
+        jobs.await_all(jobs.statistics_job(spark, stream, location, checkpoint, AREAS, quarantine=True))
     rs = load_readings(spark, sf001)
     archive = T.read_archive(spark, location)
     assert archive.count() == rs.count() == archive.select("partition_id", "offset_no").distinct().count()
@@ -116,3 +116,33 @@ def test_changelog_replay_keeps_latest_totals(spark, sf001, scratch):
 
 def test_message_schema_is_stable(spark, sf001):
     assert read_messages(spark, sf001).schema == MESSAGE_SCHEMA
+
+
+def test_streamed_windows_equal_batch_on_closed_windows(spark, sf001):
+    from kilowatch.plans import streams, windows
+
+    streamed = {(r.window_end, r.area, r.is_national): r.usage_kwh for r in streams.streamed_window_consumption(spark, sf001).collect()}
+    rs = load_readings(spark, sf001)
+    horizon = rs.agg(F.max("ts")).first()[0] - datetime.timedelta(seconds=30)
+    batch = {
+        (r.window_end, r.area, r.is_national): r.usage_kwh
+        for r in windows.window_national_consumption(spark, sf001).where(F.col("window_end") <= F.lit(horizon)).collect()
+    }
+    assert streamed == batch
+
+
+def test_statistics_job_fails_on_malformed_messages_by_default(spark, scratch):
+    import pytest
+
+    from tests.rows import SAMPLE, messages
+
+    # Made-up input: one good message and one with a non-numeric usage.
+    folder = os.path.join(scratch, "incoming")
+    bad = SAMPLE.replace("|0.0015|", "|n/a|")
+    messages(spark, [SAMPLE, bad]).coalesce(1).write.parquet(folder)
+    stream = message_stream(spark, folder, "parquet")
+    queries = jobs.statistics_job(spark, stream, os.path.join(scratch, "t"), os.path.join(scratch, "c"), AREAS)
+    with pytest.raises(Exception, match="n/a"):
+        jobs.await_all(queries)
+    for q in queries:
+        q.stop()

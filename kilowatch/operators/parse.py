@@ -158,11 +158,6 @@ def strict_parse_readings(messages: DataFrame, dedupe: bool = True) -> DataFrame
     return judged.where(F.when(F.col("_code") == 0, F.lit(True)).otherwise(failure)).select(*READING_COLUMNS)
 
 
-def split_accepted_rejected(messages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Readings and quarantine rows of the same input, decoded once per use."""
-    return parse_readings(messages, dedupe), malformed_readings(messages, dedupe)
-
-
 def clean_fields(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """The first eight fields of each long-enough message, cleaned, as text.
 

@@ -37,7 +37,7 @@ DEFAULT_TRIGGER = {"availableNow": True}
 LATE_STATE = "1 day"
 
 
-def _start(writer, name: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_query(writer, name: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (
         writer.queryName(name)
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
@@ -65,7 +65,7 @@ def archive_stream(readings: DataFrame, location: str, checkpoint: str, trigger:
         .partitionBy("reading_date")
         .outputMode("append")
     )
-    return _start(writer, "archive", checkpoint, trigger)
+    return start_query(writer, "archive", checkpoint, trigger)
 
 
 def quarantine_stream(messages: DataFrame, location: str, checkpoint: str, trigger: dict | None = None, dedupe_delay: str | None = "2 hours") -> StreamingQuery:
@@ -76,7 +76,7 @@ def quarantine_stream(messages: DataFrame, location: str, checkpoint: str, trigg
         .option("path", f"{location.rstrip('/')}/quarantine")
         .outputMode("append")
     )
-    return _start(writer, "quarantine", checkpoint, trigger)
+    return start_query(writer, "quarantine", checkpoint, trigger)
 
 
 def window_tables_stream(
@@ -111,10 +111,10 @@ def window_tables_stream(
             storage.with_window_date(rows, batch_id).write.mode("append").partitionBy("window_date").parquet(path)
 
     writer = windows.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, "window_tables", checkpoint, trigger)
+    return start_query(writer, "window_tables", checkpoint, trigger)
 
 
-def _changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -147,8 +147,8 @@ def changelog_stream(
         .agg(F.sum("_v").alias("_total"), F.count(F.lit(1)).alias("readings"))
         .select(*keys, as_double(F.col("_total")).alias("total_kwh"), "readings")
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(_changelog_writer(f"{location.rstrip('/')}/{name}"))
-    return _start(writer, name, checkpoint, trigger)
+    writer = totals.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{location.rstrip('/')}/{name}"))
+    return start_query(writer, name, checkpoint, trigger)
 
 
 def totals_changelog_stream(
@@ -268,7 +268,7 @@ def hourly_usage_stream(readings: DataFrame, location: str, checkpoint: str, tri
             .parquet(f"{location.rstrip('/')}/hourly_meter_usage")
         )
 
-    return _start(hourly.writeStream.outputMode("update").foreachBatch(write), "hourly_meter_usage", checkpoint, trigger)
+    return start_query(hourly.writeStream.outputMode("update").foreachBatch(write), "hourly_meter_usage", checkpoint, trigger)
 
 
 def read_hourly_usage(spark: SparkSession, location: str) -> DataFrame:
@@ -306,4 +306,4 @@ def answer_stream(
     """
     answers = lookups.join_answers(requests, spark.read.parquet(totals_path))
     writer = answers.writeStream.format("parquet").option("path", f"{location.rstrip('/')}/answers").outputMode("append")
-    return _start(writer, "answers", checkpoint, trigger)
+    return start_query(writer, "answers", checkpoint, trigger)

@@ -146,3 +146,14 @@ def test_statistics_job_fails_on_malformed_messages_by_default(spark, scratch):
         jobs.await_all(queries)
     for q in queries:
         q.stop()
+
+
+def test_upsert_merging_again_changes_nothing(spark, sf001, scratch):
+    rs = load_readings(spark, sf001)
+    T.upsert_job(spark, rs.where(F.col("partition_id") % 2 == 0), scratch)
+    T.upsert_job(spark, rs, scratch)
+    first = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/readings_by_key").collect())
+    T.upsert_job(spark, rs, scratch)
+    again = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/readings_by_key").collect())
+    assert first == again
+    assert sum(r[-2] for r in first) == rs.count()

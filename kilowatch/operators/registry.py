@@ -115,3 +115,49 @@ def silent_meters(readings: DataFrame, registry: DataFrame) -> DataFrame:
     current = current_meter_registry(registry).where(F.col("status") == "active")
     reporting = readings.select("meter_id").distinct()
     return keyed_join(current, reporting, ["meter_id"], "left_anti").select("meter_id", "substation_id", "city", "updated_at")
+
+
+# Hash buckets of the stored registry tables: a merge rewrites only the
+# buckets holding meters that changed.
+REGISTRY_BUCKETS = 64
+
+
+def meter_bucket(col, buckets: int = REGISTRY_BUCKETS):
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def merge_registry_tables(
+    spark,
+    change_log: DataFrame,
+    location: str,
+    changes: DataFrame | None = None,
+    buckets: int = REGISTRY_BUCKETS,
+) -> None:
+    """Bring the stored current-registry and validity-interval tables up to date.
+
+    ``change_log`` is the full registry change log; ``changes`` the rows
+    that arrived since the last merge (all of the log when omitted). The
+    meters of every hash bucket touched by a change are recomputed from the
+    log and their bucket partitions overwritten; other buckets stay as they
+    are. Merging the same changes again rewrites the same rows.
+    """
+    changed = change_log if changes is None else changes
+    touched = changed.select(meter_bucket(F.col("meter_id"), buckets).alias("bucket")).distinct()
+    log = keyed_join(change_log.withColumn("bucket", meter_bucket(F.col("meter_id"), buckets)), touched, ["bucket"], "left_semi")
+    outputs = {
+        "current_registry": current_meter_registry(log),
+        "registry_intervals": registry_validity_intervals(log),
+    }
+    for name, rows in outputs.items():
+        (
+            rows.withColumn("bucket", meter_bucket(F.col("meter_id"), buckets))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(f"{location.rstrip('/')}/{name}")
+        )
+
+
+def read_registry_table(spark, location: str, name: str) -> DataFrame:
+    """A stored registry table without its bucket column."""
+    return spark.read.parquet(f"{location.rstrip('/')}/{name}").drop("bucket")

@@ -7,8 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from kilowatch.operators import activity, registry, reports
 from kilowatch.operators.parse import distinct_records
 from kilowatch.plans.common import load_messages, load_readings
+from kilowatch.session import new_work_dir, use_utc
 from kilowatch.sources.tables import read_registry, read_report_areas, read_substations
 
+CURRENT_COLUMNS = ["meter_id", "updated_at", "meter_type", "substation_id", "city", "status", "installed_on", "firmware", "versions"]
+INTERVAL_COLUMNS = [
+    "meter_id", "valid_from", "valid_to", "is_current", "meter_type", "substation_id", "city", "status", "installed_on", "firmware",
+]
+
+
+def _fresh_location(spark: SparkSession, name: str) -> str:
+    use_utc(spark)
+    return new_work_dir(spark, name)
+
 
 def meter_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reporting sessions per meter, split by five-minute silences."""
@@ -92,13 +103,17 @@ def meter_daily_usage_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def current_meter_registry(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current version of every registered meter."""
-    return registry.current_meter_registry(read_registry(spark, base_dir))
+    """Current version of every registered meter, merged into a stored table."""
+    location = _fresh_location(spark, "registry")
+    registry.merge_registry_tables(spark, read_registry(spark, base_dir), location)
+    return registry.read_registry_table(spark, location, "current_registry").select(*CURRENT_COLUMNS)
 
 
 def registry_validity_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validity intervals of registry versions."""
-    return registry.registry_validity_intervals(read_registry(spark, base_dir))
+    """Validity intervals of registry versions, merged into a stored table."""
+    location = _fresh_location(spark, "registry")
+    registry.merge_registry_tables(spark, read_registry(spark, base_dir), location)
+    return registry.read_registry_table(spark, location, "registry_intervals").select(*INTERVAL_COLUMNS)
 
 
 def registry_city_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -155,3 +155,22 @@ def test_meter_day_quantiles_within_rank_error(spark, sf001):
         assert row.meter_days == len(values)
         for q, v in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75), (0.99, row.q99)):
             assert _rank_ok(values, v, q, 0.01)
+
+
+def test_registry_merge_rewrites_only_touched_buckets(spark, scratch):
+    import datetime as dt
+
+    cols = "meter_id string, updated_at timestamp, meter_type string, substation_id string, city string, status string, installed_on date, firmware string"
+    # Made-up registry change log.
+    first = [(f"R${i}", t("2024-01-01 00:00:00"), "R", "ss1", "Leeds", "active", dt.date(2020, 1, 1), "1.0") for i in range(40)]
+    log = spark.createDataFrame(first, cols)
+    registry.merge_registry_tables(spark, log, scratch, buckets=8)
+    change = [("R$3", t("2024-02-01 00:00:00"), "R", "ss2", "York", "suspended", dt.date(2020, 1, 1), "1.1")]
+    changes = spark.createDataFrame(change, cols)
+    grown = log.unionByName(changes)
+    for _ in range(2):
+        registry.merge_registry_tables(spark, grown, scratch, changes=changes, buckets=8)
+    current = {r.meter_id: (r.city, r.versions) for r in registry.read_registry_table(spark, scratch, "current_registry").collect()}
+    assert len(current) == 40 and current["R$3"] == ("York", 2) and current["R$4"] == ("Leeds", 1)
+    intervals = registry.read_registry_table(spark, scratch, "registry_intervals").where("meter_id = 'R$3'").orderBy("valid_from").collect()
+    assert [(r.valid_to is None, r.is_current) for r in intervals] == [(False, False), (True, True)]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from kilowatch.functions.keys import BUCKET_MILLIS, bucket_key, hour_ending_label, meter_hour_key
 from kilowatch.operators import parse
 from kilowatch.plans.common import load_messages, load_readings
+from kilowatch.session import new_work_dir, use_utc
+from kilowatch.sources import storage
 
 
 def parse_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,9 +21,22 @@ def parse_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_readings(spark, base_dir)
 
 
+QUARANTINE_SCHEMA = "partition_id int, offset_no bigint, arrival_ts timestamp, payload string, reason string, arrival_date date"
+
+
+def quarantine_job(spark: SparkSession, messages: DataFrame, location: str) -> None:
+    """Append rejected records not yet quarantined, partitioned by arrival date."""
+    rows = parse.malformed_readings(messages).withColumn("arrival_date", F.to_date("arrival_ts"))
+    schema = spark.createDataFrame([], QUARANTINE_SCHEMA).schema
+    storage.append_new(spark, rows, f"{location.rstrip('/')}/quarantine", schema, ["partition_id", "offset_no"], "arrival_date")
+
+
 def malformed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantine rows: rejected records with payload and reason."""
-    return parse.malformed_readings(load_messages(spark, base_dir))
+    """Quarantine rejected records with payload and reason; read the table back."""
+    use_utc(spark)
+    location = new_work_dir(spark, "quarantine")
+    quarantine_job(spark, load_messages(spark, base_dir), location)
+    return spark.read.parquet(f"{location}/quarantine").select("partition_id", "offset_no", "arrival_ts", "payload", "reason")
 
 
 def strict_parse_readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from kilowatch.operators import lookups, totals
 from kilowatch.operators import windows as W
 from kilowatch.operators.running import running_sum
 from kilowatch.plans.common import load_readings
+from kilowatch.session import new_work_dir, use_utc
 from kilowatch.sources.tables import read_lookup_requests
 
 
@@ -58,9 +59,24 @@ def reading_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return totals.reading_count(load_readings(spark, base_dir))
 
 
+def changelog_job(readings: DataFrame, location: str) -> None:
+    """Store the per-batch city changelog, one partition per batch date.
+
+    Each run rewrites exactly the dates it computes (dynamic partition
+    overwrite), so replaying batches leaves the stored changelog unchanged.
+    """
+    rows = totals.usage_changelog(readings).withColumn("batch_date", F.to_date("batch_start"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(
+        f"{location.rstrip('/')}/usage_changelog"
+    )
+
+
 def usage_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New running total of each city touched by each arrival minute."""
-    return totals.usage_changelog(load_readings(spark, base_dir))
+    """New running total of each city touched by each arrival minute, stored and read back."""
+    use_utc(spark)
+    location = new_work_dir(spark, "changelog")
+    changelog_job(load_readings(spark, base_dir, ["arrival_ts", "city", "usage_kwh"]), location)
+    return spark.read.parquet(f"{location}/usage_changelog").select("batch_start", "city", "total_kwh")
 
 
 def cumulative_window_usage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -157,3 +157,19 @@ def test_upsert_merging_again_changes_nothing(spark, sf001, scratch):
     again = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/readings_by_key").collect())
     assert first == again
     assert sum(r[-2] for r in first) == rs.count()
+
+
+def test_quarantine_and_changelog_tables_are_idempotent(spark, sf001, scratch):
+    from kilowatch.plans.common import load_messages
+    from kilowatch.plans.ingest import quarantine_job
+    from kilowatch.plans.totals import changelog_job
+
+    msgs = load_messages(spark, sf001)
+    rs = load_readings(spark, sf001, ["arrival_ts", "city", "usage_kwh"])
+    for _ in range(2):
+        quarantine_job(spark, msgs, scratch)
+        changelog_job(rs, scratch)
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantine.count() == quarantine.select("partition_id", "offset_no").distinct().count() > 0
+    changelog = spark.read.parquet(f"{scratch}/usage_changelog")
+    assert changelog.count() == changelog.select("batch_start", "city").distinct().count() > 0

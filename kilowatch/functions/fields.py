@@ -15,10 +15,6 @@ TRIMMED_CHARS = "".join(chr(c) for c in range(33))
 # Characters deleted anywhere in a field after trimming: tab and newline.
 DELETED_CHARS = "\t\n"
 
-# The same cleaning as one regular expression, for engines without a
-# character-set trim: ends of codes 0-32, then any tab or newline.
-CLEAN_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z|[\t\n]"
-
 # yyyy-M-d H:m:s with an optional fraction of any length.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?$"
 

@@ -7,12 +7,12 @@ must be ``yyyy-M-d H:m:s[.fraction]`` on a real date, and the four numbers
 must be finite decimals. A message that fails gets the reason of its first
 failing check: too few fields, bad timestamp, then bad number.
 
-Plan shape: a few staged projections decode the fields (each regular
-expression runs once per field), copies of a record are removed on the
-narrow decoded rows (a hash aggregation with map-side partial
-de-duplication), and only then rows are split into accepted and rejected.
-A caller names the columns it needs, so a query on ``ts``, ``city`` and
-``usage_kwh`` neither decodes nor shuffles the ids.
+Plan shape: a few staged projections decode the fields (each field is
+cleaned and checked once), copies of a record are removed on the narrow
+decoded rows (a hash aggregation with map-side partial de-duplication), and
+only then rows are split into accepted and rejected. A caller names the
+columns it needs, so a query on ``ts``, ``city`` and ``usage_kwh`` does not
+shuffle the ids or the payload.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ def decode_messages(messages: DataFrame, payload_col: str = "payload") -> DataFr
     kept, so record keys and arrival times travel with the reading.
 
     Decoding is staged over a few projections (split, clean, check, convert)
-    so that each regular expression runs once per field; the optimizer keeps
-    the stages apart rather than inlining an expensive column twice.
+    so that each field is cleaned and checked once; the optimizer keeps the
+    stages apart rather than inlining an expensive column twice.
     """
     base = messages.columns
     parts = messages.withColumn("_parts", split_payload(F.col(payload_col)))

@@ -114,13 +114,18 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struct
 
     Only partitions that receive rows are read for the anti-join, so a rerun
     of the same input appends nothing and an append stays proportional to
-    the new data.
+    the new data. A table that holds no rows yet (the first load) is written
+    directly, evaluating the input once.
     """
     stored = read_stored(spark, path, schema)
+    columns = [f.name for f in schema.fields]
+    if stored.limit(1).count() == 0:
+        rows.select(*columns).write.mode("append").partitionBy(partition).parquet(path)
+        return
     touched = rows.select(partition).distinct()
     existing = keyed_join(stored, touched, [partition], "left_semi").select(*key)
     fresh = keyed_join(rows, existing, key, "left_anti")
-    fresh.select(*[f.name for f in schema.fields]).write.mode("append").partitionBy(partition).parquet(path)
+    fresh.select(*columns).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, schema: T.StructType, partition: str) -> None:

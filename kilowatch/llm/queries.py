@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, decontaminate, shards, token_files
+from kilowatch.llm import bpe, decontaminate, quality, shards, simhash, token_files
 from kilowatch.sources.tables import read_table
 
 
@@ -43,6 +43,22 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents")).select(
+        F.col("key").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("group").alias("component_id"),
+    )
+
+
+def document_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected grade of every document, its chances to reach each grade, and whether it is kept for training."""
+    docs = read_table(spark, base_dir, "documents")
+    model = quality.fit_grades(docs, quality.graded(read_table(spark, base_dir, "labels")))
+    return quality.grade(docs, model, columns=["doc_id"]).select("doc.doc_id", "expected_grade", "reaches", "keep")
+
+
 def byte_balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sixteen contiguous shards of nearly equal size in bytes."""
     return shards.balanced_shards(read_table(spark, base_dir, "documents")).select(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, decontaminate, quality, shards, simhash, token_files
+from kilowatch.llm import bpe, decontaminate, passages, quality, shards, simhash, token_files
 from kilowatch.sources.tables import read_table
 
 
@@ -72,6 +72,18 @@ def byte_balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document when passages that an earlier one has are removed."""
+    found = passages.without_repeats(read_table(spark, base_dir, "documents"), columns=["doc_id"])
+    return found.select(
+        "doc.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the corpus as token-id files and list every document as read back from them."""
     docs = read_table(spark, base_dir, "documents")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, decontaminate, passages, quality, shards, simhash, token_files
+from kilowatch.llm import bpe, decontaminate, html_text, passages, ppm, quality, shards, simhash, token_files
 from kilowatch.sources.tables import read_table
 
 
@@ -43,6 +43,12 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_text.main_text(read_table(spark, base_dir, "pages"), columns=["page_id", "url"])
+    return found.select("doc.page_id", "doc.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents")).select(
@@ -72,6 +78,14 @@ def byte_balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely a model of nine tenths of the documents finds each document; the rest is held out."""
+    remainder = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10))
+    found = ppm.score_documents(read_table(spark, base_dir, "documents"), remainder != 0, ["doc_id"])
+    remainder = F.pmod(F.crc32(F.col("doc.doc_id").cast("string")), F.lit(10))
+    return found.select("doc.doc_id", F.coalesce(remainder == 0, F.lit(True)).alias("held_out"), *found.columns[1:])
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document when passages that an earlier one has are removed."""
     found = passages.without_repeats(read_table(spark, base_dir, "documents"), columns=["doc_id"])

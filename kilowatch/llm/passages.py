@@ -51,6 +51,8 @@ SLICE_BYTES = 1 << 22
 #: Shards and buckets for each shuffle partition.
 SHARDS_PER_PARTITION = 4
 NO_KEY = 2**63 - 1
+#: Stands for what lies outside a document; no UTF-8 text contains this byte.
+OUTSIDE = np.uint8(255)
 
 
 def packed(batch: pa.RecordBatch) -> bytes:
@@ -146,9 +148,9 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     """Positions ordered by the ``LEAST`` bytes (at least) that follow them."""
     padded = np.concatenate([text, np.zeros(7, text.dtype)]).astype(np.int64)
     ranks = np.zeros(len(text), np.int64)
-    for i in range(6):
+    for i in range(7):
         ranks = ranks * 257 + padded[i : i + len(text)]
-    width = 6
+    width = 7
     while True:
         order = np.argsort(ranks, kind="stable")
         if width >= LEAST:
@@ -185,29 +187,34 @@ def equal_groups(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeats(around: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For each surrounding (a row of bytes + 1, 0 outside its document) the stretch starts that repeat an earlier document's."""
-    kinds, kind = np.unique(around.view([("", around.dtype)] * AROUND).ravel(), return_inverse=True)
-    kinds = kinds.view(around.dtype).reshape(-1, AROUND)
+    """For each surrounding, a row of bytes, the starts of stretches that an earlier document has."""
+    kinds, kind = np.unique(around.view(f"V{AROUND}").ravel(), return_inverse=True)
+    kinds = kinds.view(np.uint8).reshape(-1, AROUND)
     earliest = np.full(len(kinds), NO_KEY)
     np.minimum.at(earliest, kind, keys)
-    whole = np.lib.stride_tricks.sliding_window_view(np.pad(np.cumsum(kinds == 0, 1), ((0, 0), (1, 0))), LEAST + 1, axis=1)
-    whole = whole[:, :, -1] == whole[:, :, 0]
-    text = np.pad(kinds, ((0, 0), (0, 1))).ravel()
-    order, groups = equal_groups(text)
-    line, at = order // (AROUND + 1), order % (AROUND + 1)
-    real = at <= BEFORE
-    real[real] = whole[line[real], at[real]]
-    line, at, groups = line[real], at[real], groups[real]
-    least = np.full(groups.max(initial=0) + 1, NO_KEY)
-    np.minimum.at(least, groups, earliest[line])
+    outside = np.pad(np.cumsum(kinds == OUTSIDE, 1), ((0, 0), (1, 0)))
+    whole = outside[:, LEAST:] == outside[:, :-LEAST]
+
+    # Stretches of different surroundings can only be equal if these have the same anchor in their middle.
+    anchors = np.ascontiguousarray(kinds[:, BEFORE:LEAST]).view(f"V{GRAM}").ravel()
+    _, anchor, often = np.unique(anchors, return_inverse=True, return_counts=True)
+    compared = np.flatnonzero(often[anchor] > 1)
     found = np.zeros((len(kinds), BEFORE + 1), bool)
-    found[line, at] = least[groups] < earliest[line]
+    if len(compared):
+        order, groups = equal_groups(np.pad(kinds[compared], ((0, 0), (0, 1)), constant_values=OUTSIDE).ravel())
+        line, at = compared[order // (AROUND + 1)], order % (AROUND + 1)
+        real = at <= BEFORE
+        real[real] = whole[line[real], at[real]]
+        line, at, groups = line[real], at[real], groups[real]
+        least = np.full(groups.max(initial=0) + 1, NO_KEY)
+        np.minimum.at(least, groups, earliest[line])
+        found[line, at] = least[groups] < earliest[line]
     return np.where((keys > earliest[kind])[:, None], whole[kind], found[kind])
 
 
 def repeated_spans(rows: pa.Table) -> pa.Table:
     """For one shard: the spans in each slice that repeat an earlier document."""
-    around = np.concatenate([loose(x, "<u2") for x in rows.column("around").to_pylist()]).reshape(-1, AROUND)
+    around = np.concatenate([loose(x, "u1") for x in rows.column("around").to_pylist()]).reshape(-1, AROUND)
     keys = [loose(x, "<i8") for x in rows.column("keys").to_pylist()]
     anchors = [loose(x, "<i8") for x in rows.column("anchors").to_pylist()]
     found, at, spans = repeats(around, np.concatenate(keys)), 0, []
@@ -265,7 +272,7 @@ def without_repeats(docs: DataFrame, columns: list[str] | None = None, id_col: s
                 reach = anchors[at, None] - BEFORE + np.arange(AROUND)
                 stops = part.stops[owners[at], None]
                 inside = (reach >= stops - part.sizes[owners[at], None]) & (reach < stops)
-                around = np.where(inside, part.data[np.clip(reach, 0, len(part.data) - 1)].astype("<u2") + 1, 0).astype("<u2")
+                around = np.where(inside, part.data[np.clip(reach, 0, len(part.data) - 1)], OUTSIDE)
                 rows.append((place, number, squeezed(around), squeezed(part.keys[owners[at]]), squeezed(anchors[at])))
             if rows:
                 yield batch_of(rows, ["shard", "slice", "around", "keys", "anchors"])

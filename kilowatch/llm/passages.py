@@ -109,8 +109,8 @@ class Slice:
         inside = np.ones(n, bool)
         for stop, size in zip(self.stops.tolist(), self.sizes.tolist(), strict=True):
             inside[max(stop - min(size, LEAST - 1), 0) : stop] = False
-        chosen = best[:n][inside] & np.uint64(2**31 - 1)
-        self.anchors = np.unique(chosen).astype(np.int64)
+        chosen = (best[:n][inside] & np.uint64(2**31 - 1)).astype(np.int64)
+        self.anchors = chosen[np.diff(chosen, prepend=-1) > 0]  # they never step back
         self.hashes = hashes[self.anchors]
 
     def owners(self) -> np.ndarray:
@@ -152,7 +152,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         ranks = ranks * 257 + padded[i : i + len(text)]
     width = 7
     while True:
-        order = np.argsort(ranks, kind="stable")
+        order = np.argsort(ranks)
         if width >= LEAST:
             return order
         ordered = ranks[order]
@@ -172,12 +172,12 @@ def equal_groups(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = suffix_order(text)
     row = np.empty_like(order)
     row[order] = np.arange(len(order))
-    source = row[np.minimum(order + 1, len(order) - 1)]
+    source = row[np.minimum(order + 1, len(order) - 1)].astype(np.int32)
     first = text[order]
     parted = np.concatenate([[True], first[1:] != first[:-1]])
     together = np.flatnonzero(~parted)
     for _ in range(LEAST - 1):
-        groups = np.cumsum(parted)
+        groups = np.cumsum(parted, dtype=np.int32)
         apart = groups[source[together]] != groups[source[together - 1]]
         if not apart.any():
             break

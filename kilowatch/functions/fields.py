@@ -16,10 +16,10 @@ TRIMMED_CHARS = "".join(chr(c) for c in range(33))
 DELETED_CHARS = "\t\n"
 
 # yyyy-M-d H:m:s with an optional fraction of any length.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?\z"
 
 # A decimal number with optional sign, exponent and one type suffix.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?\z"
 
 FIELD_SEPARATOR = r"\|"
 MIN_FIELDS = 8
@@ -57,8 +57,8 @@ def parse_timestamp(text: Column) -> Column:
     of day out of range.
     """
     pieces = F.split(text, r"[-: .]", -1)
-    year, month, day, hour, minute, second = (F.get(pieces, i).cast("int") for i in range(6))
-    micros = F.rpad(F.substring(F.coalesce(F.get(pieces, 6), F.lit("")), 1, 6), 6, "0").cast("int")
+    year, month, day, hour, minute, second = (F.get(pieces, i).try_cast("int") for i in range(6))
+    micros = F.rpad(F.substring(F.coalesce(F.get(pieces, 6), F.lit("")), 1, 6), 6, "0").try_cast("int")
     seconds = ((second * F.lit(1000000) + micros) / F.lit(1000000)).cast("decimal(8,6)")
     valid_clock = (hour < 24) & (minute < 60) & (second < 60)
     return F.when(

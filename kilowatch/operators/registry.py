@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import utc_date
-from kilowatch.functions.sums import as_double, exact_sum
+from kilowatch.functions.sums import total
 from kilowatch.operators.joins import keyed_join
 
 REGISTRY_COLUMNS = ["meter_id", "updated_at", "meter_type", "substation_id", "city", "status", "installed_on", "firmware"]
@@ -102,7 +102,7 @@ def unregistered_meter_readings(readings: DataFrame, registry: DataFrame) -> Dat
     """Per-meter summary of readings from meters absent from the registry."""
     per_meter = readings.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        as_double(exact_sum(F.col("usage_kwh"))).alias("usage_kwh"),
+        total(F.col("usage_kwh")).alias("usage_kwh"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )

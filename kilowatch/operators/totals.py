@@ -11,21 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import bucket_start, hour_ending_label, hour_start, meter_hour_key, minute_key
-from kilowatch.functions.sums import as_double, exact_sum
+from kilowatch.functions.sums import as_double, exact_sum, total
 from kilowatch.operators.running import running_sum
 
 
 def total_usage(readings: DataFrame) -> DataFrame:
     """One row: the exact total usage (0.0 with no readings) and the reading count."""
     return readings.agg(
-        as_double(F.coalesce(exact_sum(F.col("usage_kwh")), F.lit(0).cast("decimal(38,10)"))).alias("total_usage_kwh"),
+        F.coalesce(total(F.col("usage_kwh")), F.lit(0.0)).alias("total_usage_kwh"),
         F.count(F.lit(1)).alias("readings"),
     )
 
 
 def city_usage(readings: DataFrame) -> DataFrame:
     """Exact usage per city exactly as written (case and spaces matter)."""
-    return readings.groupBy("city").agg(as_double(exact_sum(F.col("usage_kwh"))).alias("usage_kwh"))
+    return readings.groupBy("city").agg(total(F.col("usage_kwh")).alias("usage_kwh"))
 
 
 def meter_hour_usage(readings: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def meter_hour_usage(readings: DataFrame) -> DataFrame:
     return (
         readings.withColumn("hour_start", hour_start(F.col("ts")))
         .groupBy("meter_id", "hour_start")
-        .agg(as_double(exact_sum(F.col("usage_kwh"))).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
+        .agg(total(F.col("usage_kwh")).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
         .select(
             "meter_id",
             "hour_start",
@@ -50,7 +50,7 @@ def minute_usage(readings: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     return (
         readings.withColumn("minute_start", bucket_start(F.col("ts"), bucket_seconds))
         .groupBy("minute_start")
-        .agg(as_double(exact_sum(F.col("usage_kwh"))).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
+        .agg(total(F.col("usage_kwh")).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
         .select(
             "minute_start",
             minute_key(F.col("minute_start"), 60_000).alias("minute_key"),
@@ -81,7 +81,7 @@ def batch_meter_hour_usage(readings: DataFrame, batch_seconds: int = 60) -> Data
         arrival_batch(readings, batch_seconds)
         .withColumn("hour_ending", hour_ending_label(F.col("ts")))
         .groupBy("batch_start", "meter_id", "hour_ending")
-        .agg(as_double(exact_sum(F.col("usage_kwh"))).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
+        .agg(total(F.col("usage_kwh")).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import window_end
-from kilowatch.functions.sums import as_double, exact, exact_sum, round4
+from kilowatch.functions.sums import rounded_total, total
 from kilowatch.schema import CONSUMPTION_WINDOW_SECONDS, NATIONAL_AREA
 
 
@@ -27,7 +27,7 @@ def window_city_consumption(readings: DataFrame, seconds: float = CONSUMPTION_WI
     return (
         with_window_end(readings, seconds, time_col)
         .groupBy("window_end", "city")
-        .agg(round4(exact_sum(F.col("usage_kwh"))).alias("usage_kwh"))
+        .agg(rounded_total(F.col("usage_kwh")).alias("usage_kwh"))
     )
 
 
@@ -52,7 +52,7 @@ def window_national_consumption(readings: DataFrame, seconds: float = CONSUMPTIO
     """
     return _with_national(
         with_window_end(readings, seconds, time_col),
-        [round4(exact_sum(F.col("usage_kwh"))).alias("usage_kwh")],
+        [rounded_total(F.col("usage_kwh")).alias("usage_kwh")],
     )
 
 
@@ -62,8 +62,8 @@ def window_city_voltage(readings: DataFrame, seconds: float = CONSUMPTION_WINDOW
         with_window_end(readings, seconds, time_col)
         .groupBy("window_end", "city")
         .agg(
-            round4(F.min(exact(F.col("min_voltage")))).alias("min_voltage"),
-            round4(F.max(exact(F.col("max_voltage")))).alias("max_voltage"),
+            F.bround(F.min("min_voltage"), 4).alias("min_voltage"),
+            F.bround(F.max("max_voltage"), 4).alias("max_voltage"),
         )
     )
 
@@ -73,8 +73,8 @@ def window_national_voltage(readings: DataFrame, seconds: float = CONSUMPTION_WI
     return _with_national(
         with_window_end(readings, seconds, time_col),
         [
-            round4(F.min(exact(F.col("min_voltage")))).alias("min_voltage"),
-            round4(F.max(exact(F.col("max_voltage")))).alias("max_voltage"),
+            F.bround(F.min("min_voltage"), 4).alias("min_voltage"),
+            F.bround(F.max("max_voltage"), 4).alias("max_voltage"),
         ],
     )
 
@@ -84,7 +84,7 @@ def window_total_usage(readings: DataFrame, seconds: float = 1, time_col: str =
     return (
         with_window_end(readings, seconds, time_col)
         .groupBy("window_end")
-        .agg(as_double(exact_sum(F.col("usage_kwh"))).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
+        .agg(total(F.col("usage_kwh")).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
     )
 
 
@@ -118,7 +118,7 @@ def sliding_window_consumption(readings: DataFrame, length_seconds: int = 60, sl
     return (
         readings.select(win.end.alias("window_end"), "city", "usage_kwh")
         .groupBy("window_end", "city")
-        .agg(round4(exact_sum(F.col("usage_kwh"))).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
+        .agg(rounded_total(F.col("usage_kwh")).alias("usage_kwh"), F.count(F.lit(1)).alias("readings"))
     )
 
 

@@ -4,12 +4,14 @@ Every job takes a message stream (see ``sources.message_stream``), a storage
 location for its tables and a checkpoint folder. Each sink keeps its own
 checkpoint, so a stopped job restarts where it left off:
 
-* the readings archive and quarantine use the file sink, whose commit log
-  makes every micro-batch land exactly once;
-* running totals and window tables are stateful aggregations in update
-  mode; each micro-batch's changed rows are written with the batch id, by
-  overwriting that batch's partition (changelogs) or by appending versioned
-  rows (window tables), so a replayed batch leaves the result unchanged.
+* the readings archive and the quarantine take only records that they do not
+  hold yet, so batch jobs may write to the same tables, and a replayed
+  micro-batch adds nothing;
+* the window tables get a new version of every window that a micro-batch has
+  readings for, counted from the archive, so readings may come in any order
+  and however late;
+* running totals are stateful aggregations in update mode; each micro-batch's
+  changed rows overwrite that batch's partition of the changelog.
 
 ``trigger`` defaults to ``availableNow`` (process what is there, then stop);
 pass ``{"processingTime": "15 seconds"}`` to run continuously.
@@ -17,6 +19,7 @@ pass ``{"processingTime": "15 seconds"}`` to run continuously.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,16 +29,16 @@ from pyspark.sql.streaming import StreamingQuery
 from kilowatch.functions.keys import hour_ending_label, meter_hour_key
 from kilowatch.functions.sums import as_double, exact
 from kilowatch.operators import lookups
-from kilowatch.operators.wide import consumption_columns, consumption_measures, voltage_columns, voltage_measures
+from kilowatch.operators.joins import keyed_join
+from kilowatch.operators.parse import parse_readings, strict_parse_readings
+from kilowatch.operators.wide import consumption_rows, voltage_rows
+from kilowatch.operators.windows import with_window_end
+from kilowatch.plans.ingest import quarantine_job
+from kilowatch.plans.tables import archive_job, read_archive
 from kilowatch.sources import storage
-from kilowatch.operators.parse import strict_parse_readings
-from kilowatch.streaming.sources import distinct_stream_records, stream_readings, stream_rejects
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
-# How long event-time state is kept for late readings (window and hour totals).
-LATE_STATE = "1 day"
-
 
 def start_query(writer, name: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (
@@ -47,71 +50,40 @@ def start_query(writer, name: str, checkpoint: str, trigger: dict | None) -> Str
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to finish; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise RuntimeError(f"streaming query {q.name} failed: {err}")
+    """Wait for every query to finish; when one fails, stop the others and raise its error."""
+    try:
+        while any([q.isActive for q in queries]):
+            for q in queries:
+                q.awaitTermination(1)
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def archive_stream(readings: DataFrame, location: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append every reading to the date-partitioned archive, exactly once."""
-    rows = storage.archive_rows(readings)
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", storage.table_location(location, storage.ARCHIVE))
-        .partitionBy("reading_date")
-        .outputMode("append")
-    )
-    return start_query(writer, "archive", checkpoint, trigger)
+    """Add every reading that is not archived yet to the date-partitioned archive."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        archive_job(batch.sparkSession, batch, location)
 
-def quarantine_stream(messages: DataFrame, location: str, checkpoint: str, trigger: dict | None = None, dedupe_delay: str | None = "2 hours") -> StreamingQuery:
-    """Append every malformed record, with its reason, to the quarantine table."""
-    writer = (
-        stream_rejects(messages, dedupe_delay)
-        .writeStream.format("parquet")
-        .option("path", f"{location.rstrip('/')}/quarantine")
-        .outputMode("append")
-    )
-    return start_query(writer, "quarantine", checkpoint, trigger)
+    return start_query(readings.writeStream.foreachBatch(write), "archive", checkpoint, trigger)
 
 
-def window_tables_stream(
-    readings: DataFrame,
-    location: str,
-    checkpoint: str,
-    areas: list[str],
-    tables: tuple[str, ...] = (storage.CONSUMPTION, storage.VOLTAGE),
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Keep the consumption and voltage tables current as readings stream in.
+def refresh_windows(spark: SparkSession, readings: DataFrame, location: str, areas: list[str]) -> None:
+    """Store a new version of every 15-second window that ``readings`` fall into, counted from the archive.
 
-    ``readings`` carry an event-time watermark (``stream_readings`` with
-    ``event_time_delay``). Both tables come from one stateful aggregation
-    per 15-second window in update mode, so the stream is decoded and held
-    in state once; late readings within the watermark update their window,
-    whose new row is appended to each table with the batch id as version.
+    Only the archive's partitions of the dates concerned are read.
     """
-    builders = {
-        storage.CONSUMPTION: (consumption_measures(areas), consumption_columns(areas)),
-        storage.VOLTAGE: (voltage_measures(areas), voltage_columns(areas)),
-    }
-    measures = [m for t in tables for m in builders[t][0]]
-    windows = readings.groupBy(F.window("ts", "15 seconds").alias("w")).agg(*measures).withColumn(
-        "window_end", F.col("w.end")
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        for table in tables:
-            rows = batch.select(*builders[table][1])
-            path = storage.table_location(location, table)
-            storage.with_window_date(rows, batch_id).write.mode("append").partitionBy("window_date").parquet(path)
-
-    writer = windows.writeStream.outputMode("update").foreachBatch(write)
-    return start_query(writer, "window_tables", checkpoint, trigger)
+    touched = with_window_end(readings.select("ts")).select("window_end", F.to_date("ts").alias("reading_date")).distinct()
+    archive = keyed_join(read_archive(spark, location), touched.select("reading_date").distinct(), ["reading_date"], "left_semi")
+    complete = keyed_join(with_window_end(archive), touched.select("window_end").distinct(), ["window_end"], "left_semi")
+    complete = complete.drop("window_end")
+    version = time.time_ns() // 1000
+    for table, rows in ((storage.CONSUMPTION, consumption_rows(complete, areas)), (storage.VOLTAGE, voltage_rows(complete, areas))):
+        path = storage.table_location(location, table)
+        storage.with_window_date(rows, version).write.mode("append").partitionBy("window_date").parquet(path)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -197,26 +169,25 @@ def statistics_job(
     areas: list[str],
     quarantine: bool = False,
     trigger: dict | None = None,
-    late_state: str = LATE_STATE,
 ) -> list[StreamingQuery]:
-    """The main job: archive, consumption table and voltage table from one topic.
+    """The main job: archive, consumption table and voltage table from one topic, in one query.
 
-    Tables are created first if missing. By default a malformed message
-    fails the archive query with an error naming its payload; with
-    ``quarantine`` on, malformed messages go to the quarantine table and the
-    rest proceed.
+    Tables are created first if missing. By default a malformed message fails the job, with an error naming its
+    payload, before anything of its micro-batch is stored; with ``quarantine`` on, malformed messages go to the
+    quarantine table and the rest proceed.
     """
     storage.ensure_tables(spark, location, areas)
-    if quarantine:
-        readings = stream_readings(messages)
-    else:
-        readings = strict_parse_readings(distinct_stream_records(messages), dedupe=False)
-    queries = [archive_stream(readings, location, checkpoint, trigger)]
-    if quarantine:
-        queries.append(quarantine_stream(messages, location, checkpoint, trigger))
-    windowed = stream_readings(messages, columns=["ts", "city", "usage_kwh", "min_voltage", "max_voltage"], event_time_delay=late_state)
-    queries.append(window_tables_stream(windowed, location, checkpoint, areas, trigger=trigger))
-    return queries
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, batch = batch.sparkSession, batch.persist()
+        readings = parse_readings(batch) if quarantine else strict_parse_readings(batch)
+        archive_job(session, readings, location)
+        if quarantine:
+            quarantine_job(session, batch, location)
+        refresh_windows(session, readings, location, areas)
+        batch.unpersist()
+
+    return [start_query(messages.writeStream.foreachBatch(write), "statistics", checkpoint, trigger)]
 
 
 def streamed_window_consumption(readings: DataFrame) -> DataFrame:
@@ -242,10 +213,7 @@ def streamed_window_consumption(readings: DataFrame) -> DataFrame:
 
 
 def hourly_usage_stream(readings: DataFrame, location: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-meter hourly usage current; late readings update their hour.
-
-    ``readings`` carry an event-time watermark that bounds the hour state.
-    """
+    """Keep per-meter hourly usage current; readings update their hour however late they come."""
     hourly = (
         readings.groupBy("meter_id", F.window("ts", "1 hour").alias("w"))
         .agg(F.sum(exact(F.col("usage_kwh"))).alias("_kwh"), F.count(F.lit(1)).alias("readings"))
@@ -282,13 +250,24 @@ def read_hourly_usage(spark: SparkSession, location: str) -> DataFrame:
 
 
 def store_answer_table(readings: DataFrame, location: str) -> str:
-    """Write the stacked totals (function, key, answer) that requests are
-    answered from; returns its path. Rerun it to refresh the totals."""
+    """Write the stacked totals (function, key, answer) that requests are answered from.
+
+    Returns the folder of all versions. Rerun it to refresh the totals: each run adds a version, so a running answer
+    stream is not disturbed and uses the new one from its next micro-batch on.
+    """
     path = f"{location.rstrip('/')}/answer_totals"
-    lookups.answer_table(readings).write.mode("overwrite").parquet(path)
+    lookups.answer_table(readings).write.parquet(f"{path}/{time.time_ns():020d}")
     return path
 
 
+def newest_answer_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of the totals that was written to its end."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(v.getPath().toString() for v in files.listStatus(folder))
+    return spark.read.parquet(next(v for v in reversed(versions) if storage.path_exists(spark, f"{v}/_SUCCESS")))
+
+
 def answer_stream(
     spark: SparkSession,
     requests: DataFrame,
@@ -299,11 +278,12 @@ def answer_stream(
 ) -> StreamingQuery:
     """Answer a stream of lookup requests against the stored totals.
 
-    Each micro-batch joins its requests to the stored totals table (a
-    stream-static join against a small table, not a recomputation over all
-    readings); answers go to a file sink, so each request is answered once,
-    also across restarts.
+    Each micro-batch joins its requests to the newest version of the totals and overwrites its own partition of the
+    answers, so each request is answered once, also across restarts.
     """
-    answers = lookups.join_answers(requests, spark.read.parquet(totals_path))
-    writer = answers.writeStream.format("parquet").option("path", f"{location.rstrip('/')}/answers").outputMode("append")
-    return start_query(writer, "answers", checkpoint, trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        answers = lookups.join_answers(batch, newest_answer_table(batch.sparkSession, totals_path))
+        changelog_writer(f"{location.rstrip('/')}/answers")(answers, batch_id)
+
+    return start_query(requests.writeStream.foreachBatch(write), "answers", checkpoint, trigger)

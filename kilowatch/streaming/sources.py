@@ -91,28 +91,27 @@ def text_messages(lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_stream_records(messages: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Drop repeated deliveries of a record, keeping state only for ``delay``.
+def distinct_stream_records(messages: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a record, however late they or the record come.
 
-    Copies of a record share partition, offset and arrival time; state is
-    kept per record key until the arrival-time watermark passes it.
+    The keys seen so far are streaming state and are never given up, so no record is lost. Keep that state in RocksDB
+    on a cluster (``build_session(rocksdb_state=True)``). Jobs that write to a stored table drop copies by
+    looking them up there instead.
     """
-    return messages.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return messages.dropDuplicates(RECORD_KEY)
 
 
 def stream_readings(
     messages: DataFrame,
-    dedupe_delay: str | None = "2 hours",
+    dedupe: bool = True,
     columns: list[str] | None = None,
     event_time_delay: str | None = None,
 ) -> DataFrame:
     """Typed, validated readings of a message stream, each record once.
 
-    By default copies are dropped under an arrival-time watermark. A query
-    that also aggregates by event time passes ``event_time_delay`` instead:
-    the one watermark of the query is then set on ``ts`` with that delay,
-    serving both the de-duplication and the later window state, and
-    readings older than it are left out.
+    A query that emits each event-time window once, when it is complete, passes
+    ``event_time_delay``: its watermark is then set on ``ts`` with that delay, and
+    readings older than it are left out. Without it no reading is.
     """
     wanted = list(columns) if columns else list(READING_COLUMNS)
     keep = list(dict.fromkeys(RECORD_KEY + ["arrival_ts"] + wanted))
@@ -120,13 +119,13 @@ def stream_readings(
         decoded = decode_messages(messages).where(F.col("reason").isNull()).select(*keep)
         deduped = decoded.withWatermark("ts", event_time_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
         return deduped.select(*wanted)
-    records = distinct_stream_records(messages, dedupe_delay) if dedupe_delay else messages
+    records = distinct_stream_records(messages) if dedupe else messages
     return decode_messages(records).where(F.col("reason").isNull()).select(*wanted)
 
 
-def stream_rejects(messages: DataFrame, dedupe_delay: str | None = "2 hours") -> DataFrame:
+def stream_rejects(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Quarantine rows of a message stream: rejected records with payload and reason."""
-    records = distinct_stream_records(messages, dedupe_delay) if dedupe_delay else messages
+    records = distinct_stream_records(messages) if dedupe else messages
     return decode_messages(records).where(F.col("reason").isNotNull()).select(
         "partition_id", "offset_no", "arrival_ts", "payload", "reason"
     )

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from kilowatch.operators.parse import parse_readings
 from kilowatch.plans import tables as T
 from kilowatch.plans.common import load_readings
 from kilowatch.schema import MESSAGE_SCHEMA
@@ -144,8 +145,28 @@ def test_statistics_job_fails_on_malformed_messages_by_default(spark, scratch):
     queries = jobs.statistics_job(spark, stream, os.path.join(scratch, "t"), os.path.join(scratch, "c"), AREAS)
     with pytest.raises(Exception, match="n/a"):
         jobs.await_all(queries)
-    for q in queries:
-        q.stop()
+    assert not any(q.isActive for q in queries)
+    assert T.read_archive(spark, os.path.join(scratch, "t")).count() == 0
+
+
+def test_statistics_job_keeps_late_and_early_readings(spark, scratch):
+    from tests.rows import messages
+
+    # Made-up input: a record days behind, one dated a week ahead, and a repeated delivery, each in a batch of its own.
+    day = datetime.datetime(2026, 3, 10, 12)
+    sent = [("2026-03-10 12:00:01", 0), ("2026-03-17 12:00:00", 1), ("2026-03-10 12:00:02", 2), ("2026-03-07 09:00:00", 3), ("2026-03-10 12:00:01", 0)]
+    folder, location, checkpoint = (os.path.join(scratch, x) for x in ("incoming", "tables", "checkpoints"))
+    for step, (ts, offset) in enumerate(sent):
+        arrival = day - datetime.timedelta(hours=3) if step == 3 else day
+        record = messages(spark, [f"{ts}|R$77|0.25|ss9|London|241.0|239.0|0.0"], arrival).withColumn("offset_no", F.lit(offset).cast("long"))
+        record.coalesce(1).write.mode("append").parquet(folder)
+        if step == 2:  # a batch job shares the archive
+            T.archive_job(spark, parse_readings(record), location)
+        stream = message_stream(spark, folder, "parquet", max_files_per_trigger=1)
+        jobs.await_all(jobs.statistics_job(spark, stream, location, checkpoint, AREAS))
+    assert T.read_archive(spark, location).count() == 4
+    windows = {str(r.window_end): r.uk_kwh for r in T.read_consumption(spark, location, AREAS).collect()}
+    assert windows == {"2026-03-10 12:00:15": 0.5, "2026-03-17 12:00:15": 0.25, "2026-03-07 09:00:15": 0.25}
 
 
 def test_upsert_merging_again_changes_nothing(spark, sf001, scratch):

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.schema import MESSAGE_SCHEMA, READING_SCHEMA
 
-SAMPLE = "2016-07-03 18:42:20.074|C1|0.0015|ss1|Birmingham|240.44|235.93|0.0"
-ARRIVAL = dt.datetime(2016, 7, 3, 18, 42, 21)
+SAMPLE = "2025-11-20 05:31:22.900|H$41|0.0625|ss7|Glasgow|237.0|229.5|1.25"
+ARRIVAL = dt.datetime(2025, 11, 20, 5, 31, 24)
 
 
 def messages(spark: SparkSession, payloads: list[str | None], arrival: dt.datetime = ARRIVAL) -> DataFrame:

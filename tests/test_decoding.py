@@ -29,16 +29,16 @@ def _parse_one(spark, payload):
 def test_sample_message_decodes(spark):
     row, reason = _parse_one(spark, SAMPLE)
     assert reason is None
-    assert row.ts == dt.datetime(2016, 7, 3, 18, 42, 20, 74000)
-    assert (row.meter_id, row.usage_kwh, row.substation_id, row.city) == ("C1", 0.0015, "ss1", "Birmingham")
-    assert (row.max_voltage, row.min_voltage, row.powercut_duration, row.meter_type) == (240.44, 235.93, 0.0, "C1")
+    assert row.ts == dt.datetime(2025, 11, 20, 5, 31, 22, 900000)
+    assert (row.meter_id, row.usage_kwh, row.substation_id, row.city) == ("H$41", 0.0625, "ss7", "Glasgow")
+    assert (row.max_voltage, row.min_voltage, row.powercut_duration, row.meter_type) == (237.0, 229.5, 1.25, "H")
 
 
 @pytest.mark.parametrize(
     "payload, field, expected",
     [
         (_field(4, " \tLon\tdon\n \r"), "city", "London"),
-        (SAMPLE + "|extra diagnostics", "city", "Birmingham"),
+        (SAMPLE + "|extra diagnostics", "city", "Glasgow"),
         (_field(4, ""), "city", ""),
         (_field(2, "1e-3"), "usage_kwh", 0.001),
         (_field(2, "1.5d"), "usage_kwh", 1.5),
@@ -49,9 +49,9 @@ def test_sample_message_decodes(spark):
         (_field(4, "Lon don\r"), "city", "Lon don"),
         (_field(4, "Lon\rdon"), "city", "Lon\rdon"),
         (_field(4, "London "), "city", "London "),
-        (_field(0, "2016-7-3 8:4:2"), "ts", dt.datetime(2016, 7, 3, 8, 4, 2)),
-        (_field(0, "2016-07-03 18:42:20.123456789"), "ts", dt.datetime(2016, 7, 3, 18, 42, 20, 123456)),
-        (_field(0, "2016-02-29 00:00:00"), "ts", dt.datetime(2016, 2, 29)),
+        (_field(0, "2025-1-9 8:4:2"), "ts", dt.datetime(2025, 1, 9, 8, 4, 2)),
+        (_field(0, "2025-11-20 05:31:22.123456789"), "ts", dt.datetime(2025, 11, 20, 5, 31, 22, 123456)),
+        (_field(0, "2024-02-29 00:00:00"), "ts", dt.datetime(2024, 2, 29)),
     ],
 )
 def test_accepted_edge_cases(spark, payload, field, expected):
@@ -74,15 +74,16 @@ def test_accepted_edge_cases(spark, payload, field, expected):
         (_field(2, "Infinity"), "bad_number"),
         (_field(2, "1e400"), "bad_number"),
         (_field(7, "0x10"), "bad_number"),
-        (_field(0, "2016-07-03"), "bad_timestamp"),
-        (_field(0, "2016-07-03T18:42:20Z"), "bad_timestamp"),
-        (_field(0, "2016-02-30 00:00:00"), "bad_timestamp"),
+        (_field(0, "2025-11-20"), "bad_timestamp"),
+        (_field(0, "2025-11-20T05:31:22Z"), "bad_timestamp"),
+        (_field(0, "2025-02-30 00:00:00"), "bad_timestamp"),
         (_field(0, "2015-02-29 00:00:00"), "bad_timestamp"),
-        (_field(0, "2016-07-03 24:00:00"), "bad_timestamp"),
-        (_field(0, "2016-07-03 18:42:60"), "bad_timestamp"),
+        (_field(0, "2025-11-20 24:00:00"), "bad_timestamp"),
+        (_field(0, "2025-11-20 05:31:60"), "bad_timestamp"),
+        *[(_field(0, "2025-11-20 05:31:22" + end), "bad_timestamp") for end in ("\u0085", "\u2028", "\u2029")],
         (_field(0, "16-07-03 18:42:20"), "bad_timestamp"),
         # The timestamp is checked before the numbers.
-        (_field(2, "x").replace("2016-07-03 18:42:20.074", "2016-13-01 00:00:00"), "bad_timestamp"),
+        (_field(2, "x").replace("2025-11-20 05:31:22.900", "2025-13-01 00:00:00"), "bad_timestamp"),
     ],
 )
 def test_rejected_edge_cases(spark, payload, reason):
@@ -111,7 +112,7 @@ def test_strict_parse_fails_naming_the_payload(spark):
 
 def test_strict_parse_passes_clean_input(spark):
     df = messages(spark, [SAMPLE, _field(4, "Leeds")])
-    assert sorted(r.city for r in strict_parse_readings(df).collect()) == ["Birmingham", "Leeds"]
+    assert sorted(r.city for r in strict_parse_readings(df).collect()) == ["Glasgow", "Leeds"]
 
 
 def test_cleaning_is_idempotent(spark):
@@ -119,4 +120,4 @@ def test_cleaning_is_idempotent(spark):
     once = clean_fields(df)
     again = once.select("partition_id", "offset_no", *[clean_text(F.col(f"f{i}")).alias(f"f{i}") for i in range(1, 9)])
     assert sorted(once.collect()) == sorted(again.collect())
-    assert {r.f5 for r in once.collect()} == {"ab", "Birmingham"}
+    assert {r.f5 for r in once.collect()} == {"ab", "Glasgow"}

@@ -139,7 +139,7 @@ def test_statistics_job_fails_on_malformed_messages_by_default(spark, scratch):
 
     # Made-up input: one good message and one with a non-numeric usage.
     folder = os.path.join(scratch, "incoming")
-    bad = SAMPLE.replace("|0.0015|", "|n/a|")
+    bad = SAMPLE.replace("|0.0625|", "|n/a|")
     messages(spark, [SAMPLE, bad]).coalesce(1).write.parquet(folder)
     stream = message_stream(spark, folder, "parquet")
     queries = jobs.statistics_job(spark, stream, os.path.join(scratch, "t"), os.path.join(scratch, "c"), AREAS)

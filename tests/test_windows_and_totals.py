@@ -12,65 +12,60 @@ from kilowatch.operators.running import running_sum
 from kilowatch.operators.wide import consumption_rows, voltage_rows
 from tests.rows import readings, t
 
-# The four usage sample rows (made up for the tests; voltages of the usage sample).
-USAGE_ROWS = [
-    (t("2016-07-03 18:42:20.074"), "C1", 0.0015, "Birmingham", 240.44, 235.93),
-    (t("2016-07-03 18:45:25.939"), "C2", 0.0016, "Manchester", 242.76, 238.15),
-    (t("2016-07-03 18:52:20.074"), "C1", 0.0022, "Birmingham", 240.44, 235.93),
-    (t("2016-07-03 18:53:25.939"), "C2", 0.0006, "Manchester", 242.76, 238.15),
-]
-# The voltage sample: the same rows with other voltages.
-VOLTAGE_ROWS = [
-    (t("2016-07-03 18:42:20.074"), "C1", 0.0015, "Birmingham", 242.44, 235.93),
-    (t("2016-07-03 18:45:25.939"), "C2", 0.0016, "Manchester", 241.76, 238.15),
-    (t("2016-07-03 18:52:20.074"), "C1", 0.0022, "Birmingham", 243.50, 237.57),
-    (t("2016-07-03 18:53:25.939"), "C2", 0.0006, "Manchester", 244.63, 239.05),
+# Made up for the tests: three meters in two cities, two of them within one 15-second window.
+ROWS = [
+    (t("2025-11-20 05:00:07.250"), "H$41", 0.125, "Glasgow", 238.5, 231.25),
+    (t("2025-11-20 05:10:58.400"), "K$9", 0.4, "London", 251.0, 244.75),
+    (t("2025-11-20 05:10:59"), "J$2", 0.01, "London", 252.25, 243.0),
+    (t("2025-11-20 05:31:22.900"), "H$41", 0.0625, "Glasgow", 237.0, 229.5),
+    (t("2025-11-20 06:00:00"), "K$9", 0.05, "London", 249.5, 246.0),
 ]
 
 
 def test_bucket_keys_of_sample(spark):
-    df = readings(spark, USAGE_ROWS).select(*[bucket_key(F.col("ts"), m).alias(n) for n, m in BUCKET_MILLIS.items()])
+    df = readings(spark, ROWS).select(*[bucket_key(F.col("ts"), m).alias(n) for n, m in BUCKET_MILLIS.items()])
     got = [tuple(r) for r in df.collect()]
     assert got == [
-        ("t_1467571340", "t_97838089", "t_48919044", "t_24459522", "t_407658"),
-        ("t_1467571525", "t_97838101", "t_48919050", "t_24459525", "t_407658"),
-        ("t_1467571940", "t_97838129", "t_48919064", "t_24459532", "t_407658"),
-        ("t_1467572005", "t_97838133", "t_48919066", "t_24459533", "t_407658"),
+        ("t_1763614807", "t_117574320", "t_58787160", "t_29393580", "t_489893"),
+        ("t_1763615458", "t_117574363", "t_58787181", "t_29393590", "t_489893"),
+        ("t_1763615459", "t_117574363", "t_58787181", "t_29393590", "t_489893"),
+        ("t_1763616682", "t_117574445", "t_58787222", "t_29393611", "t_489893"),
+        ("t_1763618400", "t_117574560", "t_58787280", "t_29393640", "t_489894"),
     ]
 
 
 def test_hour_labels_and_keys(spark):
-    rows = USAGE_ROWS + [
-        (t("2016-07-03 18:00:00"), "C3", 0.1, "Leeds", 240.0, 230.0),
-        (t("2016-07-03 23:30:00"), "C3", 0.1, "Leeds", 240.0, 230.0),
+    rows = ROWS + [
+        (t("2025-11-20 23:30:00"), "C3", 0.1, "Leeds", 240.0, 230.0),
     ]
     df = readings(spark, rows).select(hour_ending_label(F.col("ts")).alias("h"), meter_hour_key(F.col("meter_id"), F.col("ts")).alias("k"))
     got = [tuple(r) for r in df.collect()]
-    assert [g[0] for g in got] == ["2016-07-03 19:00"] * 5 + ["2016-07-04 00:00"]
-    assert [g[1] for g in got[:2]] == ["C1:407658", "C2:407658"]
+    assert [g[0] for g in got] == ["2025-11-20 06:00"] * 4 + ["2025-11-20 07:00", "2025-11-21 00:00"]
+    assert [g[1] for g in got[:2]] == ["H$41:489893", "K$9:489893"]
 
 
 def test_running_totals_of_sample(spark):
-    df = readings(spark, USAGE_ROWS)
-    assert totals.total_usage(df).first().total_usage_kwh == 0.0059
-    assert {r.city: r.usage_kwh for r in totals.city_usage(df).collect()} == {"Birmingham": 0.0037, "Manchester": 0.0022}
-    assert {r.meter_hour_key: r.usage_kwh for r in totals.meter_hour_usage(df).collect()} == {"C1:407658": 0.0037, "C2:407658": 0.0022}
-    assert totals.reading_count(df).agg(F.sum("readings")).first()[0] == 4
+    df = readings(spark, ROWS)
+    assert totals.total_usage(df).first().total_usage_kwh == 0.6475
+    assert {r.city: r.usage_kwh for r in totals.city_usage(df).collect()} == {"Glasgow": 0.1875, "London": 0.46}
+    hourly = {r.meter_hour_key: r.usage_kwh for r in totals.meter_hour_usage(df).collect()}
+    assert hourly == {"H$41:489893": 0.1875, "K$9:489893": 0.4, "J$2:489893": 0.01, "K$9:489894": 0.05}
+    assert totals.reading_count(df).agg(F.sum("readings")).first()[0] == 5
 
 
 def test_voltage_extremes_of_sample(spark):
-    df = readings(spark, VOLTAGE_ROWS)
-    assert totals.running_max_voltage(df).first().max_voltage == 244.63
-    assert totals.running_min_voltage(df).first().min_voltage == 235.93
+    df = readings(spark, ROWS)
+    assert totals.running_max_voltage(df).first().max_voltage == 252.25
+    assert totals.running_min_voltage(df).first().min_voltage == 229.5
 
 
 def test_national_window_with_one_shared_time(spark):
-    shared = t("2016-07-03 18:42:20")
-    df = readings(spark, [(shared,) + r[1:] for r in VOLTAGE_ROWS])
+    shared = t("2025-11-20 05:31:22")
+    df = readings(spark, [(shared,) + r[1:] for r in ROWS])
     usage = {r.area: r.usage_kwh for r in windows.window_national_consumption(df).collect()}
-    assert usage == {"Birmingham": 0.0037, "Manchester": 0.0022, "uk": 0.0059}
+    assert usage == {"Glasgow": 0.1875, "London": 0.46, "uk": 0.6475}
     volts = {r.area: (r.min_voltage, r.max_voltage) for r in windows.window_national_voltage(df).collect()}
-    assert volts == {"Birmingham": (235.93, 243.5), "Manchester": (238.15, 244.63), "uk": (235.93, 244.63)}
+    assert volts == {"Glasgow": (229.5, 238.5), "London": (243.0, 252.25), "uk": (229.5, 252.25)}
 
 
 def test_window_bounds_and_exact_rounding(spark):
@@ -86,8 +81,18 @@ def test_window_bounds_and_exact_rounding(spark):
     }
 
 
+def test_sums_hold_very_large_and_very_small_numbers(spark):
+    at = t("2025-11-20 05:00:00")
+    small = readings(spark, [(at, "H$1", 4e-11, "Leeds", 1e19, 1e-12)] * 10)
+    assert abs(totals.total_usage(small).first().total_usage_kwh - 4e-10) < 1e-20
+    large = readings(spark, [(at, "H$1", 1e19, "Leeds", 1e19, 1e-12), (at, "H$1", 1e300, "Leeds", 1e19, 1e-12)])
+    assert totals.total_usage(large).first().total_usage_kwh == 1e300
+    assert windows.window_city_consumption(large).first().usage_kwh == 1e300
+    assert windows.window_city_voltage(large).first().max_voltage == 1e19
+
+
 def test_empty_input(spark):
-    df = readings(spark, USAGE_ROWS).where("false")
+    df = readings(spark, ROWS).where("false")
     assert totals.total_usage(df).first() == (0.0, 0)
     assert totals.running_max_voltage(df).first()[0] is None
     assert totals.running_min_voltage(df).first()[0] is None
@@ -108,10 +113,10 @@ def test_case_variants_long_and_wide(spark):
 
 
 def test_cumulative_sum_over_stored_windows(spark):
-    windows_df = windows.window_city_consumption(readings(spark, USAGE_ROWS)).withColumn("_v", F.col("usage_kwh").cast("decimal(28,10)"))
+    windows_df = windows.window_city_consumption(readings(spark, ROWS)).withColumn("_v", F.col("usage_kwh").cast("decimal(28,10)"))
     out = running_sum(windows_df, ["city"], "window_end", {"c": "_v"}, F.to_date("window_end"))
     got = sorted((r.city, r.window_end, float(r.c)) for r in out.collect())
-    assert [g[2] for g in got] == [0.0015, 0.0037, 0.0016, 0.0022]
+    assert [g[2] for g in got] == [0.125, 0.1875, 0.41, 0.46]
 
 
 def test_running_sum_matches_brute_force_across_buckets(spark):
@@ -125,28 +130,28 @@ def test_running_sum_matches_brute_force_across_buckets(spark):
 
 
 def test_lookups_exact_keys_and_nulls(spark):
-    df = readings(spark, USAGE_ROWS)
+    df = readings(spark, ROWS)
     req = spark.createDataFrame(
-        [(1, "city-usage", "Birmingham"), (2, "city-usage", "London"), (3, "city-usage", None),
-         (4, "city-usage", " Birmingham"), (5, "total-usage", None), (6, "customer-hourly-usage", "C1:407658"),
-         (7, "minute-total-usage", "t_24459522"), (8, "City-Usage", "Birmingham")],
+        [(1, "city-usage", "Glasgow"), (2, "city-usage", "Manchester"), (3, "city-usage", None),
+         (4, "city-usage", " Glasgow"), (5, "total-usage", None), (6, "customer-hourly-usage", "K$9:489893"),
+         (7, "minute-total-usage", "t_29393590"), (8, "City-Usage", "Glasgow")],
         "request_id long, function_name string, args string",
-    ).withColumn("requested_at", F.lit(t("2016-07-03 19:00:00")))
+    ).withColumn("requested_at", F.lit(t("2025-11-20 07:00:00")))
     got = {r.request_id: r.answer_kwh for r in lookups.answer_all(req, df).collect()}
-    assert got == {1: 0.0037, 2: None, 3: None, 4: None, 5: 0.0059, 6: 0.0037, 7: 0.0015, 8: None}
+    assert got == {1: 0.1875, 2: None, 3: None, 4: None, 5: 0.6475, 6: 0.4, 7: 0.41, 8: None}
 
 
 def test_as_of_answers_count_only_arrived_readings(spark):
-    rows = [r + (r[0] + dt.timedelta(seconds=5),) for r in USAGE_ROWS]
+    rows = [r + (r[0] + dt.timedelta(seconds=5),) for r in ROWS]
     df = readings(spark, rows)
     req = spark.createDataFrame(
-        [(1, "total-usage", None, t("2016-07-03 18:00:00")),
-         (2, "total-usage", "x", t("2016-07-03 18:45:30.939")),
-         (3, "city-usage", "Manchester", t("2016-07-03 18:45:30.938")),
-         (4, "city-usage", "Manchester", t("2016-07-03 18:59:00")),
-         (5, "customer-hourly-usage", "C1:407658", t("2016-07-03 18:52:25.074")),
-         (6, "nope", "Birmingham", t("2016-07-03 19:00:00"))],
+        [(1, "total-usage", None, t("2025-11-20 05:00:00")),
+         (2, "total-usage", "x", t("2025-11-20 05:11:03.400")),
+         (3, "city-usage", "London", t("2025-11-20 05:11:03.399")),
+         (4, "city-usage", "London", t("2025-11-20 05:59:00")),
+         (5, "customer-hourly-usage", "H$41:489893", t("2025-11-20 05:31:27.900")),
+         (6, "nope", "Glasgow", t("2025-11-20 07:00:00"))],
         "request_id long, function_name string, args string, requested_at timestamp",
     )
     got = {r.request_id: r.answer_kwh for r in lookups.answer_all_as_of(req, df).collect()}
-    assert got == {1: 0.0, 2: 0.0031, 3: None, 4: 0.0022, 5: 0.0037, 6: None}
+    assert got == {1: 0.0, 2: 0.525, 3: None, 4: 0.41, 5: 0.1875, 6: None}

@@ -35,6 +35,7 @@ from kilowatch.operators.wide import consumption_rows, voltage_rows
 from kilowatch.operators.windows import with_window_end
 from kilowatch.plans.ingest import quarantine_job
 from kilowatch.plans.tables import archive_job, read_archive
+from kilowatch.schema import RECORD_KEY
 from kilowatch.sources import storage
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -66,7 +67,7 @@ def archive_stream(readings: DataFrame, location: str, checkpoint: str, trigger:
     """Add every reading that is not archived yet to the date-partitioned archive."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        archive_job(batch.sparkSession, batch, location)
+        archive_job(batch.sparkSession, batch.dropDuplicates(RECORD_KEY), location)
 
     return start_query(readings.writeStream.foreachBatch(write), "archive", checkpoint, trigger)
 

@@ -22,8 +22,10 @@ no shards.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from zlib import crc32
 
@@ -44,6 +46,8 @@ SHARD_IDS = 1 << 20
 PLACES_PER_KEY = 2
 #: Words whose ids a Python worker remembers.
 CACHED_WORDS = 1 << 19
+#: Words that the tokenizer is given at once.
+WORDS_PER_LINE = 100
 
 ARROW_SCHEMA = pa.schema(
     [
@@ -160,14 +164,25 @@ class WordIds(dict):
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.kind).tobytes() for x in found]
 
+    def encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word. Words go to the tokenizer as lines of text, whose ids are told apart by their offsets."""
+        lines = [words[i : i + WORDS_PER_LINE] for i in range(0, len(words), WORDS_PER_LINE)]
+        found = self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)
+        for line, encoded in zip(lines, found, strict=True):
+            starts = np.cumsum([0, *(len(word) + 1 for word in line)])
+            ids = np.array(encoded.ids, self.kind)
+            cuts = np.searchsorted(np.array([start for start, _ in encoded.offsets], np.int64), starts) * ids.itemsize
+            data, cuts = ids.tobytes(), cuts.tolist()
+            yield from (data[a:b] for a, b in pairwise(cuts))
+
     def documents(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts. White space never joins or changes its neighbours' tokens, so words are encoded once."""
-        whole = [i for i, t in enumerate(texts) if t and any(s in t for s in (*SEPARATOR_CONTROLS, *self.special))]
-        words = [[] if i in set(whole) else (t or "").split() for i, t in enumerate(texts)]
+        whole = {i for i, t in enumerate(texts) if t and any(s in t for s in (*SEPARATOR_CONTROLS, *self.special))}
+        words = [[] if i in whole else (t or "").split() for i, t in enumerate(texts)]
         if len(self) > CACHED_WORDS:
             self.clear()
         new = list(set().union(*words).difference(self))
-        self.update(zip(new, self.encode(new), strict=True))
+        self.update(zip(new, self.encode_words(new), strict=True))
         out = [b"".join(map(self.__getitem__, w)) for w in words]
         for i, ids in zip(whole, self.encode([texts[i] for i in whole]), strict=True):
             out[i] = ids
@@ -177,6 +192,7 @@ class WordIds(dict):
 @lru_cache(maxsize=2)
 def word_ids(spec: str, id_bytes: int) -> WordIds:
     """A Python worker keeps the tokenizer and the words it has met between tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return WordIds(spec, id_bytes)
 
 

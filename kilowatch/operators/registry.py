@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatch.functions.keys import utc_date
 from kilowatch.functions.sums import total
 from kilowatch.operators.joins import keyed_join
 
@@ -60,26 +59,14 @@ def registry_validity_intervals(registry: DataFrame) -> DataFrame:
 def readings_with_registry(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach to each reading the registry version valid at its time (as-of join).
 
-    Validity intervals are expanded to the UTC days they cover and joined on
-    (meter_id, day) with a range condition. A meter's readings are thus
-    spread over its days (no single task per meter), and a reading meets
-    only the versions valid on its own day. Readings before a meter's first
-    version, or of unregistered meters, are dropped.
+    A reading meets the few versions of its own meter, and the one whose
+    interval holds its time is kept. A hot meter's readings can be split over
+    tasks, as each part meets the same versions. Readings before a meter's
+    first version, or of unregistered meters, are dropped.
     """
-    last_day = readings.agg(F.max(utc_date(F.col("ts")))).scalar()
-    intervals = registry_validity_intervals(registry).select(
-        "meter_id", "valid_from", "valid_to", F.col("city").alias("registry_city")
-    )
-    days = F.sequence(utc_date(F.col("valid_from")), F.coalesce(utc_date(F.col("valid_to")), F.greatest(last_day, utc_date(F.col("valid_from")))))
-    expanded = intervals.withColumn("_day", F.explode(days))
-    r = readings.withColumn("_day", utc_date(F.col("ts")))
-    cond = (
-        (r["meter_id"] == expanded["meter_id"])
-        & (r["_day"] == expanded["_day"])
-        & (r["ts"] >= expanded["valid_from"])
-        & (expanded["valid_to"].isNull() | (r["ts"] < expanded["valid_to"]))
-    )
-    return r.join(expanded, cond, "inner").select(r["*"], expanded["registry_city"]).drop("_day")
+    intervals = registry_validity_intervals(registry).select("meter_id", "valid_from", "valid_to", F.col("city").alias("registry_city"))
+    valid = (F.col("ts") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
+    return keyed_join(readings, intervals, ["meter_id"]).where(valid).drop("valid_from", "valid_to")
 
 
 def _strip(col):

@@ -5,37 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.operators.parse import parse_readings
-from kilowatch.schema import RECORD_KEY
 from kilowatch.session import use_utc
 from kilowatch.sources.tables import read_messages
 
 
-def spread_small_scan(spark: SparkSession, messages: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A large input is split into many scan tasks and decoded where it is
-    read; the narrow decoded rows are then shuffled once to remove copies.
-    A small input stored as a single row group would be decoded by one
-    task, so it is first hash-partitioned on the record key instead: decoding
-    then runs on every core, and the de-duplication reuses this partitioning
-    without another shuffle.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
-        return messages
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return messages.repartition(max(partitions, cores), *RECORD_KEY)
-
-
 def load_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The topic dump, with its scan spread over the cluster when small."""
+    """The topic dump. Records are decoded where they are read, whatever the input's size."""
     use_utc(spark)
-    return spread_small_scan(spark, read_messages(spark, base_dir))
+    return read_messages(spark, base_dir)
 
 
 def load_readings(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Typed, validated readings of ``meter_messages``, each record once.
 
-    ``columns`` narrows the readings to what a query uses (all by default).
+    ``columns`` are those that the query uses (all by default). Removing copies
+    shuffles the record key and every column named, so name no more than needed.
     """
     return parse_readings(load_messages(spark, base_dir), columns=columns)

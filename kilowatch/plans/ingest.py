@@ -56,19 +56,19 @@ def ingest_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def meter_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings and meters per meter type."""
-    return parse.meter_type_counts(load_readings(spark, base_dir))
+    return parse.meter_type_counts(load_readings(spark, base_dir, ["meter_type", "meter_id"]))
 
 
 def time_bucket_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading tagged with its 1 s, 15 s, 30 s, minute and hour bucket keys."""
-    readings = load_readings(spark, base_dir)
+    readings = load_readings(spark, base_dir, ["partition_id", "offset_no", "ts"])
     keys = [bucket_key(F.col("ts"), millis).alias(name) for name, millis in BUCKET_MILLIS.items()]
     return readings.select("partition_id", "offset_no", "ts", *keys)
 
 
 def meter_hour_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading tagged with its hour-ending label and meter-hour key."""
-    readings = load_readings(spark, base_dir)
+    readings = load_readings(spark, base_dir, ["partition_id", "offset_no", "meter_id", "ts"])
     return readings.select(
         "partition_id",
         "offset_no",

@@ -23,27 +23,29 @@ def _fresh_location(spark: SparkSession, name: str) -> str:
 
 def meter_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reporting sessions per meter, split by five-minute silences."""
-    return activity.meter_sessions(load_readings(spark, base_dir), gap_seconds=300)
+    return activity.meter_sessions(load_readings(spark, base_dir, ["meter_id", "ts", "usage_kwh"]), gap_seconds=300)
 
 
 def meter_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reporting gaps longer than 60 seconds per meter."""
-    return activity.meter_reporting_gaps(load_readings(spark, base_dir), threshold_seconds=60)
+    return activity.meter_reporting_gaps(load_readings(spark, base_dir, ["meter_id", "ts"]), threshold_seconds=60)
 
 
 def clock_skew_meters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Meters stamping readings more than 5 seconds after their arrival."""
-    return activity.clock_skew_meters(load_readings(spark, base_dir), tolerance_seconds=5)
+    readings = load_readings(spark, base_dir, ["meter_id", "ts", "arrival_ts"])
+    return activity.clock_skew_meters(readings, tolerance_seconds=5)
 
 
 def producer_retry_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings received more than once for the same meter and time."""
-    return activity.producer_retry_duplicates(load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["meter_id", "ts", "usage_kwh", "arrival_ts"])
+    return activity.producer_retry_duplicates(readings)
 
 
 def reading_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivery delay percentiles per city and hour."""
-    return activity.reading_delay_quantiles(load_readings(spark, base_dir))
+    return activity.reading_delay_quantiles(load_readings(spark, base_dir, ["city", "ts", "arrival_ts"]))
 
 
 def heavy_hitter_meters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,52 +56,59 @@ def heavy_hitter_meters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_meter_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy and readings per meter and UTC day."""
-    return reports.daily_meter_usage(load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["meter_id", "ts", "usage_kwh", "powercut_duration"])
+    return reports.daily_meter_usage(readings)
 
 
 def meter_type_hourly_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly energy per city and meter type."""
-    return reports.meter_type_hourly_usage(load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["ts", "city", "meter_type", "usage_kwh", "meter_id"])
+    return reports.meter_type_hourly_usage(readings)
 
 
 def substation_window_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy, load and utilization per substation in 15-minute windows."""
-    return reports.substation_window_load(load_readings(spark, base_dir), read_substations(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["substation_id", "ts", "usage_kwh"])
+    return reports.substation_window_load(readings, read_substations(spark, base_dir))
 
 
 def top_meters_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten highest-usage meters per city."""
-    return reports.top_meters_by_city(load_readings(spark, base_dir), top_n=10)
+    return reports.top_meters_by_city(load_readings(spark, base_dir, ["city", "meter_id", "usage_kwh"]), top_n=10)
 
 
 def hour_over_hour_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly city energy against the previous hour."""
-    return reports.hour_over_hour_change(load_readings(spark, base_dir))
+    return reports.hour_over_hour_change(load_readings(spark, base_dir, ["city", "ts", "usage_kwh"]))
 
 
 def voltage_excursions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings outside the 216.2 V to 253.0 V band."""
-    return reports.voltage_excursions(load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["partition_id", "offset_no", "meter_id", "substation_id", "city", "ts", "min_voltage", "max_voltage", "powercut_duration"])
+    return reports.voltage_excursions(readings)
 
 
 def powercut_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Powercuts per substation and day."""
-    return reports.powercut_summary(load_readings(spark, base_dir), read_substations(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["substation_id", "ts", "meter_id", "powercut_duration", "min_voltage"])
+    return reports.powercut_summary(readings, read_substations(spark, base_dir))
 
 
 def national_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One national summary row per day."""
-    return reports.national_daily_summary(load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["ts", "arrival_ts", "usage_kwh", "meter_id", "city", "max_voltage", "min_voltage", "powercut_duration"])
+    return reports.national_daily_summary(readings)
 
 
 def city_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """City spellings seen in readings and their report areas."""
-    return reports.city_spelling_variants(load_readings(spark, base_dir), read_report_areas(spark, base_dir))
+    return reports.city_spelling_variants(load_readings(spark, base_dir, ["city"]), read_report_areas(spark, base_dir))
 
 
 def meter_daily_usage_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quantiles of meter-day energy per day, city and meter type."""
-    return reports.meter_daily_usage_quantiles(load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["meter_id", "ts", "partition_id", "offset_no", "city", "usage_kwh", "meter_type"])
+    return reports.meter_daily_usage_quantiles(readings)
 
 
 def current_meter_registry(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,17 +127,19 @@ def registry_validity_intervals(spark: SparkSession, base_dir: str) -> DataFrame
 
 def registry_city_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings naming another city than the registry version valid then."""
-    return registry.registry_city_mismatch(load_readings(spark, base_dir), read_registry(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["meter_id", "ts", "city"])
+    return registry.registry_city_mismatch(readings, read_registry(spark, base_dir))
 
 
 def unregistered_meter_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings of meters missing from the registry, per meter."""
-    return registry.unregistered_meter_readings(load_readings(spark, base_dir), read_registry(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["meter_id", "ts", "usage_kwh"])
+    return registry.unregistered_meter_readings(readings, read_registry(spark, base_dir))
 
 
 def silent_meters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active registered meters without any accepted reading."""
-    return registry.silent_meters(load_readings(spark, base_dir), read_registry(spark, base_dir))
+    return registry.silent_meters(load_readings(spark, base_dir, ["meter_id"]), read_registry(spark, base_dir))
 
 
 def substation_voltage_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,47 +16,47 @@ from kilowatch.sources.tables import read_lookup_requests
 
 def total_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total energy and reading count over all readings."""
-    return totals.total_usage(load_readings(spark, base_dir))
+    return totals.total_usage(load_readings(spark, base_dir, ["usage_kwh"]))
 
 
 def city_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy per city as written."""
-    return totals.city_usage(load_readings(spark, base_dir))
+    return totals.city_usage(load_readings(spark, base_dir, ["city", "usage_kwh"]))
 
 
 def meter_hour_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy per meter and UTC hour with lookup keys."""
-    return totals.meter_hour_usage(load_readings(spark, base_dir))
+    return totals.meter_hour_usage(load_readings(spark, base_dir, ["meter_id", "ts", "usage_kwh"]))
 
 
 def minute_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy of all meters per minute."""
-    return totals.minute_usage(load_readings(spark, base_dir))
+    return totals.minute_usage(load_readings(spark, base_dir, ["ts", "usage_kwh"]))
 
 
 def running_max_voltage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest maximum voltage."""
-    return totals.running_max_voltage(load_readings(spark, base_dir))
+    return totals.running_max_voltage(load_readings(spark, base_dir, ["max_voltage"]))
 
 
 def running_min_voltage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lowest minimum voltage."""
-    return totals.running_min_voltage(load_readings(spark, base_dir))
+    return totals.running_min_voltage(load_readings(spark, base_dir, ["min_voltage"]))
 
 
 def batch_meter_hour_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy per arrival minute, meter and hour-ending label."""
-    return totals.batch_meter_hour_usage(load_readings(spark, base_dir))
+    return totals.batch_meter_hour_usage(load_readings(spark, base_dir, ["arrival_ts", "meter_id", "ts", "usage_kwh"]))
 
 
 def batch_voltage_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Voltage extremes per arrival minute."""
-    return totals.batch_voltage_extremes(load_readings(spark, base_dir))
+    return totals.batch_voltage_extremes(load_readings(spark, base_dir, ["arrival_ts", "max_voltage", "min_voltage"]))
 
 
 def reading_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings per arrival minute."""
-    return totals.reading_count(load_readings(spark, base_dir))
+    return totals.reading_count(load_readings(spark, base_dir, ["arrival_ts"]))
 
 
 def changelog_job(readings: DataFrame, location: str) -> None:
@@ -81,7 +81,8 @@ def usage_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cumulative_window_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-city total of the rounded 15-second window values."""
-    windows = W.window_city_consumption(load_readings(spark, base_dir)).withColumn("_v", exact(F.col("usage_kwh")))
+    readings = load_readings(spark, base_dir, ["ts", "city", "usage_kwh"])
+    windows = W.window_city_consumption(readings).withColumn("_v", exact(F.col("usage_kwh")))
     return running_sum(windows, ["city"], "window_end", {"_c": "_v"}, F.to_date("window_end")).select(
         "window_end", "city", F.col("usage_kwh").alias("window_kwh"), as_double(F.col("_c")).alias("cumulative_kwh")
     )
@@ -89,19 +90,23 @@ def cumulative_window_usage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_total_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers to total-usage requests."""
-    return lookups.answer_total_usage(read_lookup_requests(spark, base_dir), load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["usage_kwh"])
+    return lookups.answer_total_usage(read_lookup_requests(spark, base_dir), readings)
 
 
 def lookup_city_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers to city-usage requests."""
-    return lookups.answer_city_usage(read_lookup_requests(spark, base_dir), load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["city", "usage_kwh"])
+    return lookups.answer_city_usage(read_lookup_requests(spark, base_dir), readings)
 
 
 def lookup_meter_hour_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers to customer-hourly-usage requests."""
-    return lookups.answer_meter_hour_usage(read_lookup_requests(spark, base_dir), load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["meter_id", "ts", "usage_kwh"])
+    return lookups.answer_meter_hour_usage(read_lookup_requests(spark, base_dir), readings)
 
 
 def lookup_minute_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answers to minute-total-usage requests."""
-    return lookups.answer_minute_usage(read_lookup_requests(spark, base_dir), load_readings(spark, base_dir))
+    readings = load_readings(spark, base_dir, ["ts", "usage_kwh"])
+    return lookups.answer_minute_usage(read_lookup_requests(spark, base_dir), readings)

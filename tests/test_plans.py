@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from kilowatch.plans import reports, totals, windows
 
 
@@ -29,11 +31,16 @@ def test_scan_reads_only_the_needed_columns(spark, sf001):
 
 def test_window_aggregate_has_one_shuffle_after_deduplication(spark, sf001):
     final = _final_plan(windows.window_national_consumption(spark, sf001))
-    # One exchange on the record key (shared by decoding and de-duplication)
-    # and one for the grouping-sets aggregate.
+    # One exchange to remove copies of records and one for the grouping-sets aggregate.
     assert final.count("Exchange hashpartitioning") == 2
 
 
+def test_removing_copies_shuffles_only_the_columns_in_use(spark, sf001):
+    plan = _plan(windows.window_national_consumption(spark, sf001))
+    keys = next(k for k in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan) if "offset_no" in k)
+    assert re.findall(r"(\w+)#", keys) == ["partition_id", "offset_no", "ts", "city", "usage_kwh"]
+
+
 def test_sessions_read_the_readings_once(spark, sf001):
     final = _final_plan(reports.meter_sessions(spark, sf001))
     assert final.count("FileScan parquet") == 1

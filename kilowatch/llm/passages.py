@@ -116,6 +116,15 @@ class Slice:
     def owners(self) -> np.ndarray:
         return np.searchsorted(self.stops, self.anchors, "right")
 
+    def distinct_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different hashes, and for each whether anchors of more than one document have it."""
+        order = np.argsort(self.hashes)
+        hashes, keys = self.hashes[order], self.keys[self.owners()][order]
+        starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+        if not len(starts):
+            return hashes, np.zeros(0, bool)
+        return hashes[starts], np.minimum.reduceat(keys, starts) < np.maximum.reduceat(keys, starts)
+
 
 def dealt(places: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
     """The positions of each value below ``count`` that occurs in ``places``."""
@@ -138,29 +147,31 @@ def shared_tags(rows: pa.Table) -> pa.Table:
     """For one bucket: which tags of each slice occur in more than one document."""
     single = [loose(x, "<u4") for x in rows.column("single").to_pylist()]
     several = [loose(x, "<u4") for x in rows.column("several").to_pylist()]
-    values, counts = np.unique(np.concatenate([*single, *several, *several]), return_counts=True)
-    shared = values[counts > 1]
-    found = [squeezed(np.concatenate([a[np.isin(a, shared)], b])) for a, b in zip(single, several, strict=True)]
+    _, value, counts = np.unique(np.concatenate([*single, *several, *several]), return_inverse=True, return_counts=True)
+    shared = np.split(counts[value] > 1, np.cumsum([len(x) for x in single]))
+    found = [squeezed(np.concatenate([a[s], b])) for a, b, s in zip(single, several, shared[:-1], strict=True)]
     return pa.table({"slice": rows.column("slice"), "bucket": rows.column("bucket"), "tags": pa.array(found, pa.binary())})
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Positions ordered by the ``LEAST`` bytes (at least) that follow them."""
-    padded = np.concatenate([text, np.zeros(7, text.dtype)]).astype(np.int64)
-    ranks = np.zeros(len(text), np.int64)
-    for i in range(7):
-        ranks = ranks * 257 + padded[i : i + len(text)]
-    width = 7
-    while True:
-        order = np.argsort(ranks)
-        if width >= LEAST:
-            return order
+    size, width = len(text), 7
+    padded = np.concatenate([text, np.zeros(width, text.dtype)]).astype(np.int64)
+    ranks = np.zeros(size, np.int64)
+    for i in range(width):
+        ranks = ranks * 257 + padded[i : i + size]
+    order, bits = np.argsort(ranks), (size + 1).bit_length()
+    while width < LEAST:
         ordered = ranks[order]
         ranks[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
-        following = np.zeros_like(ranks)
-        following[:-width] = ranks[width:]
-        ranks = ranks * (len(text) + 2) + following
-        width *= 2
+        joined = ranks
+        for i in range(1, 63 // bits):  # as many ranks in a row as fit into a number
+            following = np.zeros_like(ranks)
+            following[: max(size - i * width, 0)] = ranks[i * width :]
+            joined = joined << bits | following
+        ranks, width = joined, width * (63 // bits)
+        order = np.argsort(ranks)
+    return order
 
 
 def equal_groups(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,24 +179,36 @@ def equal_groups(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     ``source`` is the backward step read the other way: the row of the suffix that is one byte shorter. Two
     neighbours that begin with the same byte part at length ``l + 1`` if their sources part at length ``l``.
+    The text ends with ``OUTSIDE``. Groups hold for suffixes that have ``LEAST`` bytes before the next ``OUTSIDE``;
+    this byte sorts last, so the others can be left aside as soon as they reach it.
     """
     order = suffix_order(text)
     row = np.empty_like(order)
     row[order] = np.arange(len(order))
     source = row[np.minimum(order + 1, len(order) - 1)].astype(np.int32)
+    ends = np.where(text == OUTSIDE, np.arange(len(text)), len(text))
+    room = (np.minimum.accumulate(ends[::-1])[::-1] - np.arange(len(text)))[order]
     first = text[order]
     parted = np.concatenate([[True], first[1:] != first[:-1]])
-    together = np.flatnonzero(~parted)
-    for _ in range(LEAST - 1):
+    together = np.flatnonzero(~parted & (room > 1))
+    left, right, room = source[together - 1], source[together], room[together]
+    for length in range(2, LEAST + 1):
         groups = np.cumsum(parted, dtype=np.int32)
-        apart = groups[source[together]] != groups[source[together - 1]]
+        apart = groups[right] != groups[left]
         if not apart.any():
             break
         parted[together[apart]] = True
-        together = together[~apart]
+        still = np.flatnonzero(~apart & (room > length))
+        together, left, right, room = together[still], left[still], right[still], room[still]
     return order, np.cumsum(parted) - 1
 
 
+def has_equal(rows: np.ndarray) -> np.ndarray:
+    """For each row of bytes, whether another one is the same."""
+    _, kind, often = np.unique(np.ascontiguousarray(rows).view(f"V{rows.shape[1]}").ravel(), return_inverse=True, return_counts=True)
+    return often[kind] > 1
+
+
 def repeats(around: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each surrounding, a row of bytes, the starts of stretches that an earlier document has."""
     kinds, kind = np.unique(around.view(f"V{AROUND}").ravel(), return_inverse=True)
@@ -195,10 +218,9 @@ def repeats(around: np.ndarray, keys: np.ndarray) -> np.ndarray:
     outside = np.pad(np.cumsum(kinds == OUTSIDE, 1), ((0, 0), (1, 0)))
     whole = outside[:, LEAST:] == outside[:, :-LEAST]
 
-    # Stretches of different surroundings can only be equal if these have the same anchor in their middle.
-    anchors = np.ascontiguousarray(kinds[:, BEFORE:LEAST]).view(f"V{GRAM}").ravel()
-    _, anchor, often = np.unique(anchors, return_inverse=True, return_counts=True)
-    compared = np.flatnonzero(often[anchor] > 1)
+    # Equal stretches of different surroundings have the same anchor, and half of their other bytes lie on one side of it.
+    half = BEFORE // 2
+    compared = np.flatnonzero(has_equal(kinds[:, BEFORE - half : LEAST]) | has_equal(kinds[:, BEFORE : LEAST + half]))
     found = np.zeros((len(kinds), BEFORE + 1), bool)
     if len(compared):
         order, groups = equal_groups(np.pad(kinds[compared], ((0, 0), (0, 1)), constant_values=OUTSIDE).ravel())
@@ -220,9 +242,11 @@ def repeated_spans(rows: pa.Table) -> pa.Table:
     found, at, spans = repeats(around, np.concatenate(keys)), 0, []
     for positions in anchors:
         which, start = np.nonzero(found[at : at + len(positions)])
-        spans.append(squeezed(np.unique(positions[which] - BEFORE + start)))
+        starts = np.sort(positions[which] - BEFORE + start, kind="stable")  # nearly in order already
+        gaps = np.flatnonzero(np.diff(starts) > 1)
+        spans.append(squeezed(np.stack([np.r_[starts[:1], starts[gaps + 1]], np.r_[starts[gaps], starts[-1:]] + LEAST])))
         at += len(positions)
-    return pa.table({"slice": rows.column("slice"), "starts": pa.array(spans, pa.binary())})
+    return pa.table({"slice": rows.column("slice"), "spans": pa.array(spans, pa.binary())})
 
 
 def without_repeats(docs: DataFrame, columns: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,15 +266,15 @@ def without_repeats(docs: DataFrame, columns: list[str] | None = None, id_col: s
 
     location = new_work_dir(spark, "passages")
     prepared.mapInArrow(pack, "slice long, texts binary").write.option("compression", "none").parquet(location)
-    stored = spark.read.parquet(location)
+    # Said outright, so that both joins below read the same rows and share one shuffle of the texts.
+    stored = spark.read.parquet(location).where("slice is not null")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, texts in each_row(batches):
             part = Slice(unpacked(texts))
-            owned = np.unique(np.rec.fromarrays([part.hashes, part.keys[part.owners()]]))
-            hashes, owners = np.unique(owned["f0"], return_counts=True)
+            hashes, several = part.distinct_hashes()
             rows = [
-                (place, number, squeezed(tags(hashes[at][owners[at] == 1])), squeezed(tags(hashes[at][owners[at] > 1])))
+                (place, number, squeezed(tags(hashes[at][~several[at]])), squeezed(tags(hashes[at][several[at]])))
                 for place, at in dealt(places_of(hashes, count), count)
             ]
             if rows:
@@ -279,20 +303,20 @@ def without_repeats(docs: DataFrame, columns: list[str] | None = None, id_col: s
 
     around = stored.join(answers, "slice").select("slice", "texts", "shared")
     around = around.mapInArrow(surround, "shard long, slice long, around binary, keys binary, anchors binary")
-    found = around.groupBy("shard").applyInArrow(repeated_spans, "slice long, starts binary")
-    found = found.groupBy("slice").agg(F.collect_list("starts").alias("starts"))
+    found = around.groupBy("shard").applyInArrow(repeated_spans, "slice long, spans binary")
+    found = found.groupBy("slice").agg(F.collect_list("spans").alias("found"))
     schema = doc_schema(prepared, "n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts, starts in each_row(batches):
+        for _, texts, found in each_row(batches):
             batch = unpacked(texts)
             pieces = batch.column("text").to_pylist()
             sizes = [len(t) for t in pieces]
             marks = np.zeros(sum(sizes) + 1, np.int32)
-            for data in starts or ():
-                at = loose(data, "<i8")
-                np.add.at(marks, at, 1)
-                np.add.at(marks, at + LEAST, -1)
+            for data in found or ():
+                starts, stops = loose(data, "<i8").reshape(2, -1)
+                np.add.at(marks, starts, 1)
+                np.add.at(marks, stops, -1)
             gone, at, spans, kept = np.cumsum(marks) > 0, 0, [], []
             for text, size in zip(pieces, sizes, strict=True):
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[at : at + size], [False]]))).tolist()
@@ -302,7 +326,7 @@ def without_repeats(docs: DataFrame, columns: list[str] | None = None, id_col: s
             made = zip((sizes, spans, kept), (f.dataType for f in schema.fields[1:]), strict=True)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array(x, to_arrow_type(t)) for x, t in made)], schema.names)
 
-    return stored.join(found, "slice", "left").select("slice", "texts", "starts").mapInArrow(remove, schema)
+    return stored.join(found, "slice", "left").select("slice", "texts", "found").mapInArrow(remove, schema)
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -1,32 +1,30 @@
 """Score documents by prediction by partial matching.
 
 A document's score is the logarithm of the chance that the model gives to its
-words in order and to its end. A word that the training documents have is coded
-as a whole, by its count. Any other word costs an escape, and then its bytes are
-coded with a trie of byte contexts: each byte in its longest known context. If it
-never followed there, another escape is coded, and the next shorter context is
-tried without the bytes that the longer one has already ruled out.
-
-Escapes are estimated by discounts. Each different byte seen in a context gives
-half a count to the context's escape. Each different word gives the share of a
-count by which words seen once or twice are expected to be overrated.
-
-The trie learns from the distinct words of the training documents, each once,
-as new words resemble rare words more than frequent ones. Contexts reach back to the
-space before the word, so a word's chance is the same wherever it stands. Every
-distinct word of the corpus is therefore scored once, and documents add up
-their words' scores:
-
-* A context is kept if it makes up a share of at least ``1 / FREQUENT`` of the
-  distinct words' bytes, so each order has at most ``FREQUENT`` entries however
-  large the corpus is, and the trie can be sent to every task.
-* Words with that share of all tokens, again at most ``FREQUENT``, are sent to
-  every task as well. Occurrences of the others are joined with their scores.
+bytes in order and to its end. Each byte is coded in the context of the ``ORDER``
+bytes before it, across words and back to the end of the document before. Each
+different byte seen in a context leaves a part of a count, ``DISCOUNT``, to the
+context's escape, which the next shorter context shares out. The chances of all
+bytes in a context add up to one.
+
+The model learns from the running text of the training documents. The longest
+contexts count every occurrence. A shorter one is asked for what the longer ones
+have not seen, so it counts a byte once for each different byte before it.
+
+A byte's chance depends on its gram only, the byte with its longest context. Every
+context that was seen is kept, whatever the corpus's size:
+
+* Distinct grams are counted in a table, and the tables of shorter grams are made
+  from it, order by order. Chances are joined from the shortest to the longest. A
+  context has at most 256 rows there, so no key is large.
+* The most frequent grams and words are sent to every task with their scores.
+  Occurrences of all others are joined with theirs.
 
 Beside it stands a simpler score, from the smoothed frequencies of whole words.
 
-Defined results: a null or empty text has its end only. A document without a
-key is not learned from. With nothing to learn from, all bytes are equally likely.
+Defined results: capitals count as small letters (ASCII only), and white space between words as one
+space. A null or empty text has its end only. A document without a key is not
+learned from. With nothing to learn from, all bytes are equally likely.
 """
 
 from __future__ import annotations
@@ -37,7 +35,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.llm.text import LOWER, doc_schema, slices, with_text
@@ -45,10 +43,15 @@ from kilowatch.session import new_work_dir
 
 #: Longest context in bytes.
 ORDER = 6
-#: Upper bound on entries per order of the trie, and on words that every task holds.
+#: Part of a count that each different byte of a context leaves to the escape.
+DISCOUNT = 0.75
+#: Upper bound on the grams, and on the words, that every task holds; the others are joined.
 FREQUENT = 1 << 20
-#: Distinct words that a task counts before it passes them on.
+#: Places for the grams that a task holds, as a power of two.
+PLACE_BITS = 21
+#: Distinct words, and distinct grams, that a task counts before it passes them on.
 COUNTED_WORDS = 1 << 18
+COUNTED_GRAMS = 1 << 22
 #: Stands for the end of a document; no word contains it.
 END = b"\n"
 #: Added to the count of each word in the simpler score.
@@ -60,73 +63,21 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.translate(LOWER).split(), END]
 
 
-class Symbols:
-    """The bytes of several words, each after a space and followed by one, with the contexts of each byte."""
-
-    def __init__(self, words: list[bytes]):
-        lines = [b" " + w if w == END else b" " + w + b" " for w in words]
-        data = np.frombuffer(b"".join(lines), np.uint8).astype(np.uint64)
-        sizes = np.array([len(x) for x in lines], np.int64)
-        starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self.at = np.flatnonzero(np.arange(len(data)) > starts)
-        self.word = np.repeat(np.arange(len(words)), sizes)[self.at]
-        self.reach = (np.arange(len(data)) - starts)[self.at]
-        self.grams = []
-        gram = np.zeros(len(self.at), np.uint64)
-        for order in range(ORDER + 1):
-            gram = gram | data[np.maximum(self.at - order, 0)] << np.uint64(8 * order)
-            self.grams.append(gram | np.uint64(order + 1) << np.uint64(56))
-
-
-def shorter(grams: np.ndarray, order: int) -> np.ndarray:
-    """The grams without their oldest byte."""
-    return (grams & np.uint64((1 << (8 * order)) - 1)) | np.uint64(order) << np.uint64(56)
-
-
-class Trie:
-    """Context counts by order, ready to score words."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order].astype(np.float64)
-        orders = (grams >> np.uint64(56)).astype(np.int64) - 1
-        self.levels = []
-        for k in range(ORDER + 1):
-            own, n = grams[orders == k], counts[orders == k]
-            contexts, first = np.unique(own >> np.uint64(8), return_index=True)
-            total = np.add.reduceat(n, first) if len(first) else n
-            kinds = np.diff([*first, len(own)]).astype(np.float64)
-            excluded = np.zeros(len(first))
-            if k and len(first):
-                below, below_n = self.levels[-1][:2]
-                excluded = np.add.reduceat(below_n[np.searchsorted(below, shorter(own, k))], first)
-            self.levels.append((own, n, contexts, total, kinds, excluded))
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Logarithm to base 10 of each word's chance."""
-        symbols = Symbols(words)
-        n = len(symbols.at)
-        out, open_ = np.zeros(n), np.ones(n, bool)
-        seen, ruled_out = np.zeros(n), np.zeros(n)
-        for k in range(ORDER, -1, -1):
-            own, counts, contexts, total, kinds, excluded = self.levels[k]
-            if not len(own):
-                continue
-            at = np.flatnonzero(open_ & (symbols.reach >= k))
-            grams = symbols.grams[k][at]
-            context = np.minimum(np.searchsorted(contexts, grams >> np.uint64(8)), len(contexts) - 1)
-            known = contexts[context] == grams >> np.uint64(8)
-            at, grams, context = at[known], grams[known], context[known]
-            place = np.minimum(np.searchsorted(own, grams), len(own) - 1)
-            found = own[place] == grams
-            new = kinds[context] - ruled_out[at]
-            whole = total[context] - seen[at]
-            part = np.where(found, counts[place] - 0.5, np.where(new > 0, new / 2, 1))
-            out[at] += np.log10(part / np.where(found | (new > 0), whole, 1))
-            open_[at[found]] = False
-            seen[at], ruled_out[at] = excluded[context], kinds[context]
-        out[open_] -= np.log10(257 - np.minimum(ruled_out[open_], 256))
-        return np.bincount(symbols.word, out, len(words))
+def grams_of(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of each byte of the documents, given as words, and the number of bytes in each document.
+
+    A gram is a number with the byte in its lowest 8 bits and the bytes before it above.
+    """
+    lines = [b" ".join(words[:-1]) + END for words in documents]
+    data = np.frombuffer(b"".join([END * ORDER + line for line in lines]), np.uint8).astype(np.int64)
+    sizes = np.array([len(line) for line in lines], np.int64)
+    grams = data.copy()
+    for back in range(1, ORDER + 1):
+        grams[back:] |= data[:-back] << 8 * back
+    starts = np.cumsum(sizes + ORDER) - sizes - ORDER
+    inside = np.ones(len(data), bool)
+    inside[(starts[:, None] + np.arange(ORDER)).ravel()] = False
+    return grams[inside], sizes
 
 
 def count_words(prepared: DataFrame) -> DataFrame:
@@ -150,20 +101,94 @@ def count_words(prepared: DataFrame) -> DataFrame:
     return prepared.select("text", "learn").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def count_grams(words: DataFrame) -> DataFrame:
-    """``gram`` (a context and the byte after it, packed into a number with its order) and ``count``, over known words."""
+def count_grams(prepared: DataFrame) -> DataFrame:
+    """``gram``, ``uses`` in all documents and ``count`` in training documents, for every gram of the corpus."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 100_000):
-                batch = whole.slice(at, 100_000)
-                symbols = Symbols(batch.column("word").to_pylist())
-                for order, grams in enumerate(symbols.grams):
-                    inside = symbols.reach >= order
-                    values, counts = np.unique(grams[inside], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["gram", "n"])
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("uses", "sum"), ("n", "sum")])
+        return sums.select(["gram", "uses_sum", "n_sum"]).rename_columns(["gram", "uses", "n"])
 
-    return words.where("count > 0").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("count"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
+        for batch in slices(batches, 1 << 22):
+            learn = batch.column("learn").to_pylist()
+            documents = [words_of(text) for text in batch.column("text").to_pylist()]
+            for learned in (True, False):
+                chosen = [words for words, x in zip(documents, learn, strict=True) if x == learned]
+                if chosen:
+                    grams, uses = np.unique(grams_of(chosen)[0], return_counts=True)
+                    parts.append(pa.table({"gram": grams, "uses": uses, "n": uses * learned}))
+                    waiting += len(grams)
+            if waiting > COUNTED_GRAMS:
+                parts = [merged(parts)]
+                waiting = len(parts[0])
+                if 2 * waiting > COUNTED_GRAMS:
+                    yield from parts[0].to_batches(1 << 16)
+                    parts, waiting = [], 0
+        if parts:
+            yield from merged(parts).to_batches(1 << 16)
+
+    counted = prepared.select("text", "learn").mapInArrow(count, "gram long, uses long, n long")
+    return counted.groupBy("gram").agg(F.sum("uses").alias("uses"), F.sum("n").alias("count"))
+
+
+def score_grams(prepared: DataFrame, base: str) -> DataFrame:
+    """``gram``, ``uses`` and ``score``, the logarithm to base 10 of the byte's chance in its context, for every gram."""
+    spark = prepared.sparkSession
+    count_grams(prepared).write.parquet(f"{base}/grams-{ORDER}")
+    for order in range(ORDER, 0, -1):
+        longer = spark.read.parquet(f"{base}/grams-{order}")
+        shorter = longer.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1)).alias("gram"))
+        shorter.agg(F.count_if(F.col("count") > 0).alias("count")).write.parquet(f"{base}/grams-{order - 1}")
+
+    chances = None
+    for order in range(ORDER + 1):
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        level = spark.read.parquet(f"{base}/grams-{order}")
+        level = level.withColumn("total", F.sum("count").over(context)).withColumn("kinds", F.count_if(F.col("count") > 0).over(context))
+        if chances is None:
+            level = level.withColumn("below", F.lit(1 / 256))
+        else:
+            level = level.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))).join(chances, "shorter")
+        own = F.greatest(F.col("count") - DISCOUNT, F.lit(0.0))
+        chance = F.when(F.col("total") > 0, (own + DISCOUNT * F.col("kinds") * F.col("below")) / F.col("total")).otherwise(F.col("below"))
+        chances = level.select(F.col("gram").alias("shorter"), chance.alias("below"))
+    level.select("gram", "uses", F.log10(chance).alias("score")).write.parquet(f"{base}/gram-scores")
+    return spark.read.parquet(f"{base}/gram-scores")
+
+
+def most_frequent(grams: DataFrame) -> DataFrame:
+    """The grams with the most uses, ``FREQUENT`` at most."""
+    step = F.floor(F.log2("uses") * 16)
+    least, rows = None, 0
+    for r in sorted(grams.groupBy(step.alias("step")).count().collect(), reverse=True):
+        rows += r["count"]
+        if rows > FREQUENT:
+            break
+        least = r["step"]
+    return grams.where(F.lit(False) if least is None else step >= least)
+
+
+class HeldGrams:
+    """Scores of grams by place. Where two grams have the same place, the more frequent one is held."""
+
+    def __init__(self, grams: np.ndarray, uses: np.ndarray, scores: np.ndarray):
+        order = np.argsort(uses, kind="stable")
+        self.grams, self.scores = np.full(1 << PLACE_BITS, -1), np.zeros(1 << PLACE_BITS)
+        places = self.places(grams[order])
+        self.grams[places] = grams[order]
+        of_gram = grams == self.grams[self.places(grams)]
+        self.scores[self.places(grams[of_gram])] = scores[of_gram]
+
+    @staticmethod
+    def places(grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PLACE_BITS)).view(np.int64)
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which grams are held, and the score of each; 0 for the others."""
+        places = self.places(grams)
+        held = self.grams[places] == grams
+        return held, np.where(held, self.scores[places], 0)
 
 
 def score_documents(docs: DataFrame, learn: Column, columns: list[str], text_col: str = "text") -> DataFrame:
@@ -179,55 +204,50 @@ def score_documents(docs: DataFrame, learn: Column, columns: list[str], text_col
 
     count_words(prepared).write.parquet(f"{base}/words")
     words = spark.read.parquet(f"{base}/words")
-    size = F.when(F.col("word") == END, 1).otherwise(F.length("word") + 1)
-    count = F.col("count")
-    sums = F.sum(count), F.count_if(count > 0), F.sum(F.when(count > 0, size)), F.count_if(count == 1), F.count_if(count == 2)
-    tokens, kinds, symbols, once, twice = (x or 0 for x in words.agg(*sums).first())
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-
-    # At most FREQUENT entries of each order have this share of all symbols.
-    grams = count_grams(words).where(F.col("count") * FREQUENT >= symbols).toArrow()
-    trie = Trie(grams.column("gram").to_numpy().view(np.uint64), grams.column("count").to_numpy())
-    held = spark.sparkContext.broadcast(trie)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 100_000):
-                batch = whole.slice(at, 100_000)
-                counts = batch.column("count").to_numpy()
-                new = np.flatnonzero(counts == 0)
-                scores = np.log10(np.where(counts > 0, counts - discount, max(discount * kinds, 1)) / max(tokens, 1))
-                scores[new] += held.value.score(batch.column("word").take(pa.array(new)).to_pylist())
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["word", "count", "score"])
-
-    words.select("word", "count").mapInArrow(rate, "word binary, count long, score double").write.parquet(f"{base}/scores")
-    rated = spark.read.parquet(f"{base}/scores").withColumn("base", F.log10(F.col("count") + SMOOTHING))
-    rated = rated.withColumn("known", (F.col("count") > 0).cast("long"))
+    tokens, kinds = (x or 0 for x in words.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first())
+    words = words.select("word", "count", F.log10(F.col("count") + SMOOTHING).alias("base"), (F.col("count") > 0).cast("long").alias("known"))
     # At most FREQUENT words have this share of all tokens.
-    common = rated.where((F.col("count") * FREQUENT >= tokens) & (F.col("count") > 0)).toArrow()
-    table = np.stack([common.column(c).to_numpy().astype(np.float64) for c in ("base", "score")])
-    common = spark.sparkContext.broadcast(({w: i for i, w in enumerate(common.column("word").to_pylist())}, table))
-    schema = doc_schema(prepared, "n_tokens long, n_known long, base double, score double, rare array<binary>")
+    common = words.where((F.col("count") * FREQUENT >= tokens) & (F.col("count") > 0)).toArrow()
+    index = {w: i for i, w in enumerate(common.column("word").to_pylist())}
+    common_words = spark.sparkContext.broadcast((index, common.column("base").to_numpy()))
+
+    grams = score_grams(prepared, base)
+    common = most_frequent(grams).toArrow()
+    common_grams = spark.sparkContext.broadcast(HeldGrams(*(common.column(c).to_numpy() for c in ("gram", "uses", "score"))))
+    schema = doc_schema(prepared, "n_tokens long, n_known long, base double, score double, words array<binary>, grams array<long>")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, table = common.value
-        for batch in slices(batches, 1 << 22):
+        index, bases = common_words.value
+        for batch in slices(batches, 1 << 20):
+            documents = [words_of(text) for text in batch.column("text").to_pylist()]
             rows = []
-            for text in batch.column("text").to_pylist():
-                found = words_of(text)
+            for found in documents:
                 at = np.fromiter(map(index.get, found, repeat(-1)), np.int64, len(found))
-                sums = table[:, at[at >= 0]].sum(1)
-                rows.append((len(found), int((at >= 0).sum()), *sums.tolist(), [found[i] for i in np.flatnonzero(at < 0).tolist()]))
-            kinds = pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())
-            made = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+                known = at[at >= 0]
+                rows.append((len(found), len(known), float(bases[known].sum()), [found[i] for i in np.flatnonzero(at < 0).tolist()]))
+            n_tokens, n_known, sums, rare = zip(*rows, strict=True)
+            found, sizes = grams_of(documents)
+            held, scores = common_grams.value.look_up(found)
+            starts = np.cumsum(sizes) - sizes
+            others = np.append(0, np.cumsum(np.add.reduceat(~held, starts, dtype=np.int64)))
+            made = [
+                pa.array(n_tokens, pa.int64()),
+                pa.array(n_known, pa.int64()),
+                pa.array(sums, pa.float64()),
+                pa.array(np.add.reduceat(scores, starts)),
+                pa.array(rare, pa.list_(pa.binary())),
+                pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(found[~held])),
+            ]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *made], schema.names)
 
     summed = prepared.select("doc", "text").mapInArrow(add_up, schema).withColumn("row", F.monotonically_increasing_id())
     summed.write.option("compression", "zstd").parquet(f"{base}/documents")
     summed = spark.read.parquet(f"{base}/documents")
-    rare = summed.select("row", F.explode("rare").alias("word")).join(rated, "word").groupBy("row")
-    rare = rare.agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
-    both = summed.drop("rare").join(rare, "row", "left").na.fill(0, ["more_known", "more_base", "more_score"])
+    rare_words = summed.select("row", F.explode("words").alias("word")).join(words, "word").groupBy("row")
+    rare_words = rare_words.agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"))
+    rare_grams = summed.select("row", F.explode("grams").alias("gram")).join(grams, "gram").groupBy("row").agg(F.sum("score").alias("more_score"))
+    both = summed.drop("words", "grams").join(rare_words, "row", "left").join(rare_grams, "row", "left")
+    both = both.na.fill(0, ["more_known", "more_base", "more_score"])
     divisor = float(np.log10(tokens + SMOOTHING * (kinds + 1)))
     return both.select(
         F.struct(*[F.col("doc")[c].alias(c) for c in columns]).alias("doc"),

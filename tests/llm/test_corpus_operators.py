@@ -205,13 +205,39 @@ def test_scores_add_up_words_and_known_bytes_are_likelier(docs, no_docs):
     assert ppm.score_documents(no_docs, F.lit(True), ["doc_id"]).count() == 0
 
 
-def test_byte_chances_sum_to_one_at_most():
-    symbols = ppm.Symbols([b"banana", b"bandana", b"ban", b"cab"])
-    grams = np.concatenate([g[symbols.reach >= k] for k, g in enumerate(symbols.grams)])
-    trie = ppm.Trie(*np.unique(grams, return_counts=True))
-    words = [bytes([a]) for a in range(33, 256)]
-    assert 0 < (10 ** trie.score(words)).sum() <= 1
-    assert trie.score([b"ban"])[0] > trie.score([b"nab"])[0] > trie.score([b"xyz"])[0]
+def test_byte_chances_sum_to_one_at_most(spark):
+    learned = ["banana", "bandana", "ban", "cab"]
+    others = ["ban", "nab", "xyz", *(chr(a) for a in range(33, 127) if not chr(a).isupper())]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(learned + others)], "doc_id long, text string")
+    found = {r.doc.doc_id: r.score for r in ppm.score_documents(rows, F.col("doc_id") < 4, ["doc_id"]).collect()}
+    scores = [found[4 + i] for i in range(len(others))]
+    assert 0 < sum(10**x for x in scores) <= 1
+    assert scores[0] > scores[1] > scores[2]
+
+
+def chance(texts: list[bytes], context: bytes, byte: int) -> float:
+    """Chance of a byte after a context, by counting in whole texts."""
+    grams = Counter(t[i - 6 : i + 1] for t in texts for i in range(6, len(t)))
+    below = 1 / 256
+    for order in range(7):
+        level = grams if order == 6 else Counter(g[-order - 1 :] for g in {g[-order - 2 :] for g in grams})
+        after = {g[-1]: n for g, n in level.items() if g[:-1] == context[6 - order :]}
+        if after:
+            below = (max(after.get(byte, 0) - 0.75, 0) + 0.75 * len(after) * below) / sum(after.values())
+    return below
+
+
+@pytest.mark.parametrize("held", [1 << 20, 30, 0])
+def test_scores_follow_contexts_across_words_and_forget_none(spark, monkeypatch, held):
+    monkeypatch.setattr(ppm, "FREQUENT", held)
+    texts = ["the old bridge by the river", "a stone by the old garden", "the old bridge", "bridge old the", "by the rivers", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc.doc_id: r.score for r in ppm.score_documents(rows, F.col("doc_id") < 2, ["doc_id"]).collect()}
+    padded = [b"\n" * 6 + (t or "").encode() + b"\n" for t in texts]
+    for i, text in enumerate(padded):
+        assert found[i] == pytest.approx(sum(np.log10(chance(padded[:2], text[k - 6 : k], text[k])) for k in range(6, len(text))))
+    assert found[2] > found[3] + 1
+    assert sum(chance(padded[:2], b"by the", b) for b in range(256)) == pytest.approx(1)
 
 
 def test_grades_separate_held_out_documents(spark):

@@ -1,11 +1,13 @@
 """Extract the main text of web pages with paths that a host's pages agree on.
 
-Each page's containers are scored by the prose below them, and the smallest
-container that holds most of a page's prose gets the page's vote. Votes name a
+Each page's containers are scored by the prose below them. The smallest container
+that holds most of a page's prose shows where its article is. It is widened to the
+whole article or, without such an element, until it holds all prose, and gets the
+page's vote. Votes name a
 generalised path, the tags and classes from the root down without numbers, so
 pages made from one template vote alike. Spark counts the votes per host, and
-every page is then extracted again with its host's winning path. A page without
-that path is extracted with its own best container.
+every page is then extracted again with its host's winning path. A page where that
+path holds less prose than its own best container is extracted with the latter.
 
 Menus, page headers, footers, side bars, notices, adverts, forms, reader
 comments, scripts and styles are never part of the text. They are recognised by
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from kilowatch.llm.text import doc_schema, slices
 from kilowatch.session import new_work_dir
 
-#: Share of a page's prose that its container must hold.
+#: Share of a page's prose that shows where its article is.
 MOST = 0.8
 
 MARKUP = re.compile(
@@ -50,6 +52,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 CONTAINERS = frozenset("article body div main section td".split())
 #: Elements that are never part of the main text.
 UNWANTED = frozenset("aside button dialog footer form head iframe menu nav object select".split())
+#: Elements that hold an article as a whole.
+ARTICLES = frozenset(("article", "main"))
 #: Words in classes, ids and roles of parts that are never part of the main text.
 UNWANTED_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -66,6 +70,8 @@ class Page:
 
     def __init__(self, html: str):
         self.parents, self.paths, self.unwanted, self.links = [0], [""], [False], [False]
+        #: The outermost article around each element, 0 without one.
+        self.articles = [0]
         self.pieces: list[tuple[int, str]] = []
         tags, stack, at = [""], [0], 0
         for found in MARKUP.finditer(html):
@@ -86,45 +92,69 @@ class Page:
                     keep = len(tags) - 1 - tags[::-1].index(tag)
                     if not CONTAINERS.union(("ul", "ol", "table")).intersection(tags[keep + 1 :]):
                         del tags[keep:], stack[keep:]
-                self.open(tag, found[4], stack[-1], "article" in tags)
+                self.open(tag, found[4], stack[-1])
                 tags.append(tag)
                 stack.append(len(self.parents) - 1)
         if at < len(html):
             self.pieces.append((stack[-1], html[at:]))
+        #: Prose directly in each element.
+        self.prose = self.lengths()
 
-    def open(self, tag: str, attributes: str, parent: int, in_article: bool) -> None:
+    def open(self, tag: str, attributes: str, parent: int) -> None:
         named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
         words = re.split(r"[^a-z]+", " ".join(named.values()).lower()) if named else []
-        bad = tag in UNWANTED or tag == "header" and not in_article
+        bad = tag in UNWANTED or tag == "header" and not self.articles[parent]
         bad = bad or (tag not in ("html", "body", "article", "main") and not UNWANTED_WORDS.isdisjoint(words))
         path = self.paths[parent]
         if tag in CONTAINERS:
             classes = ".".join(sorted({re.sub(r"\d+", "", c) for c in named.get("class", "").lower().split()}))
             path = f"{path}>{tag}.{classes}" if classes else f"{path}>{tag}"
+        self.articles.append(self.articles[parent] or (len(self.parents) if tag in ARTICLES else 0))
         self.parents.append(parent)
         self.paths.append(path)
         self.unwanted.append(bad or self.unwanted[parent])
         self.links.append(tag == "a" or self.links[parent])
 
-    def best_path(self) -> tuple[str, int]:
-        """Path of the smallest container with most of the page's prose, and how much prose it has."""
-        prose = np.zeros(len(self.parents), np.int64)
+    def lengths(self) -> np.ndarray:
+        """Length of the wanted text directly in each element, outside links."""
+        found = np.zeros(len(self.parents), np.int64)
         for node, text in self.pieces:
             if not self.unwanted[node] and not self.links[node]:
-                prose[node] += len(text.strip())
-        for node in range(len(prose) - 1, 0, -1):
-            prose[self.parents[node]] += prose[node]
-        enough = np.flatnonzero(prose >= max(MOST * prose[0], 1))
-        for node in enough[::-1].tolist():
-            if self.paths[node] != self.paths[self.parents[node]]:
-                return self.paths[node], int(prose[node])
-        return "", int(prose[0])
-
-    def text(self, path: str) -> str:
-        """Text below the containers with this path."""
+                found[node] += len(text.strip())
+        return found
+
+    def below(self, lengths: np.ndarray) -> np.ndarray:
+        """Sums over each element and all below it."""
+        sums = lengths.copy()
+        for node in range(len(sums) - 1, 0, -1):
+            sums[self.parents[node]] += sums[node]
+        return sums
+
+    def best_path(self) -> tuple[str, int]:
+        """Path of the container with the page's article, and how much prose it has."""
+        prose = self.below(self.prose)
+        node = int(np.flatnonzero(prose >= max(MOST * prose[0], 1)).max(initial=0))
+        article = self.articles[node]
+        if article and prose[article] == self.prose[np.array(self.articles) > 0].sum():
+            node = article
+        else:  # no such element, or several
+            while prose[node] < prose[0]:
+                node = self.parents[node]
+        return self.paths[node], int(prose[node])
+
+    def inside(self, path: str) -> list[bool]:
+        """For each element, whether it is in a container with this path."""
         inside = [path == ""]
         for node in range(1, len(self.parents)):
             inside.append(inside[self.parents[node]] or self.paths[node] == path)
+        return inside
+
+    def text(self, host_path: str | None) -> str:
+        """Text in the host's containers, or in the page's own if those have less prose."""
+        path, prose = self.best_path()
+        inside = self.inside(path if host_path is None else host_path)
+        if self.prose[inside].sum() < prose:
+            inside = self.inside(path)
         found = "".join([text for node, text in self.pieces if inside[node] and not self.unwanted[node]])
         return " ".join(unescape(found).split())
 
@@ -155,10 +185,8 @@ def main_text(pages: DataFrame, columns: list[str] | None = None, url_col: str =
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 22):
-            out = []
-            for html, path in zip(batch.column("text").to_pylist(), batch.column("path").to_pylist(), strict=True):
-                page = Page(html)
-                out.append(page.text(path if path in page.paths else page.best_path()[0]))
+            pages = zip(batch.column("text").to_pylist(), batch.column("path").to_pylist(), strict=True)
+            out = [Page(html).text(path) for html, path in pages]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(out, pa.string())], ["doc", "text"])
 
     chosen = prepared.join(pages.sparkSession.read.parquet(location), "host", "left").select("doc", "text", "path")

@@ -267,3 +267,17 @@ def test_main_text_leaves_out_the_rest_of_a_page(spark):
     found = {r.doc.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert found == {1: f"Head & line First bold {long.strip()} Second é.", 2: "", 3: "only this", 4: ""}
     assert not re.search("Top|Home|Buy|Nice|More|Mail|End", found[1])
+
+
+def extracted(spark, pages: list[str]) -> list[str]:
+    rows = [(i, "https://a.example/", page) for i, page in enumerate(pages)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.doc.page_id)]
+
+
+def test_main_text_has_the_whole_article(spark):
+    long = ("words that tell a story " * 20).strip()
+    usual = f"<body><article><h1>Title</h1><p>Lead.</p><div class=entry-content>{long}</div></article></body>"
+    elsewhere = f"<body><article>Short.</article><div class=story><p>{long}</p></div><p>End.</p></body>"
+    two = f"<body><article class=a>{long}</article><article class=b>Second part.</article></body>"
+    assert extracted(spark, [usual, usual, usual, elsewhere, two]) == [f"Title Lead. {long}"] * 3 + [f"Short. {long} End.", f"{long} Second part."]

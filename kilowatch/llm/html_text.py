@@ -11,7 +11,8 @@ path holds less prose than its own best container is extracted with the latter.
 
 Menus, page headers, footers, side bars, notices, adverts, forms, reader
 comments, scripts and styles are never part of the text. They are recognised by
-their tags, roles, and words in their classes and ids.
+their tags and roles, and by whole classes and ids. A class or id that only contains
+such a word, as in ``related-work``, counts if links outweigh the prose below it.
 
 Defined results: a null or empty page, and one without prose, gives an empty
 text. Tags may be left open or closed in the wrong order. White space inside a
@@ -54,13 +55,21 @@ CONTAINERS = frozenset("article body div main section td".split())
 UNWANTED = frozenset("aside button dialog footer form head iframe menu nav object select".split())
 #: Elements that hold an article as a whole.
 ARTICLES = frozenset(("article", "main"))
-#: Words in classes, ids and roles of parts that are never part of the main text.
+#: Elements whose ids name a topic of the article they are in.
+TOPICS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+#: Classes, ids and roles of parts that are never part of the main text, except for an article's own header.
 UNWANTED_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice "
     "notices popup promo promoted related replies search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+UNWANTED_NAMES = UNWANTED_WORDS.union(
+    "comment-form comment-list comments-area comments-section cookie-banner cookie-consent cookie-notice main-navigation "
+    "newsletter-signup page-footer related-articles related-posts share-buttons site-footer site-header site-navigation "
+    "social-links".split()
+)
+HEADERS = frozenset(("header", "masthead"))
 #: Elements that an opening tag of the same kind closes.
 SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
 
@@ -70,8 +79,8 @@ class Page:
 
     def __init__(self, html: str):
         self.parents, self.paths, self.unwanted, self.links = [0], [""], [False], [False]
-        #: The outermost article around each element, 0 without one.
-        self.articles = [0]
+        #: The outermost article around each element, 0 without one, and elements that may be unwanted.
+        self.articles, self.doubtful = [0], []
         self.pieces: list[tuple[int, str]] = []
         tags, stack, at = [""], [0], 0
         for found in MARKUP.finditer(html):
@@ -97,14 +106,21 @@ class Page:
                 stack.append(len(self.parents) - 1)
         if at < len(html):
             self.pieces.append((stack[-1], html[at:]))
+        self.settle_doubts()
         #: Prose directly in each element.
-        self.prose = self.lengths()
+        self.prose = self.lengths(linked=False)
 
     def open(self, tag: str, attributes: str, parent: int) -> None:
         named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
-        words = re.split(r"[^a-z]+", " ".join(named.values()).lower()) if named else []
-        bad = tag in UNWANTED or tag == "header" and not self.articles[parent]
-        bad = bad or (tag not in ("html", "body", "article", "main") and not UNWANTED_WORDS.isdisjoint(words))
+        in_article = self.articles[parent] > 0
+        if in_article and tag in TOPICS:
+            named.pop("id", None)
+        bad = tag in UNWANTED or tag == "header" and not in_article
+        if named and tag not in ("html", "body", *ARTICLES):
+            names = " ".join(named.values()).lower()
+            bad = bad or not (UNWANTED_NAMES - HEADERS if in_article else UNWANTED_NAMES).isdisjoint(names.split())
+            if not bad and not UNWANTED_WORDS.isdisjoint(re.split(r"[^a-z]+", names)):
+                self.doubtful.append(len(self.parents))
         path = self.paths[parent]
         if tag in CONTAINERS:
             classes = ".".join(sorted({re.sub(r"\d+", "", c) for c in named.get("class", "").lower().split()}))
@@ -115,11 +131,11 @@ class Page:
         self.unwanted.append(bad or self.unwanted[parent])
         self.links.append(tag == "a" or self.links[parent])
 
-    def lengths(self) -> np.ndarray:
-        """Length of the wanted text directly in each element, outside links."""
+    def lengths(self, linked: bool) -> np.ndarray:
+        """Length of the wanted text directly in each element, inside or outside links."""
         found = np.zeros(len(self.parents), np.int64)
         for node, text in self.pieces:
-            if not self.unwanted[node] and not self.links[node]:
+            if not self.unwanted[node] and self.links[node] == linked:
                 found[node] += len(text.strip())
         return found
 
@@ -130,6 +146,15 @@ class Page:
             sums[self.parents[node]] += sums[node]
         return sums
 
+    def settle_doubts(self) -> None:
+        """Doubtful elements are unwanted if they have more text in links than outside."""
+        if self.doubtful:
+            more_links = self.below(self.lengths(linked=True) - self.lengths(linked=False)) > 0
+            for node in self.doubtful:
+                self.unwanted[node] = self.unwanted[node] or bool(more_links[node])
+            for node in range(1, len(self.parents)):
+                self.unwanted[node] = self.unwanted[node] or self.unwanted[self.parents[node]]
+
     def best_path(self) -> tuple[str, int]:
         """Path of the container with the page's article, and how much prose it has."""
         prose = self.below(self.prose)

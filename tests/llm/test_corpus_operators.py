@@ -281,3 +281,12 @@ def test_main_text_has_the_whole_article(spark):
     elsewhere = f"<body><article>Short.</article><div class=story><p>{long}</p></div><p>End.</p></body>"
     two = f"<body><article class=a>{long}</article><article class=b>Second part.</article></body>"
     assert extracted(spark, [usual, usual, usual, elsewhere, two]) == [f"Title Lead. {long}"] * 3 + [f"Short. {long} End.", f"{long} Second part."]
+
+
+def test_names_that_contain_a_word_do_not_drop_prose(spark):
+    kept = (
+        "<div class=article-header><h1>Title</h1></div><section id=related-work><p>Others did this.</p></section>"
+        "<section id=social-history>Old times.</section><h2 id=search-results>Results</h2><div class=header>By me</div>"
+    )
+    dropped = "<div class=related-stories><a href=/1>One more story</a> and <a href=/2>another</a></div><div class='x comments'>Nice</div>"
+    assert extracted(spark, [f"<body><article>{kept}{dropped}</article></body>"]) == ["Title Others did this. Old times. Results By me"]

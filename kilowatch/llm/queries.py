@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, decontaminate, html_text, passages, ppm, quality, shards, simhash, token_files
+from kilowatch.llm import bpe, decontaminate, html_text, merkle, passages, ppm, quality, shards, simhash, token_files
 from kilowatch.sources.tables import read_table
 
 
@@ -102,3 +103,19 @@ def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the corpus as token-id files and list every document as read back from them."""
     docs = read_table(spark, base_dir, "documents")
     return token_files.token_file_directory(docs, tokenizer_file(), end_id=2).withColumnRenamed("key", "doc_id")
+
+
+#: ASCII capitals and the small letters that stand for them.
+CAPITALS, SMALL = string.ascii_uppercase, string.ascii_lowercase
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digest tree over all documents, and whether it notices that every third text lost its capitals."""
+    fields = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    later = F.when(altered, F.translate("text", CAPITALS, SMALL)).otherwise(F.col("text"))
+    found = merkle.manifest(read_table(spark, base_dir, "documents"), fields, fields | {"text": later})
+    return found.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
+    )

@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, decontaminate, html_text, merkle, passages, ppm, quality, shards, simhash, token_files
+from kilowatch.llm import bpe, collocations, decontaminate, html_text, merkle, passages, ppm, quality, shards, simhash, token_files
 from kilowatch.sources.tables import read_table
 
 
@@ -119,3 +119,8 @@ def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
         F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"),
     )
+
+
+def collocated_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.best_phrases(read_table(spark, base_dir, "documents"))

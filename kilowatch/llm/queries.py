@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.llm import bpe, collocations, decontaminate, html_text, merkle, passages, ppm, quality, shards, simhash, token_files
+from kilowatch.llm import bpe, collocations, decontaminate, html_text, merkle, passages, personal_data, ppm, quality, shards, simhash, token_files
 from kilowatch.sources.tables import read_table
 
 
@@ -124,3 +124,15 @@ def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def collocated_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return collocations.best_phrases(read_table(spark, base_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds personal data or credentials."""
+    found = personal_data.personal_spans(read_table(spark, base_dir, "documents"), columns=["doc_id"])
+    checked = list(personal_data.CHECKED)
+    return found.select(
+        "doc.doc_id",
+        *[F.size(k).cast("long").alias(f"n_{k}") for k in checked],
+        F.sha2(personal_data.span_list(checked), 256).alias("base_sha256"),
+        personal_data.span_list([*checked, "number", "secret"]).alias("spans"),
+    )

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.llm.text import LOWER, doc_schema, slices, with_text
+from kilowatch.llm.text import LOWER, slices, with_text
 
 #: Labelled documents that the model is fitted on, about.
 SAMPLE_ROWS = 16_000
@@ -43,7 +43,7 @@ PLACES = 1 << 18
 #: Strength of the pull of weights towards zero, and number of descent steps.
 RIDGE, STEPS = 1e-3, 100
 #: Words whose features a Python worker remembers.
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 17
 
 #: Bytes of letters, digits and characters beyond ASCII; the table turns all others into spaces.
 WORD_BYTES = bytes(b for b in range(256) if chr(b).isalnum() or b >= 128)
@@ -155,20 +155,20 @@ def fit_grades(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_
 
 def grade(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], columns: list[str] | None = None, text_col: str = "text") -> DataFrame:
     """Grade every whole text: ``doc`` (the given columns), ``expected_grade``, ``reaches`` (chance of each grade
-    above the lowest, or a higher one) and ``keep``: whether the top grade is more likely than all others together."""
-    prepared = with_text(docs, text_col, columns)
-    schema = doc_schema(prepared, "expected_grade double, reaches array<double>, keep boolean")
+    above the lowest, or a higher one) and ``keep``: whether the top grade is more likely than all others together.
+
+    Only the text goes to Python and only its grade comes back; the row itself waits in Spark."""
     held = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<double>")
+    def reach(texts: pa.Array) -> pa.Array:
         weights, thresholds = held.value
-        for batch in slices(batches, 1 << 22):
-            scores = np.array([weights[feature_places(t)].sum() for t in batch.column("text").to_pylist()])
-            reach = chances(scores, thresholds)
-            columns = [pa.array(reach.sum(1)), pa.array(list(reach)), pa.array(reach[:, -1] >= 0.5)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], schema.names)
+        scores = np.array([weights[feature_places(t.as_py())].sum() for t in texts])
+        return pa.array(list(chances(scores, thresholds)), pa.list_(pa.float64()))
 
-    return prepared.mapInArrow(score, schema)
+    graded_docs = with_text(docs, text_col, columns).select("doc", reach("text").alias("reaches"))
+    expected = F.aggregate("reaches", F.lit(0.0), lambda total, chance: total + chance)
+    return graded_docs.select("doc", expected.alias("expected_grade"), "reaches", (F.element_at("reaches", -1) >= 0.5).alias("keep"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> DataFrame:

@@ -31,9 +31,14 @@ def total(col: Column) -> Column:
     return exact_sum(col).cast("double") + F.sum(remainder(col))
 
 
+def rounded(exact_part: Column, rest: Column) -> Column:
+    """A sum in two parts, rounded to 4 places; exact before rounding unless there is a remainder."""
+    return F.when(rest == 0, round4(exact_part)).otherwise(F.bround(exact_part.cast("double") + rest, 4))
+
+
 def rounded_total(col: Column) -> Column:
-    """Sum of a double column, rounded to 4 places; exact before rounding unless there is a remainder."""
-    return F.when(F.sum(remainder(col)) == 0, round4(exact_sum(col))).otherwise(F.bround(total(col), 4))
+    """Sum of a double column, rounded to 4 places."""
+    return rounded(exact_sum(col), F.sum(remainder(col)))
 
 
 def exact_sum(col: Column) -> Column:

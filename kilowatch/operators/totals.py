@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import bucket_start, hour_ending_label, hour_start, meter_hour_key, minute_key
-from kilowatch.functions.sums import as_double, exact_sum, total
+from kilowatch.functions.sums import as_double, exact_sum, remainder, total
 from kilowatch.operators.running import running_sum
 
 
@@ -109,9 +109,9 @@ def usage_changelog(readings: DataFrame, key: str = "city", batch_seconds: int =
     per_batch = (
         arrival_batch(readings, batch_seconds)
         .groupBy("batch_start", key)
-        .agg(exact_sum(F.col("usage_kwh")).alias("batch_kwh"))
+        .agg(exact_sum(F.col("usage_kwh")).alias("batch_kwh"), F.sum(remainder(F.col("usage_kwh"))).alias("batch_rest"))
     )
     return running_sum(
-        per_batch, [key], "batch_start", {"total": "batch_kwh"}, F.to_date("batch_start")
-    ).select("batch_start", key, as_double(F.col("total")).alias("total_kwh"))
+        per_batch, [key], "batch_start", {"total": "batch_kwh", "rest": "batch_rest"}, F.to_date("batch_start")
+    ).select("batch_start", key, (as_double(F.col("total")) + F.col("rest")).alias("total_kwh"))
 

@@ -7,11 +7,13 @@ in the national columns. All areas come out of one aggregation pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import window_end
-from kilowatch.functions.sums import exact, round4
+from kilowatch.functions.sums import rounded_total
 from kilowatch.schema import CONSUMPTION_WINDOW_SECONDS, NATIONAL_AREA
 
 
@@ -30,21 +32,26 @@ def _in_area(area: str):
     return F.lower(F.col("city")) == F.lit(area)
 
 
-def consumption_measures(areas: list[str]) -> list:
-    usage = exact(F.col("usage_kwh"))
-    per_area = [round4(F.sum(F.when(_in_area(a), usage))).alias(f"{a}_kwh") for a in areas]
-    return per_area + [round4(F.sum(usage)).alias(f"{NATIONAL_AREA}_kwh")]
+def usage_where(condition: Column) -> Column:
+    """Energy of the readings that meet a condition, rounded once."""
+    return rounded_total(F.when(condition, F.col("usage_kwh")))
+
+
+def consumption_measures(areas: list[str], usage: Callable[[Column], Column] = usage_where) -> list[Column]:
+    """Energy per area and in all; ``usage`` adds up the rows that meet a condition."""
+    per_area = [usage(_in_area(a)).alias(f"{a}_kwh") for a in areas]
+    return [*per_area, usage(F.lit(True)).alias(f"{NATIONAL_AREA}_kwh")]
 
 
-def voltage_measures(areas: list[str]) -> list:
-    low, high = exact(F.col("min_voltage")), exact(F.col("max_voltage"))
+def voltage_measures(areas: list[str]) -> list[Column]:
+    """Voltage range per area and in all, of readings or of rows that already hold ranges."""
     out = []
-    for a in areas:
+    for name, condition in [*[(a, _in_area(a)) for a in areas], (NATIONAL_AREA, F.lit(True))]:
         out += [
-            round4(F.min(F.when(_in_area(a), low))).alias(f"{a}_min"),
-            round4(F.max(F.when(_in_area(a), high))).alias(f"{a}_max"),
+            F.bround(F.min(F.when(condition, F.col("min_voltage"))), 4).alias(f"{name}_min"),
+            F.bround(F.max(F.when(condition, F.col("max_voltage"))), 4).alias(f"{name}_max"),
         ]
-    return out + [round4(F.min(low)).alias(f"{NATIONAL_AREA}_min"), round4(F.max(high)).alias(f"{NATIONAL_AREA}_max")]
+    return out
 
 
 def consumption_rows(readings: DataFrame, areas: list[str], seconds: float = CONSUMPTION_WINDOW_SECONDS) -> DataFrame:

@@ -31,7 +31,7 @@ def window_city_consumption(readings: DataFrame, seconds: float = CONSUMPTION_WI
     )
 
 
-def _with_national(grouped: DataFrame, measures: list) -> DataFrame:
+def with_national(grouped: DataFrame, measures: list) -> DataFrame:
     """Aggregate per (window, city) and per window in one grouping-sets pass."""
     rolled = grouped.groupingSets([["window_end", "city"], ["window_end"]], "window_end", "city").agg(
         *measures, F.grouping("city").alias("_national")
@@ -50,7 +50,7 @@ def window_national_consumption(readings: DataFrame, seconds: float = CONSUMPTIO
 
     The national row sums every reading of the window, whatever its city.
     """
-    return _with_national(
+    return with_national(
         with_window_end(readings, seconds, time_col),
         [rounded_total(F.col("usage_kwh")).alias("usage_kwh")],
     )
@@ -70,7 +70,7 @@ def window_city_voltage(readings: DataFrame, seconds: float = CONSUMPTION_WINDOW
 
 def window_national_voltage(readings: DataFrame, seconds: float = CONSUMPTION_WINDOW_SECONDS, time_col: str = "ts") -> DataFrame:
     """City voltage ranges plus a national envelope row per window."""
-    return _with_national(
+    return with_national(
         with_window_end(readings, seconds, time_col),
         [
             F.bround(F.min("min_voltage"), 4).alias("min_voltage"),

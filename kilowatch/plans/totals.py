@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatch.functions.sums import as_double, exact
+from kilowatch.functions.sums import as_double, exact, remainder
 from kilowatch.operators import lookups, totals
 from kilowatch.operators import windows as W
 from kilowatch.operators.running import running_sum
@@ -82,9 +82,10 @@ def usage_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
 def cumulative_window_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-city total of the rounded 15-second window values."""
     readings = load_readings(spark, base_dir, ["ts", "city", "usage_kwh"])
-    windows = W.window_city_consumption(readings).withColumn("_v", exact(F.col("usage_kwh")))
-    return running_sum(windows, ["city"], "window_end", {"_c": "_v"}, F.to_date("window_end")).select(
-        "window_end", "city", F.col("usage_kwh").alias("window_kwh"), as_double(F.col("_c")).alias("cumulative_kwh")
+    usage = F.col("usage_kwh")
+    windows = W.window_city_consumption(readings).withColumns({"_v": exact(usage), "_r": remainder(usage)})
+    return running_sum(windows, ["city"], "window_end", {"_c": "_v", "_rest": "_r"}, F.to_date("window_end")).select(
+        "window_end", "city", usage.alias("window_kwh"), (as_double(F.col("_c")) + F.col("_rest")).alias("cumulative_kwh")
     )
 
 

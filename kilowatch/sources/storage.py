@@ -112,9 +112,9 @@ def archive_rows(readings: DataFrame) -> DataFrame:
 def append_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, key: list[str], partition: str) -> None:
     """Append the rows whose key is not stored yet, partitioned by ``partition``.
 
-    Only partitions that receive rows are read for the anti-join, so a rerun
-    of the same input appends nothing and an append stays proportional to
-    the new data. A table that holds no rows yet (the first load) is written
+    Only partitions that receive rows are read for the anti-join: their values,
+    a few dates, are collected first, so that no file of another date is opened.
+    A rerun of the same input appends nothing. A table that holds no rows yet (the first load) is written
     directly, evaluating the input once.
     """
     stored = read_stored(spark, path, schema)
@@ -122,8 +122,8 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struct
     if stored.limit(1).count() == 0:
         rows.select(*columns).write.mode("append").partitionBy(partition).parquet(path)
         return
-    touched = rows.select(partition).distinct()
-    existing = keyed_join(stored, touched, [partition], "left_semi").select(*key)
+    touched = [r[0] for r in rows.select(partition).distinct().collect()]
+    existing = stored.where(F.col(partition).isin(touched)).select(*key)
     fresh = keyed_join(rows, existing, key, "left_anti")
     fresh.select(*columns).write.mode("append").partitionBy(partition).parquet(path)
 

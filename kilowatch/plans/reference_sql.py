@@ -532,3 +532,102 @@ SELECT meter_key, messages, messages / n AS share FROM keyed, total WHERE messag
 ENSURE_TABLES_SQL = """
 SELECT * FROM (VALUES ('readings', true), ('consumption', true), ('voltage', true)) AS t(table_name, created)
 """
+
+ARRIVAL_WINDOW_TABLES_SQL = READINGS_CTE + f"""
+SELECT w AS window_end,
+       CASE WHEN grouping(city) = 1 THEN 'uk' ELSE city END AS area,
+       grouping(city) = 1 AS is_national,
+       {_r4sum('usage_kwh')} AS usage_kwh,
+       round_even(min(min_voltage), 4) AS min_voltage, round_even(max(max_voltage), 4) AS max_voltage
+FROM (SELECT make_timestamp((epoch_us(arrival_ts) // 15000000 + 1) * 15000000) AS w, * FROM readings)
+GROUP BY GROUPING SETS ((w, city), (w))
+"""
+
+RUNNING_VOLTAGE_JOB_SQL = READINGS_CTE + """
+, minutes AS (
+    SELECT date_trunc('minute', arrival_ts) AS batch_start, max(max_voltage) AS high, min(min_voltage) AS low FROM readings GROUP BY 1
+)
+SELECT batch_start, max(high) OVER so_far AS max_voltage, min(low) OVER so_far AS min_voltage
+FROM minutes WINDOW so_far AS (ORDER BY batch_start)
+"""
+
+CHANGELOG_ANSWERS_JOB_SQL = READINGS_CTE + """
+, keyed AS (
+    SELECT date_trunc('minute', arrival_ts) AS batch_start, CAST(usage_kwh AS DECIMAL(28,10)) AS v, k.function_name, k.key
+    FROM readings, unnest([
+        {'function_name': 'total-usage', 'key': ''},
+        {'function_name': 'city-usage', 'key': city},
+        {'function_name': 'customer-hourly-usage', 'key': meter_id || ':' || (epoch_us(ts) // 3600000000)},
+        {'function_name': 'minute-total-usage', 'key': 't_' || (epoch_us(ts) // 60000000)}
+    ]) AS u(k)
+), changes AS (
+    SELECT function_name, key, batch_start, sum(v) AS v FROM keyed GROUP BY ALL
+), changelog AS (
+    SELECT function_name, key, batch_start, batch_start + INTERVAL 1 MINUTE AS batch_end,
+           CAST(sum(v) OVER (PARTITION BY function_name, key ORDER BY batch_start) AS DOUBLE) AS total
+    FROM changes
+), asked AS (
+    SELECT request_id, function_name, args, requested_at::TIMESTAMP AS requested_at,
+           CASE WHEN function_name = 'total-usage' THEN '' ELSE args END AS key
+    FROM lookup_requests
+)
+SELECT request_id, a.function_name, args, requested_at,
+       coalesce(c.total, CASE WHEN a.function_name = 'total-usage' THEN 0.0 END) AS answer_kwh, c.batch_start
+FROM asked a ASOF LEFT JOIN changelog c
+  ON a.function_name = c.function_name AND a.key = c.key AND a.requested_at >= c.batch_end
+"""
+
+_LATEST = """
+, latest AS (
+    SELECT * FROM readings
+    QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY arrival_ts DESC, partition_id DESC, offset_no DESC) = 1
+)
+"""
+
+HALF_HOURLY_SETTLEMENT_SQL = READINGS_CTE + _LATEST + f"""
+, halves AS (
+    SELECT meter_id, make_timestamp(epoch_us(ts) // 1800000000 * 1800000000) AS half_hour_start,
+           count(*) AS readings, greatest(120 - count(*), 0) AS missing, {_xsum('usage_kwh')} AS measured_kwh
+    FROM latest GROUP BY 1, 2
+)
+SELECT *, CASE WHEN readings >= 60 THEN missing * measured_kwh / readings END AS estimated_kwh,
+       CASE WHEN readings >= 60 THEN measured_kwh + missing * measured_kwh / readings END AS settled_kwh
+FROM halves
+"""
+
+SUBSTATION_OUTAGES_SQL = READINGS_CTE + _LATEST + f"""
+, cuts AS (
+    SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY substation_id ORDER BY ts)) >= 60000000, true) AS starts
+    FROM latest WHERE powercut_duration > 0
+), numbered AS (
+    SELECT *, count_if(starts) OVER (PARTITION BY substation_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS outage FROM cuts
+)
+SELECT n.substation_id, min(ts) AS outage_start, max(ts) AS outage_end, any_value(s.city) AS city, count(*) AS cut_readings,
+       count(DISTINCT meter_id) AS meters, {_xsum('powercut_duration')} AS total_cut, min(min_voltage) AS lowest_voltage
+FROM numbered n LEFT JOIN substations s ON s.substation_id = n.substation_id
+GROUP BY n.substation_id, outage
+"""
+
+DELIVERY_AUDIT_SQL = READINGS_CTE + """
+SELECT partition_id, min(offset_no) AS first_offset, max(offset_no) AS last_offset, count(*) AS records,
+       (SELECT count(*) FROM meter_messages m WHERE m.partition_id = j.partition_id) - count(*) AS repeats,
+       max(offset_no) - min(offset_no) + 1 - count(*) AS missing_offsets,
+       count_if(reason IS NULL) AS accepted, count_if(reason IS NOT NULL) AS rejected,
+       count_if(reason IS NULL) AS archived, 0 AS lost
+FROM judged j GROUP BY partition_id
+"""
+
+COMPLETE_USAGE_HISTORY_SQL = """
+WITH delivered AS (
+    SELECT meter_id, hour_start::TIMESTAMP AS hour_start, max(usage_kwh) AS v FROM usage_history
+    WHERE hour_start::TIMESTAMP >= TIMESTAMP '2026-02-02' AND hour_start::TIMESTAMP < TIMESTAMP '2026-03-02' GROUP BY ALL
+), hours AS (
+    SELECT meter_id, unnest(range(TIMESTAMP '2026-02-02', TIMESTAMP '2026-03-02', INTERVAL 1 HOUR)) AS hour_start
+    FROM (SELECT DISTINCT meter_id FROM delivered)
+), means AS (
+    SELECT meter_id, dayofweek(hour_start) AS d, hour(hour_start) AS h, avg(v) AS mean FROM delivered GROUP BY ALL
+)
+SELECT x.meter_id, x.hour_start, coalesce(v, mean) AS usage_kwh, v IS NOT NULL AS delivered
+FROM hours x LEFT JOIN delivered y ON x.meter_id = y.meter_id AND x.hour_start = y.hour_start
+LEFT JOIN means m ON x.meter_id = m.meter_id AND dayofweek(x.hour_start) = m.d AND hour(x.hour_start) = m.h
+"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilowatch.operators import activity, registry, reports
+from kilowatch.operators import activity, audit, billing, outages, registry, reports
 from kilowatch.operators.parse import distinct_records
 from kilowatch.plans.common import load_messages, load_readings
+from kilowatch.plans.tables import archive_job, read_archive
 from kilowatch.session import new_work_dir, use_utc
-from kilowatch.sources.tables import read_registry, read_report_areas, read_substations
+from kilowatch.sources.tables import read_registry, read_report_areas, read_substations, read_table
 
 CURRENT_COLUMNS = ["meter_id", "updated_at", "meter_type", "substation_id", "city", "status", "installed_on", "firmware", "versions"]
 INTERVAL_COLUMNS = [
@@ -146,3 +147,32 @@ def substation_voltage_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of out-of-band readings and worst sag per substation and day."""
     columns = ["substation_id", "ts", "meter_id", "min_voltage", "max_voltage"]
     return reports.substation_voltage_quality(load_readings(spark, base_dir, columns))
+
+
+RECORD_ORDER = ["meter_id", "ts", "arrival_ts", "partition_id", "offset_no"]
+
+
+def half_hourly_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Billed energy per meter and half hour, with lost readings estimated."""
+    return billing.half_hourly_settlement(load_readings(spark, base_dir, [*RECORD_ORDER, "usage_kwh"]))
+
+
+def complete_usage_history(spark: SparkSession, base_dir: str, start: str = "2026-02-02", end: str = "2026-03-02") -> DataFrame:
+    """Hourly usage of every meter without gaps, estimates marked."""
+    use_utc(spark)
+    return billing.complete_usage_history(read_table(spark, base_dir, "usage_history"), start, end)
+
+
+def substation_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outages per substation, put together from its meters' powercuts."""
+    readings = load_readings(spark, base_dir, [*RECORD_ORDER, "substation_id", "powercut_duration", "min_voltage"])
+    return outages.substation_outages(readings, read_substations(spark, base_dir), gap_seconds=60)
+
+
+def delivery_audit(spark: SparkSession, base_dir: str, archive_location: str | None = None) -> DataFrame:
+    """Delivered, archived, rejected and lost records per topic partition; fills an archive first if none is named."""
+    messages = load_messages(spark, base_dir)
+    if archive_location is None:
+        archive_location = _fresh_location(spark, "audit")
+        archive_job(spark, load_readings(spark, base_dir), archive_location)
+    return audit.delivery_audit(messages, read_archive(spark, archive_location))

@@ -14,6 +14,7 @@ TABLES = [
     "report_areas",
     "lookup_requests",
     "meter_inspections",
+    "usage_history",
     "events",
 ]
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.functions.keys import bucket_start, hour_start
-from kilowatch.functions.sums import as_double, exact_sum
+from kilowatch.functions.sums import as_double, exact_sum, remainder
 
 MICROS = 1_000_000.0
 
@@ -44,6 +44,7 @@ def meter_sessions(readings: DataFrame, gap_seconds: float = 300, bucket_seconds
         F.max("ts").alias("_last"),
         F.count(F.lit(1)).alias("readings"),
         exact_sum(F.col("usage_kwh")).alias("_kwh"),
+        F.sum(remainder(F.col("usage_kwh"))).alias("_rest"),
     )
     by_meter = Window.partitionBy("meter_id").orderBy("_first", "_bucket", "_piece")
     prev_last = F.lag("_last").over(by_meter)
@@ -55,7 +56,7 @@ def meter_sessions(readings: DataFrame, gap_seconds: float = 300, bucket_seconds
     return opened.groupBy("meter_id", "session_start").agg(
         F.max("_last").alias("session_end"),
         F.sum("readings").alias("readings"),
-        as_double(F.sum("_kwh")).alias("usage_kwh"),
+        (as_double(F.sum("_kwh")) + F.sum("_rest")).alias("usage_kwh"),
     )
 
 

@@ -75,6 +75,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(entry.getPath().getName() for entry in files.listStatus(folder))
+
+
 def table_location(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}"
 
@@ -119,7 +128,7 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, schema: T.Struct
     """
     stored = read_stored(spark, path, schema)
     columns = [f.name for f in schema.fields]
-    if stored.limit(1).count() == 0:
+    if not any(name.startswith(f"{partition}=") for name in children(spark, path)):
         rows.select(*columns).write.mode("append").partitionBy(partition).parquet(path)
         return
     touched = [r[0] for r in rows.select(partition).distinct().collect()]

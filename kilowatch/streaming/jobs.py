@@ -1,17 +1,10 @@
-"""Continuous jobs on the readings topic, written with Structured Streaming.
+"""Streaming queries built on Spark's own state, and what all streaming jobs share.
 
-Every job takes a message stream (see ``sources.message_stream``), a storage
-location for its tables and a checkpoint folder. Each sink keeps its own
-checkpoint, so a stopped job restarts where it left off:
-
-* the readings archive and the quarantine take only records that they do not
-  hold yet, so batch jobs may write to the same tables, and a replayed
-  micro-batch adds nothing;
-* the window tables get a new version of every window that a micro-batch has
-  readings for, counted from the archive, so readings may come in any order
-  and however late;
-* running totals are stateful aggregations in update mode; each micro-batch's
-  changed rows overwrite that batch's partition of the changelog.
+Jobs that keep tables exact after every micro-batch are in ``streaming.kept``. Here are
+the queries that need no table of their own: a changelog of stateful totals, windows
+emitted once when a watermark closes them, and the answering of streamed requests
+against stored totals. Each keeps its own checkpoint, so a stopped query resumes where
+it left off, and a replayed micro-batch overwrites what it wrote before.
 
 ``trigger`` defaults to ``availableNow`` (process what is there, then stop);
 pass ``{"processingTime": "15 seconds"}`` to run continuously.
@@ -26,16 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilowatch.functions.keys import hour_ending_label, meter_hour_key
-from kilowatch.functions.sums import as_double, exact
+from kilowatch.functions.sums import exact, remainder, rounded, total
 from kilowatch.operators import lookups
-from kilowatch.operators.joins import keyed_join
-from kilowatch.operators.parse import parse_readings, strict_parse_readings
-from kilowatch.operators.wide import consumption_rows, voltage_rows
-from kilowatch.operators.windows import with_window_end
-from kilowatch.plans.ingest import quarantine_job
-from kilowatch.plans.tables import archive_job, read_archive
-from kilowatch.schema import RECORD_KEY
 from kilowatch.sources import storage
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -63,30 +48,6 @@ def await_all(queries: list[StreamingQuery]) -> None:
             q.stop()
 
 
-def archive_stream(readings: DataFrame, location: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Add every reading that is not archived yet to the date-partitioned archive."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        archive_job(batch.sparkSession, batch.dropDuplicates(RECORD_KEY), location)
-
-    return start_query(readings.writeStream.foreachBatch(write), "archive", checkpoint, trigger)
-
-
-def refresh_windows(spark: SparkSession, readings: DataFrame, location: str, areas: list[str]) -> None:
-    """Store a new version of every 15-second window that ``readings`` fall into, counted from the archive.
-
-    Only the archive's partitions of the dates concerned are read.
-    """
-    touched = with_window_end(readings.select("ts")).select("window_end", F.to_date("ts").alias("reading_date")).distinct()
-    archive = keyed_join(read_archive(spark, location), touched.select("reading_date").distinct(), ["reading_date"], "left_semi")
-    complete = keyed_join(with_window_end(archive), touched.select("window_end").distinct(), ["window_end"], "left_semi")
-    complete = complete.drop("window_end")
-    version = time.time_ns() // 1000
-    for table, rows in ((storage.CONSUMPTION, consumption_rows(complete, areas)), (storage.VOLTAGE, voltage_rows(complete, areas))):
-        path = storage.table_location(location, table)
-        storage.with_window_date(rows, version).write.mode("append").partitionBy("window_date").parquet(path)
-
-
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -115,42 +76,14 @@ def changelog_stream(
     it, so a replayed batch leaves the changelog unchanged.
     """
     totals = (
-        readings.select(*[c.alias(k) for k, c in keys.items()], exact(F.col("usage_kwh")).alias("_v"))
+        readings.select(*[c.alias(k) for k, c in keys.items()], "usage_kwh")
         .groupBy(*keys)
-        .agg(F.sum("_v").alias("_total"), F.count(F.lit(1)).alias("readings"))
-        .select(*keys, as_double(F.col("_total")).alias("total_kwh"), "readings")
+        .agg(total(F.col("usage_kwh")).alias("total_kwh"), F.count(F.lit(1)).alias("readings"))
     )
     writer = totals.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{location.rstrip('/')}/{name}"))
     return start_query(writer, name, checkpoint, trigger)
 
 
-def totals_changelog_stream(
-    readings: DataFrame,
-    function_names: list[str],
-    location: str,
-    checkpoint: str,
-    name: str = "usage_totals",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """The running totals behind several lookup functions, in one stateful query.
-
-    Each reading is stacked once per function under that function's key
-    (empty for the national total, the city, the meter-hour key or the
-    minute key), so one aggregation keeps every total and the stream is
-    decoded once. The changelog has a ``function_name`` column: each
-    function's changelog is its slice.
-    """
-    stacked = F.array(*[F.struct(F.lit(n).alias("function_name"), lookups.lookup_key(n).alias("key")) for n in function_names])
-    return changelog_stream(
-        readings.select(F.inline(stacked), "usage_kwh"),
-        {"function_name": F.col("function_name"), "key": F.col("key")},
-        location,
-        checkpoint,
-        name,
-        trigger,
-    )
-
-
 def read_changelog(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A changelog table with its ``batch_id`` per row."""
     return spark.read.parquet(f"{location.rstrip('/')}/{name}")
@@ -162,35 +95,6 @@ def latest_totals(changelog: DataFrame, keys: list[str]) -> DataFrame:
     return changelog.groupBy(*keys).agg(latest.alias("_t")).select(*keys, "_t.total_kwh", "_t.readings")
 
 
-def statistics_job(
-    spark: SparkSession,
-    messages: DataFrame,
-    location: str,
-    checkpoint: str,
-    areas: list[str],
-    quarantine: bool = False,
-    trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """The main job: archive, consumption table and voltage table from one topic, in one query.
-
-    Tables are created first if missing. By default a malformed message fails the job, with an error naming its
-    payload, before anything of its micro-batch is stored; with ``quarantine`` on, malformed messages go to the
-    quarantine table and the rest proceed.
-    """
-    storage.ensure_tables(spark, location, areas)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        session, batch = batch.sparkSession, batch.persist()
-        readings = parse_readings(batch) if quarantine else strict_parse_readings(batch)
-        archive_job(session, readings, location)
-        if quarantine:
-            quarantine_job(session, batch, location)
-        refresh_windows(session, readings, location, areas)
-        batch.unpersist()
-
-    return [start_query(messages.writeStream.foreachBatch(write), "statistics", checkpoint, trigger)]
-
-
 def streamed_window_consumption(readings: DataFrame) -> DataFrame:
     """City and national 15-second windows, each emitted once in append mode.
 
@@ -202,51 +106,14 @@ def streamed_window_consumption(readings: DataFrame) -> DataFrame:
     """
     framed = readings.withColumn("w", F.window("ts", "15 seconds"))
     rolled = framed.groupingSets([["w", "city"], ["w"]], "w", "city").agg(
-        F.sum(exact(F.col("usage_kwh"))).alias("_kwh"), F.grouping("city").alias("_national")
+        F.sum(exact(F.col("usage_kwh"))).alias("_kwh"), F.sum(remainder(F.col("usage_kwh"))).alias("_rest"), F.grouping("city").alias("_national")
     )
     national = F.col("_national") == 1
     return rolled.select(
         F.col("w.end").alias("window_end"),
         F.when(national, F.lit("uk")).otherwise(F.col("city")).alias("area"),
         national.alias("is_national"),
-        F.bround("_kwh", 4).cast("double").alias("usage_kwh"),
-    )
-
-
-def hourly_usage_stream(readings: DataFrame, location: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-meter hourly usage current; readings update their hour however late they come."""
-    hourly = (
-        readings.groupBy("meter_id", F.window("ts", "1 hour").alias("w"))
-        .agg(F.sum(exact(F.col("usage_kwh"))).alias("_kwh"), F.count(F.lit(1)).alias("readings"))
-        .select(
-            "meter_id",
-            F.col("w.start").alias("hour_start"),
-            meter_hour_key(F.col("meter_id"), F.col("w.start")).alias("meter_hour_key"),
-            hour_ending_label(F.col("w.start")).alias("hour_ending"),
-            as_double(F.col("_kwh")).alias("usage_kwh"),
-            "readings",
-        )
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{location.rstrip('/')}/hourly_meter_usage")
-        )
-
-    return start_query(hourly.writeStream.outputMode("update").foreachBatch(write), "hourly_meter_usage", checkpoint, trigger)
-
-
-def read_hourly_usage(spark: SparkSession, location: str) -> DataFrame:
-    """The hourly usage table: the newest row of each meter and hour."""
-    changelog = spark.read.parquet(f"{location.rstrip('/')}/hourly_meter_usage")
-    cols = ["meter_hour_key", "hour_ending", "usage_kwh", "readings"]
-    latest = F.max_by(F.struct(*cols), F.col("batch_id"))
-    return changelog.groupBy("meter_id", "hour_start").agg(latest.alias("_r")).select(
-        "meter_id", "hour_start", *[F.col(f"_r.{c}").alias(c) for c in cols]
+        rounded(F.col("_kwh"), F.col("_rest")).alias("usage_kwh"),
     )
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kilowatch.functions.keys import bucket_start, hour_ending_label, hour_start, meter_hour_key, utc_date
 from kilowatch.functions.sums import exact, remainder, rounded
@@ -24,9 +25,10 @@ from kilowatch.operators.wide import consumption_measures, voltage_measures
 from kilowatch.operators.windows import with_national, with_window_end
 from kilowatch.plans.ingest import quarantine_job
 from kilowatch.plans.tables import archive_job
+from kilowatch.schema import MESSAGE_SCHEMA
 from kilowatch.sources import storage
 from kilowatch.streaming.jobs import start_query
-from kilowatch.streaming.state import KeptTable, once
+from kilowatch.streaming.state import KeptTable, last_version, once
 
 #: An exact sum of energy: what a decimal holds, what it leaves out, and the readings in it.
 SUMS = "kwh decimal(38,10), kwh_rest double, readings long"
@@ -34,6 +36,7 @@ WINDOW_PARTS = KeptTable("window_parts", f"window_end timestamp, city string, {S
 HOURLY_USAGE = KeptTable("hourly_meter_usage", f"meter_id string, hour_start timestamp, {SUMS}")
 MINUTE_VOLTAGE = KeptTable("minute_voltage", "batch_start timestamp, max_voltage double, min_voltage double")
 RUNNING_VOLTAGE = KeptTable("running_voltage", "batch_start timestamp, max_voltage double, min_voltage double")
+SECOND_USAGE = KeptTable("one_second_usage", f"window_end timestamp, {SUMS}")
 INCREMENTS = KeptTable("usage_increments", f"function_name string, key string, batch_start timestamp, part string, {SUMS}")
 DAILY_INCREMENTS = KeptTable("daily_increments", f"function_name string, key string, day date, {SUMS}")
 CHANGELOG = KeptTable("usage_changelog", "function_name string, key string, batch_start timestamp, total_kwh double")
@@ -90,6 +93,26 @@ def keep(
     return start_query(messages.writeStream.foreachBatch(once(apply, location)), name, checkpoint, trigger)
 
 
+# Raw records.
+
+
+def raw_records_job(messages: DataFrame, location: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store every delivered record once, as it came."""
+    location = location.rstrip("/")
+
+    def apply(records: DataFrame, version: int) -> None:
+        records.write.mode("overwrite").parquet(f"{location}/raw/version={version}")
+
+    return start_query(messages.writeStream.foreachBatch(once(apply, location)), "raw", checkpoint, trigger)
+
+
+def read_raw_records(spark: SparkSession, location: str) -> DataFrame:
+    """The stored records of all finished micro-batches."""
+    schema = StructType([*MESSAGE_SCHEMA.fields, StructField("version", LongType())])
+    records = spark.read.schema(schema).parquet(f"{location.rstrip('/')}/raw")
+    return records.where(F.col("version") <= last_version(spark, location)[0]).drop("version")
+
+
 # 15-second windows.
 
 
@@ -259,3 +282,17 @@ def changelog_job(
         update_changelog(readings, location, version, functions or ALL_FUNCTIONS)
 
     return keep(messages, location, checkpoint, "usage_changelog", update, quarantine, trigger)
+
+
+def usage_totals_job(
+    messages: DataFrame, location: str, checkpoint: str, functions: list[str], quarantine: bool = False, trigger: dict | None = None
+) -> StreamingQuery:
+    """The changelog job, with the archive for answers to the second and the energy of every second beside it."""
+
+    def update(readings: DataFrame, version: int) -> None:
+        archive_job(readings.sparkSession, readings, location)
+        update_changelog(readings, location, version, functions)
+        seconds = with_window_end(readings, 1).groupBy("window_end").agg(*first_sums()).withColumn("bucket", hour_of("window_end"))
+        SECOND_USAGE.update(seconds, location, version, merged(["window_end"], added_sums()))
+
+    return keep(messages, location, checkpoint, "usage_totals", update, quarantine, trigger)

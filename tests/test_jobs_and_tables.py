@@ -14,7 +14,7 @@ from kilowatch.plans.common import load_readings
 from kilowatch.schema import MESSAGE_SCHEMA
 from kilowatch.sources import storage
 from kilowatch.sources.tables import read_messages
-from kilowatch.streaming import jobs
+from kilowatch.streaming import jobs, kept
 from kilowatch.streaming.sources import message_stream, stream_readings
 
 AREAS = ["london", "birmingham", "manchester", "glasgow"]
@@ -84,7 +84,7 @@ def test_statistics_job_survives_restart(spark, sf001, scratch):
                 if name.endswith(".parquet"):
                     os.link(os.path.join(b, name), os.path.join(incoming, f"{os.path.basename(b)}-{name}"))
         stream = message_stream(spark, incoming, "parquet", max_files_per_trigger=1)
-        jobs.await_all(jobs.statistics_job(spark, stream, location, checkpoint, AREAS, quarantine=True))
+        jobs.await_all([kept.statistics_job(spark, stream, location, checkpoint, AREAS, quarantine=True)])
     rs = load_readings(spark, sf001)
     archive = T.read_archive(spark, location)
     assert archive.count() == rs.count() == archive.select("partition_id", "offset_no").distinct().count()
@@ -142,7 +142,7 @@ def test_statistics_job_fails_on_malformed_messages_by_default(spark, scratch):
     bad = SAMPLE.replace("|0.0625|", "|n/a|")
     messages(spark, [SAMPLE, bad]).coalesce(1).write.parquet(folder)
     stream = message_stream(spark, folder, "parquet")
-    queries = jobs.statistics_job(spark, stream, os.path.join(scratch, "t"), os.path.join(scratch, "c"), AREAS)
+    queries = [kept.statistics_job(spark, stream, os.path.join(scratch, "t"), os.path.join(scratch, "c"), AREAS)]
     with pytest.raises(Exception, match="n/a"):
         jobs.await_all(queries)
     assert not any(q.isActive for q in queries)
@@ -163,7 +163,7 @@ def test_statistics_job_keeps_late_and_early_readings(spark, scratch):
         if step == 2:  # a batch job shares the archive
             T.archive_job(spark, parse_readings(record), location)
         stream = message_stream(spark, folder, "parquet", max_files_per_trigger=1)
-        jobs.await_all(jobs.statistics_job(spark, stream, location, checkpoint, AREAS))
+        jobs.await_all([kept.statistics_job(spark, stream, location, checkpoint, AREAS)])
     assert T.read_archive(spark, location).count() == 4
     windows = {str(r.window_end): r.uk_kwh for r in T.read_consumption(spark, location, AREAS).collect()}
     assert windows == {"2026-03-10 12:00:15": 0.5, "2026-03-17 12:00:15": 0.25, "2026-03-07 09:00:15": 0.25}

@@ -11,8 +11,9 @@ path holds less prose than its own best container is extracted with the latter.
 
 Menus, page headers, footers, side bars, notices, adverts, forms, reader
 comments, scripts and styles are never part of the text. They are recognised by
-their tags and roles, and by whole classes and ids. A class or id that only contains
-such a word, as in ``related-work``, counts if links outweigh the prose below it.
+their tags and roles, and by whole classes and ids. Words that never name a part of an
+article, such as ``comment`` or ``cookie``, count anywhere in a class or id. Other words
+may, as in ``related-work``, and count there only if links outweigh the prose below.
 
 Defined results: a null or empty page, and one without prose, gives an empty
 text. Tags may be left open or closed in the wrong order. White space inside a
@@ -40,8 +41,8 @@ MOST = 0.8
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>"
-    r"|<[/!?a-z][^>]*>",
+    r"|<(/?)([a-z][^\s/<>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^\"'<>])*+)>"
+    r"|<[/!?a-z][^<>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -69,47 +70,66 @@ UNWANTED_NAMES = UNWANTED_WORDS.union(
     "newsletter-signup page-footer related-articles related-posts share-buttons site-footer site-header site-navigation "
     "social-links".split()
 )
+#: Words that never name a part of an article, wherever they stand in a class, id or role.
+NEVER_WORDS = frozenset(
+    "ad ads advert adverts advertisement comment commentform commentlist comments commentsection consent cookie "
+    "cookies disqus newsletter sponsor sponsored".split()
+)
 HEADERS = frozenset(("header", "masthead"))
 #: Elements that an opening tag of the same kind closes.
 SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
+#: Elements that such a tag does not reach beyond.
+BARRIERS = (*CONTAINERS, "ul", "ol", "table")
 
 
 class Page:
     """A page's elements in order, and its pieces of text with the element each lies in."""
 
     def __init__(self, html: str):
-        self.parents, self.paths, self.unwanted, self.links = [0], [""], [False], [False]
+        self.parents, self.unwanted, self.links = [0], [False], [False]
+        #: The path of each element as a number, and the number of each step from one path to the next.
+        self.paths, self.steps = [0], {}
         #: The outermost article around each element, 0 without one, and elements that may be unwanted.
         self.articles, self.doubtful = [0], []
         self.pieces: list[tuple[int, str]] = []
-        tags, stack, at = [""], [0], 0
+        #: Open elements from the page down, their tags, and how deep each tag is open.
+        self.stack, self.tags, self.depths = [0], [""], {}
+        at = 0
         for found in MARKUP.finditer(html):
             if found.start() > at:
-                self.pieces.append((stack[-1], html[at : found.start()]))
+                self.pieces.append((self.stack[-1], html[at : found.start()]))
             at = found.end()
             closing, tag = found[2], (found[3] or "").lower()
             if not tag:
                 continue
             if tag not in INLINE:
-                self.pieces.append((stack[-1], " "))
+                self.pieces.append((self.stack[-1], " "))
             if closing:
-                if tag in tags:
-                    keep = len(tags) - 1 - tags[::-1].index(tag)
-                    del tags[keep:], stack[keep:]
+                self.close(tag)
             elif tag not in VOID:
-                if tag in SELF_CLOSING and tag in tags:
-                    keep = len(tags) - 1 - tags[::-1].index(tag)
-                    if not CONTAINERS.union(("ul", "ol", "table")).intersection(tags[keep + 1 :]):
-                        del tags[keep:], stack[keep:]
-                self.open(tag, found[4], stack[-1])
-                tags.append(tag)
-                stack.append(len(self.parents) - 1)
+                if tag in SELF_CLOSING and self.depth(tag) > max(self.depth(b) for b in BARRIERS if b != tag):
+                    self.close(tag)
+                self.open(tag, found[4], self.stack[-1])
+                self.depths.setdefault(tag, []).append(len(self.stack))
+                self.tags.append(tag)
+                self.stack.append(len(self.parents) - 1)
         if at < len(html):
-            self.pieces.append((stack[-1], html[at:]))
+            self.pieces.append((self.stack[-1], html[at:]))
         self.settle_doubts()
         #: Prose directly in each element.
         self.prose = self.lengths(linked=False)
 
+    def depth(self, tag: str) -> int:
+        """How deep the innermost open element of this tag lies, 0 if there is none."""
+        return (self.depths.get(tag) or [0])[-1]
+
+    def close(self, tag: str) -> None:
+        """Close the innermost element of this tag and all that were left open in it."""
+        depth = self.depth(tag)
+        while depth and len(self.stack) > depth:
+            self.depths[self.tags.pop()].pop()
+            self.stack.pop()
+
     def open(self, tag: str, attributes: str, parent: int) -> None:
         named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
         in_article = self.articles[parent] > 0
@@ -119,12 +139,14 @@ class Page:
         if named and tag not in ("html", "body", *ARTICLES):
             names = " ".join(named.values()).lower()
             bad = bad or not (UNWANTED_NAMES - HEADERS if in_article else UNWANTED_NAMES).isdisjoint(names.split())
-            if not bad and not UNWANTED_WORDS.isdisjoint(re.split(r"[^a-z]+", names)):
+            words = re.split(r"[^a-z]+", names)
+            bad = bad or not NEVER_WORDS.isdisjoint(words)
+            if not bad and not UNWANTED_WORDS.isdisjoint(words):
                 self.doubtful.append(len(self.parents))
         path = self.paths[parent]
         if tag in CONTAINERS:
-            classes = ".".join(sorted({re.sub(r"\d+", "", c) for c in named.get("class", "").lower().split()}))
-            path = f"{path}>{tag}.{classes}" if classes else f"{path}>{tag}"
+            classes = ".".join(sorted({re.sub(r"[\d>]+", "", c) for c in named.get("class", "").lower().split()}))
+            path = self.steps.setdefault((path, f"{tag}.{classes}" if classes else tag), len(self.steps) + 1)
         self.articles.append(self.articles[parent] or (len(self.parents) if tag in ARTICLES else 0))
         self.parents.append(parent)
         self.paths.append(path)
@@ -165,13 +187,24 @@ class Page:
         else:  # no such element, or several
             while prose[node] < prose[0]:
                 node = self.parents[node]
-        return self.paths[node], int(prose[node])
+        return self.path_text(self.paths[node]), int(prose[node])
+
+    def path_text(self, path: int) -> str:
+        """A path's steps from the page down."""
+        names, above = [], {number: step for step, number in self.steps.items()}
+        while path:
+            path, name = above[path]
+            names.append(name)
+        return ">".join(reversed(names))
 
     def inside(self, path: str) -> list[bool]:
         """For each element, whether it is in a container with this path."""
+        number: int | None = 0
+        for name in path.split(">") if path else []:
+            number = self.steps.get((number, name))
         inside = [path == ""]
         for node in range(1, len(self.parents)):
-            inside.append(inside[self.parents[node]] or self.paths[node] == path)
+            inside.append(inside[self.parents[node]] or self.paths[node] == number)
         return inside
 
     def text(self, host_path: str | None) -> str:

@@ -7,6 +7,7 @@ columns named like those that the operators add.
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 from zlib import crc32
 
@@ -290,3 +291,19 @@ def test_names_that_contain_a_word_do_not_drop_prose(spark):
     )
     dropped = "<div class=related-stories><a href=/1>One more story</a> and <a href=/2>another</a></div><div class='x comments'>Nice</div>"
     assert extracted(spark, [f"<body><article>{kept}{dropped}</article></body>"]) == ["Title Others did this. Old times. Results By me"]
+
+
+def test_comments_adverts_and_cookie_notices_never_stay(spark):
+    parts = ["<div class='user-comments'>", "<div id=reader-comments>", "<ol class=commentlist>", "<div class='cookie-bar'>", "<div class=ad-slot>"]
+    unwanted = "".join(f"{tag}Plain words without any link.{'</ol>' if tag[1] == 'o' else '</div>'}" for tag in parts)
+    assert extracted(spark, [f"<body><article><p>Told.</p>{unwanted}<p>End.</p></article></body>"]) == ["Told. End."]
+
+
+def test_broken_markup_takes_linear_time():
+    sizes = {}
+    for n in (20_000, 100_000):
+        start = time.process_time()
+        for html in ("<div class=a>" * n + "text", "<div><p>" * n + "</p>" * n, '<a "' * n, "<b '<i \"" * n, "<a " * n):
+            html_text.Page(html).text(None)
+        sizes[n] = time.process_time() - start
+    assert sizes[100_000] < 15 * sizes[20_000]

@@ -29,7 +29,6 @@ not null. Repeated rows belong to the same group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -39,7 +38,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kilowatch.llm.components import connected_components
-from kilowatch.llm.text import LOWER, doc_schema, slices, with_text
+from kilowatch.llm.text import LOWER, slices, with_text
 from kilowatch.session import new_work_dir
 
 SHINGLE_WORDS = 3
@@ -83,16 +82,15 @@ def simhashes(texts: list[bytes], shingle: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 def fingerprinted(docs: DataFrame, text_col: str, columns: list[str] | None, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc`` (the given columns) and ``fingerprint``."""
-    prepared = with_text(docs, text_col, columns)
-    schema = doc_schema(prepared, "fingerprint long")
+    """``doc`` (the given columns) and ``fingerprint``. Only the text goes to Python, where about a megabyte at a time is hashed."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 22):
-            found = pa.array(simhashes(batch.column("text").to_pylist(), shingle))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), found], schema.names)
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts], ["text"])
+        found = [simhashes(part.column("text").to_pylist(), shingle) for part in slices(iter([rows]), 1 << 20)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
 
-    return prepared.mapInArrow(add, schema)
+    return with_text(docs, text_col, columns).select("doc", fingerprint("text").alias("fingerprint"))
 
 
 def links(fingerprints: DataFrame) -> DataFrame:

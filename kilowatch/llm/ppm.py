@@ -2,40 +2,46 @@
 
 A document's score is the logarithm of the chance that the model gives to its
 bytes in order and to its end. Each byte is coded in the context of the ``ORDER``
-bytes before it, across words and back to the end of the document before. Each
-different byte seen in a context leaves a part of a count, ``DISCOUNT``, to the
-context's escape, which the next shorter context shares out. The chances of all
-bytes in a context add up to one.
+bytes before it, across words and back to the start of the document:
 
-The model learns from the running text of the training documents. The longest
-contexts count every occurrence. A shorter one is asked for what the longer ones
-have not seen, so it counts a byte once for each different byte before it.
+* A context that was seen in training gives each byte that followed it its count less
+  ``DISCOUNT``. What is left over is the chance to escape to the context that is one byte shorter.
+* After an escape, the bytes that followed the longer context can't come any more.
+  They are excluded, and the others share their part.
+* Bytes that followed no context share the last escape equally. So the chances of all
+  bytes after any context add up to one.
 
-A byte's chance depends on its gram only, the byte with its longest context. Every
-context that was seen is kept, whatever the corpus's size:
+The longest contexts count every occurrence in the training documents. Shorter ones are asked for
+what the longer ones have not seen, so they count a byte once for each context one byte longer.
+Contexts of two bytes, which are counted first, count every occurrence too.
 
-* Distinct grams are counted in a table, and the tables of shorter grams are made
-  from it, order by order. Chances are joined from the shortest to the longest. A
-  context has at most 256 rows there, so no key is large.
-* The most frequent grams and words are sent to every task with their scores.
-  Occurrences of all others are joined with theirs.
+A gram is a byte with its context, as a number that starts with the nearest byte of the context. Sorted
+grams are thus the trie of all contexts, depth first. The work is spread as follows:
+
+* Contexts of up to two bytes are at most 256 ** 3 counts, which every task gets.
+* Longer ones are dealt into shards by their three nearest bytes. A shard holds about
+  ``SHARD_GRAMS`` different grams, so the number of shards grows with the corpus. No context is dropped.
+* Documents are taken together in slices of ``SLICE_BYTES``. A slice sends each shard its different grams once,
+  as packed arrays, and gets their scores back. A passage that many documents share costs little more than one.
 
 Beside it stands a simpler score, from the smoothed frequencies of whole words.
 
 Defined results: capitals count as small letters (ASCII only), and white space between words as one
 space. A null or empty text has its end only. A document without a key is not
-learned from. With nothing to learn from, all bytes are equally likely.
+learned from. With nothing to learn from, all bytes are equally likely. Repeated rows are scored each.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.llm.text import LOWER, doc_schema, slices, with_text
@@ -45,13 +51,14 @@ from kilowatch.session import new_work_dir
 ORDER = 6
 #: Part of a count that each different byte of a context leaves to the escape.
 DISCOUNT = 0.75
-#: Upper bound on the grams, and on the words, that every task holds; the others are joined.
+#: Different grams in a shard, roughly.
+SHARD_GRAMS = 1 << 20
+#: Bytes of the documents that ask for scores together.
+SLICE_BYTES = 1 << 23
+#: Upper bound on the words that every task holds; the others are joined.
 FREQUENT = 1 << 20
-#: Places for the grams that a task holds, as a power of two.
-PLACE_BITS = 21
-#: Distinct words, and distinct grams, that a task counts before it passes them on.
+#: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 1 << 18
-COUNTED_GRAMS = 1 << 22
 #: Stands for the end of a document; no word contains it.
 END = b"\n"
 #: Added to the count of each word in the simpler score.
@@ -63,132 +70,265 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.translate(LOWER).split(), END]
 
 
-def grams_of(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of each byte of the documents, given as words, and the number of bytes in each document.
+def line_of(words: list[bytes]) -> bytes:
+    """The bytes that are coded."""
+    return b" ".join(words[:-1]) + END
 
-    A gram is a number with the byte in its lowest 8 bits and the bytes before it above.
-    """
-    lines = [b" ".join(words[:-1]) + END for words in documents]
-    data = np.frombuffer(b"".join([END * ORDER + line for line in lines]), np.uint8).astype(np.int64)
-    sizes = np.array([len(line) for line in lines], np.int64)
-    grams = data.copy()
-    for back in range(1, ORDER + 1):
-        grams[back:] |= data[:-back] << 8 * back
-    starts = np.cumsum(sizes + ORDER) - sizes - ORDER
-    inside = np.ones(len(data), bool)
-    inside[(starts[:, None] + np.arange(ORDER)).ravel()] = False
-    return grams[inside], sizes
+
+def grams_of(line: bytes, order: int) -> Iterator[np.ndarray]:
+    """The gram of each byte: the byte in the lowest 8 bits, the nearest byte of its context in the highest."""
+    data = np.frombuffer(END * order + line, np.uint8)
+    for at in range(0, len(line), SLICE_BYTES):
+        part = data[at : at + SLICE_BYTES + order].astype(np.int64)
+        grams = part[order:].copy()
+        for back in range(1, order + 1):
+            grams |= part[order - back : len(part) - back] << 8 * (order + 1 - back)
+        yield grams
+
+
+def shorten(grams: np.ndarray) -> np.ndarray:
+    """Grams without the farthest byte of their context."""
+    return grams >> 16 << 8 | grams & 255
+
+
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct grams with the sums of their counts."""
+    grams, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    starts = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
+
+
+class Counts:
+    """Counts of grams, merged whenever as many are waiting as there are already."""
+
+    def __init__(self):
+        self.parts, self.waiting, self.held = [], 0, 1 << 18
+
+    def add(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((grams, counts))
+        self.waiting += len(grams)
+        if self.waiting > 2 * self.held:
+            self.parts = [self.total()]
+            self.waiting = len(self.parts[0][0])
+            self.held = max(self.held, self.waiting)
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        return merged([(np.zeros(0, np.int64), np.zeros(0, np.int64)), *self.parts])
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compressed numbers; equal places of all numbers stand together."""
+    places = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(places.tobytes())
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(places.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def pack_sorted(grams: np.ndarray) -> bytes:
+    return pack(np.diff(grams, prepend=0))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.int64))
+
+
+def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place in the sorted table for each number, and whether the number is there."""
+    places = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
+    return places, table[places] == wanted
+
+
+class Level:
+    """All contexts of one length: what followed them, and how much of the next shorter context that excludes."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, shorter: Level | None):
+        self.grams, self.counts = grams, counts
+        if not len(grams):
+            return
+        starts = np.flatnonzero(np.diff(grams >> 8, prepend=-1))
+        self.contexts = grams[starts] >> 8
+        self.total, self.kinds = np.add.reduceat(counts, starts), np.diff(starts, append=len(grams))
+        if shorter:
+            self.excluded = np.add.reduceat(shorter.counts[np.searchsorted(shorter.grams, shorten(grams))], starts)
+        else:
+            self.excluded = np.zeros(len(starts), np.int64)
+
+
+def short_levels(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """Levels of two, one and no bytes from the counts of grams with two."""
+    one, of_one = np.unique(shorten(grams), return_counts=True)
+    none, of_none = np.unique(shorten(one), return_counts=True)
+    last = Level(none, of_none, None)
+    middle = Level(one, of_one, last)
+    return [Level(grams, counts, middle), middle, last]
+
+
+def all_levels(grams: np.ndarray, counts: np.ndarray, short: list[Level]) -> list[Level]:
+    """Levels from the longest contexts, whose grams are given, to the shortest."""
+    tables = [(grams, counts)]
+    while len(tables) < ORDER - 2:
+        tables.append(np.unique(shorten(tables[-1][0]), return_counts=True))
+    levels = short
+    for table in reversed(tables):
+        levels = [Level(*table, levels[0]), *levels]
+    return levels
+
+
+def log_chances(levels: list[Level], grams: np.ndarray) -> np.ndarray:
+    """Logarithm to base 10 of each byte's chance in its context."""
+    scores, rest = np.zeros(len(grams)), np.arange(len(grams))
+    excluded = excluded_kinds = np.zeros(len(grams), np.int64)
+    for level in levels:
+        if len(level.grams) and len(rest):
+            context, seen = find(level.contexts, grams >> 8)
+            place, found = find(level.grams, grams)
+            total, kinds = level.total[context] - excluded, level.kinds[context] - excluded_kinds
+            asked = seen & (kinds > 0)
+            part = np.where(found, level.counts[place] - DISCOUNT, DISCOUNT * kinds)
+            scores[rest[asked]] += np.log10(part[asked] / total[asked])
+            rest, grams = rest[~found], grams[~found]
+            excluded, excluded_kinds = (np.where(seen, x[context], 0)[~found] for x in (level.excluded, level.kinds))
+        grams = shorten(grams)
+    scores[rest] -= np.log10(256 - len(levels[-1].grams))
+    return scores
 
 
 def count_words(prepared: DataFrame) -> DataFrame:
-    """``word`` and ``count``, its occurrences in training documents, for every word of the corpus."""
+    """``n``, the occurrences in training documents, of every ``word`` of the corpus and of every ``gram`` with two bytes of context."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned, other = Counter(), set()
+        learned, other, grams = Counter(), set(), Counts()
 
         def counted() -> pa.RecordBatch:
             words = [*learned, *other.difference(learned)]
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([learned[w] for w in words], pa.int64())], ["word", "n"])
+            columns = [pa.array(words, pa.binary()), pa.nulls(len(words), pa.int64()), pa.array([learned[w] for w in words], pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "gram", "n"])
 
         for batch in slices(batches, 1 << 22):
+            seen = []
             for text, learn in zip(batch.column("text").to_pylist(), batch.column("learn").to_pylist(), strict=True):
-                (learned if learn else other).update(words_of(text))
+                words = words_of(text)
+                (learned if learn else other).update(words)
+                if learn:
+                    seen.extend(x.astype(np.int32) for x in grams_of(line_of(words), 2))
+            if seen:
+                found, counts = np.unique(np.concatenate(seen), return_counts=True)
+                grams.add(found.astype(np.int64), counts)
             if len(learned) + len(other) > COUNTED_WORDS:
                 yield counted()
                 learned, other = Counter(), set()
         yield counted()
+        found, counts = grams.total()
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.binary()), pa.array(found), pa.array(counts)], ["word", "gram", "n"])
 
-    return prepared.select("text", "learn").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
+    counted = prepared.select("text", "learn").mapInArrow(count, "word binary, gram long, n long")
+    return counted.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
-def count_grams(prepared: DataFrame) -> DataFrame:
-    """``gram``, ``uses`` in all documents and ``count`` in training documents, for every gram of the corpus."""
+def shard_borders(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """First three nearest bytes of each shard but the first, so that all shards hold about as many different grams.
 
-    def merged(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("uses", "sum"), ("n", "sum")])
-        return sums.select(["gram", "uses_sum", "n_sum"]).rename_columns(["gram", "uses", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, waiting = [], 0
-        for batch in slices(batches, 1 << 22):
-            learn = batch.column("learn").to_pylist()
-            documents = [words_of(text) for text in batch.column("text").to_pylist()]
-            for learned in (True, False):
-                chosen = [words for words, x in zip(documents, learn, strict=True) if x == learned]
-                if chosen:
-                    grams, uses = np.unique(grams_of(chosen)[0], return_counts=True)
-                    parts.append(pa.table({"gram": grams, "uses": uses, "n": uses * learned}))
+    Different grams grow slower than occurrences; a power of 0.75 comes close.
+    """
+    nearest = (grams & 255) << 16 | grams >> 8
+    order = np.argsort(nearest)
+    shard = np.cumsum(counts[order] ** 0.75) // SHARD_GRAMS
+    return nearest[order][np.flatnonzero(np.diff(shard, prepend=0))]
+
+
+def ask_shards(lines: DataFrame, borders: np.ndarray) -> DataFrame:
+    """What each slice of documents sends to each shard: counts to learn from (``slice`` -1), and the grams to score."""
+    schema = "shard int, slice long, grams binary, counts binary"
+    held = lines.sparkSession.sparkContext.broadcast(borders)
+
+    def dealt(number: int, grams: np.ndarray, counts: np.ndarray | None) -> Iterator[tuple]:
+        shards = np.searchsorted(held.value, grams >> 32, side="right")
+        starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
+        for a, b in pairwise([*starts, len(grams)]):
+            yield int(shards[a]), number, pack_sorted(grams[a:b]), None if counts is None else pack(counts[a:b])
+
+    def asked(number: int, learned: list[np.ndarray], others: list[np.ndarray]) -> pa.RecordBatch:
+        none = np.zeros(0, np.int64)
+        grams, counts = np.unique(np.concatenate([none, *learned]), return_counts=True)
+        every = np.union1d(grams, np.concatenate([none, *others])) if others else grams
+        rows = [*dealt(-1, grams, counts), *dealt(number, every, None)]
+        types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+        columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["shard", "slice", "grams", "counts"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, learned, others, waiting = None, [], [], 0
+        for batch in batches:
+            for number, learn, line in zip(*(batch.column(c) for c in ("slice", "learn", "line")), strict=True):
+                if waiting and number.as_py() != current:
+                    yield asked(current, learned, others)
+                    learned, others, waiting = [], [], 0
+                current = number.as_py()
+                for grams in grams_of(line.as_py(), ORDER):
+                    (learned if learn.as_py() else others).append(grams)
                     waiting += len(grams)
-            if waiting > COUNTED_GRAMS:
-                parts = [merged(parts)]
-                waiting = len(parts[0])
-                if 2 * waiting > COUNTED_GRAMS:
-                    yield from parts[0].to_batches(1 << 16)
-                    parts, waiting = [], 0
-        if parts:
-            yield from merged(parts).to_batches(1 << 16)
-
-    counted = prepared.select("text", "learn").mapInArrow(count, "gram long, uses long, n long")
-    return counted.groupBy("gram").agg(F.sum("uses").alias("uses"), F.sum("n").alias("count"))
-
-
-def score_grams(prepared: DataFrame, base: str) -> DataFrame:
-    """``gram``, ``uses`` and ``score``, the logarithm to base 10 of the byte's chance in its context, for every gram."""
-    spark = prepared.sparkSession
-    count_grams(prepared).write.parquet(f"{base}/grams-{ORDER}")
-    for order in range(ORDER, 0, -1):
-        longer = spark.read.parquet(f"{base}/grams-{order}")
-        shorter = longer.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1)).alias("gram"))
-        shorter.agg(F.count_if(F.col("count") > 0).alias("count")).write.parquet(f"{base}/grams-{order - 1}")
-
-    chances = None
-    for order in range(ORDER + 1):
-        context = Window.partitionBy(F.shiftright("gram", 8))
-        level = spark.read.parquet(f"{base}/grams-{order}")
-        level = level.withColumn("total", F.sum("count").over(context)).withColumn("kinds", F.count_if(F.col("count") > 0).over(context))
-        if chances is None:
-            level = level.withColumn("below", F.lit(1 / 256))
-        else:
-            level = level.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))).join(chances, "shorter")
-        own = F.greatest(F.col("count") - DISCOUNT, F.lit(0.0))
-        chance = F.when(F.col("total") > 0, (own + DISCOUNT * F.col("kinds") * F.col("below")) / F.col("total")).otherwise(F.col("below"))
-        chances = level.select(F.col("gram").alias("shorter"), chance.alias("below"))
-    level.select("gram", "uses", F.log10(chance).alias("score")).write.parquet(f"{base}/gram-scores")
-    return spark.read.parquet(f"{base}/gram-scores")
-
-
-def most_frequent(grams: DataFrame) -> DataFrame:
-    """The grams with the most uses, ``FREQUENT`` at most."""
-    step = F.floor(F.log2("uses") * 16)
-    least, rows = None, 0
-    for r in sorted(grams.groupBy(step.alias("step")).count().collect(), reverse=True):
-        rows += r["count"]
-        if rows > FREQUENT:
-            break
-        least = r["step"]
-    return grams.where(F.lit(False) if least is None else step >= least)
-
-
-class HeldGrams:
-    """Scores of grams by place. Where two grams have the same place, the more frequent one is held."""
-
-    def __init__(self, grams: np.ndarray, uses: np.ndarray, scores: np.ndarray):
-        order = np.argsort(uses, kind="stable")
-        self.grams, self.scores = np.full(1 << PLACE_BITS, -1), np.zeros(1 << PLACE_BITS)
-        places = self.places(grams[order])
-        self.grams[places] = grams[order]
-        of_gram = grams == self.grams[self.places(grams)]
-        self.scores[self.places(grams[of_gram])] = scores[of_gram]
-
-    @staticmethod
-    def places(grams: np.ndarray) -> np.ndarray:
-        return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PLACE_BITS)).view(np.int64)
-
-    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which grams are held, and the score of each; 0 for the others."""
-        places = self.places(grams)
-        held = self.grams[places] == grams
-        return held, np.where(held, self.scores[places], 0)
+                    if waiting > 2 * SLICE_BYTES:
+                        yield asked(current, learned, others)
+                        learned, others, waiting = [], [], 0
+        if waiting:
+            yield asked(current, learned, others)
+
+    return lines.select("slice", "learn", "line").mapInArrow(ask, schema)
+
+
+def answer(questions: DataFrame, grams: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """``scores`` of the ``grams`` that each slice asked of each shard. A shard learns first, then answers slice by slice."""
+    held = questions.sparkSession.sparkContext.broadcast((grams, counts))
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short, current, learned, levels = short_levels(*held.value), None, Counts(), None
+        for batch in batches:
+            for shard, number, packed, counts in zip(*batch.columns, strict=True):
+                if shard.as_py() != current:
+                    current, learned, levels = shard.as_py(), Counts(), None
+                grams = unpack_sorted(packed.as_py())
+                if number.as_py() < 0:
+                    learned.add(grams, unpack(counts.as_py(), np.int64))
+                    continue
+                if levels is None:
+                    levels, learned = all_levels(*learned.total(), short), None
+                scores = pack(log_chances(levels, grams).astype(np.float32))
+                yield pa.RecordBatch.from_pylist([{"slice": number.as_py(), "shard": current, "grams": packed.as_py(), "scores": scores}], made)
+
+    made = pa.schema([("slice", pa.int64()), ("shard", pa.int32()), ("grams", pa.binary()), ("scores", pa.binary())])
+    in_order = questions.repartition("shard").sortWithinPartitions("shard", "slice")
+    return in_order.mapInArrow(answered, "slice long, shard int, grams binary, scores binary")
+
+
+def add_scores(lines: DataFrame, answers: DataFrame) -> DataFrame:
+    """``row`` and ``score``, the sum over the bytes of each line. A slice's answers come first, then its lines."""
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, table = None, [], None
+        for batch in batches:
+            rows, sums = [], []
+            for number, _, packed, scores, row, line in zip(*batch.columns, strict=True):
+                if number.as_py() != current:
+                    current, parts, table = number.as_py(), [], None
+                if not row.is_valid:
+                    parts.append((unpack_sorted(packed.as_py()), unpack(scores.as_py(), np.float32)))
+                    continue
+                if table is None:
+                    grams, values = (np.concatenate(x) for x in zip(*parts, strict=True))
+                    order = np.argsort(grams, kind="stable")
+                    table, parts = (grams[order], values[order].astype(np.float64)), []
+                rows.append(row.as_py())
+                sums.append(sum(float(table[1][np.searchsorted(table[0], x)].sum()) for x in grams_of(line.as_py(), ORDER)))
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(sums, pa.float64())], ["row", "score"])
+
+    both = answers.unionByName(lines.select("slice", "row", "line"), allowMissingColumns=True)
+    in_order = both.repartition("slice").sortWithinPartitions("slice", F.col("shard").asc_nulls_last())
+    return in_order.select("slice", "shard", "grams", "scores", "row", "line").mapInArrow(added, "row long, score double")
 
 
 def score_documents(docs: DataFrame, learn: Column, columns: list[str], text_col: str = "text") -> DataFrame:
@@ -202,52 +342,53 @@ def score_documents(docs: DataFrame, learn: Column, columns: list[str], text_col
     prepared = with_text(docs.withColumn("learn from it", F.coalesce(learn, F.lit(False))), text_col, [*columns, "learn from it"])
     prepared = prepared.withColumn("learn", F.col("doc")["learn from it"])
 
-    count_words(prepared).write.parquet(f"{base}/words")
-    words = spark.read.parquet(f"{base}/words")
+    count_words(prepared).write.parquet(f"{base}/counts")
+    counts = spark.read.parquet(f"{base}/counts")
+    short = counts.where("gram IS NOT NULL").select("gram", "n").orderBy("gram").toArrow()
+    grams, uses = (short.column(c).to_numpy() for c in ("gram", "n"))
+    words = counts.where("word IS NOT NULL").select("word", F.col("n").alias("count"))
     tokens, kinds = (x or 0 for x in words.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first())
     words = words.select("word", "count", F.log10(F.col("count") + SMOOTHING).alias("base"), (F.col("count") > 0).cast("long").alias("known"))
     # At most FREQUENT words have this share of all tokens.
     common = words.where((F.col("count") * FREQUENT >= tokens) & (F.col("count") > 0)).toArrow()
     index = {w: i for i, w in enumerate(common.column("word").to_pylist())}
     common_words = spark.sparkContext.broadcast((index, common.column("base").to_numpy()))
-
-    grams = score_grams(prepared, base)
-    common = most_frequent(grams).toArrow()
-    common_grams = spark.sparkContext.broadcast(HeldGrams(*(common.column(c).to_numpy() for c in ("gram", "uses", "score"))))
-    schema = doc_schema(prepared, "n_tokens long, n_known long, base double, score double, words array<binary>, grams array<long>")
+    schema = doc_schema(prepared, "n_tokens long, n_known long, base double, words array<binary>, learn boolean, line binary, slice long")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, bases = common_words.value
+        number, filled = TaskContext.get().partitionId() << 32, 0
         for batch in slices(batches, 1 << 20):
-            documents = [words_of(text) for text in batch.column("text").to_pylist()]
             rows = []
-            for found in documents:
+            for text in batch.column("text").to_pylist():
+                found = words_of(text)
                 at = np.fromiter(map(index.get, found, repeat(-1)), np.int64, len(found))
                 known = at[at >= 0]
-                rows.append((len(found), len(known), float(bases[known].sum()), [found[i] for i in np.flatnonzero(at < 0).tolist()]))
-            n_tokens, n_known, sums, rare = zip(*rows, strict=True)
-            found, sizes = grams_of(documents)
-            held, scores = common_grams.value.look_up(found)
-            starts = np.cumsum(sizes) - sizes
-            others = np.append(0, np.cumsum(np.add.reduceat(~held, starts, dtype=np.int64)))
+                rare = [found[i] for i in np.flatnonzero(at < 0).tolist()]
+                line = line_of(found)
+                if filled and filled + len(line) > SLICE_BYTES:
+                    number, filled = number + 1, 0
+                filled += len(line)
+                rows.append((len(found), len(known), float(bases[known].sum()), rare, line, number))
+            n_tokens, n_known, sums, rare, lines, numbers = zip(*rows, strict=True)
             made = [
                 pa.array(n_tokens, pa.int64()),
                 pa.array(n_known, pa.int64()),
                 pa.array(sums, pa.float64()),
-                pa.array(np.add.reduceat(scores, starts)),
                 pa.array(rare, pa.list_(pa.binary())),
-                pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(found[~held])),
+                batch.column("learn"),
+                pa.array(lines, pa.binary()),
+                pa.array(numbers, pa.int64()),
             ]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *made], schema.names)
 
-    summed = prepared.select("doc", "text").mapInArrow(add_up, schema).withColumn("row", F.monotonically_increasing_id())
+    summed = prepared.select("doc", "text", "learn").mapInArrow(add_up, schema).withColumn("row", F.monotonically_increasing_id())
     summed.write.option("compression", "zstd").parquet(f"{base}/documents")
     summed = spark.read.parquet(f"{base}/documents")
     rare_words = summed.select("row", F.explode("words").alias("word")).join(words, "word").groupBy("row")
     rare_words = rare_words.agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"))
-    rare_grams = summed.select("row", F.explode("grams").alias("gram")).join(grams, "gram").groupBy("row").agg(F.sum("score").alias("more_score"))
-    both = summed.drop("words", "grams").join(rare_words, "row", "left").join(rare_grams, "row", "left")
-    both = both.na.fill(0, ["more_known", "more_base", "more_score"])
+    scores = add_scores(summed, answer(ask_shards(summed, shard_borders(grams, uses)), grams, uses))
+    both = summed.drop("words", "line").join(scores, "row").join(rare_words, "row", "left").na.fill(0, ["more_known", "more_base"])
     divisor = float(np.log10(tokens + SMOOTHING * (kinds + 1)))
     return both.select(
         F.struct(*[F.col("doc")[c].alias(c) for c in columns]).alias("doc"),
@@ -255,5 +396,5 @@ def score_documents(docs: DataFrame, learn: Column, columns: list[str], text_col
         (F.col("n_known") + F.col("more_known")).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.col("more_base") - F.col("n_tokens") * divisor).alias("base_score"),
-        (F.col("score") + F.col("more_score")).alias("score"),
+        "score",
     )

@@ -218,27 +218,39 @@ def test_byte_chances_sum_to_one_at_most(spark):
 
 def chance(texts: list[bytes], context: bytes, byte: int) -> float:
     """Chance of a byte after a context, by counting in whole texts."""
-    grams = Counter(t[i - 6 : i + 1] for t in texts for i in range(6, len(t)))
-    below = 1 / 256
-    for order in range(7):
-        level = grams if order == 6 else Counter(g[-order - 1 :] for g in {g[-order - 2 :] for g in grams})
-        after = {g[-1]: n for g, n in level.items() if g[:-1] == context[6 - order :]}
-        if after:
-            below = (max(after.get(byte, 0) - 0.75, 0) + 0.75 * len(after) * below) / sum(after.values())
-    return below
-
-
-@pytest.mark.parametrize("held", [1 << 20, 30, 0])
-def test_scores_follow_contexts_across_words_and_forget_none(spark, monkeypatch, held):
-    monkeypatch.setattr(ppm, "FREQUENT", held)
+    every = {order: Counter(t[i - order : i + 1] for t in texts for i in range(6, len(t))) for order in (6, 2)}
+    result, excluded, grams = 1.0, set(), every[6]
+    for order in range(6, -1, -1):
+        grams = every.get(order) or Counter(g[1:] for g in grams)
+        after = {g[-1]: n for g, n in grams.items() if g[:-1] == context[6 - order :]}
+        left = {b: n for b, n in after.items() if b not in excluded}
+        if byte in left:
+            return result * (left[byte] - 0.75) / sum(left.values())
+        if left:
+            result *= 0.75 * len(left) / sum(left.values())
+        excluded |= set(after)
+    return result / (256 - len(excluded))
+
+
+@pytest.mark.parametrize(("shard", "piece"), [(1 << 20, 1 << 23), (3, 10)])
+def test_scores_exclude_what_longer_contexts_have_seen(spark, monkeypatch, shard, piece):
+    monkeypatch.setattr(ppm, "SHARD_GRAMS", shard)
+    monkeypatch.setattr(ppm, "SLICE_BYTES", piece)
     texts = ["the old bridge by the river", "a stone by the old garden", "the old bridge", "bridge old the", "by the rivers", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc.doc_id: r.score for r in ppm.score_documents(rows, F.col("doc_id") < 2, ["doc_id"]).collect()}
     padded = [b"\n" * 6 + (t or "").encode() + b"\n" for t in texts]
+    grams = np.concatenate([x for t in padded[:2] for x in ppm.grams_of(t[6:], 6)])
+    short = np.unique(np.concatenate([x for t in padded[:2] for x in ppm.grams_of(t[6:], 2)]), return_counts=True)
+    levels = ppm.all_levels(*np.unique(grams, return_counts=True), ppm.short_levels(*short))
+    for context in (b"by the", b"\n\n\n\n\n\n", b"xyzold", b"zzzzzz"):
+        after = np.arange(256) | sum(b << 8 * (i + 1) for i, b in enumerate(context))
+        expected = [chance(padded[:2], context, b) for b in range(256)]
+        assert 10 ** ppm.log_chances(levels, after) == pytest.approx(expected)
+        assert sum(expected) == pytest.approx(1)
+    found = {r.doc.doc_id: r.score for r in ppm.score_documents(rows, F.col("doc_id") < 2, ["doc_id"]).collect()}
     for i, text in enumerate(padded):
-        assert found[i] == pytest.approx(sum(np.log10(chance(padded[:2], text[k - 6 : k], text[k])) for k in range(6, len(text))))
+        assert found[i] == pytest.approx(sum(np.log10(chance(padded[:2], text[k - 6 : k], text[k])) for k in range(6, len(text))), rel=1e-6)
     assert found[2] > found[3] + 1
-    assert sum(chance(padded[:2], b"by the", b) for b in range(256)) == pytest.approx(1)
 
 
 def test_grades_separate_held_out_documents(spark):

@@ -54,9 +54,11 @@ DISCOUNT = 0.75
 #: Different grams in a shard, roughly.
 SHARD_GRAMS = 1 << 20
 #: Bytes of the documents that ask for scores together.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 25
+#: Bytes that a task turns into grams, or compresses, at once.
+PIECE_BYTES = 1 << 22
 #: Upper bound on the words that every task holds; the others are joined.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 18
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 1 << 18
 #: Stands for the end of a document; no word contains it.
@@ -78,8 +80,8 @@ def line_of(words: list[bytes]) -> bytes:
 def grams_of(line: bytes, order: int) -> Iterator[np.ndarray]:
     """The gram of each byte: the byte in the lowest 8 bits, the nearest byte of its context in the highest."""
     data = np.frombuffer(END * order + line, np.uint8)
-    for at in range(0, len(line), SLICE_BYTES):
-        part = data[at : at + SLICE_BYTES + order].astype(np.int64)
+    for at in range(0, len(line), PIECE_BYTES):
+        part = data[at : at + PIECE_BYTES + order].astype(np.int64)
         grams = part[order:].copy()
         for back in range(1, order + 1):
             grams |= part[order - back : len(part) - back] << 8 * (order + 1 - back)
@@ -143,6 +145,32 @@ def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return places, table[places] == wanted
 
 
+class Scores:
+    """Scores of grams by a scrambled form of each gram, whose first bits give its place but for a few steps."""
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        scrambled = self.scramble(grams)
+        order = np.argsort(scrambled)
+        self.grams, self.scores = scrambled[order], scores[order].astype(np.float64)
+        bits = len(grams).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.grams, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    @staticmethod
+    def scramble(grams: np.ndarray) -> np.ndarray:
+        return grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    def total(self, grams: np.ndarray) -> float:
+        """Sum of the scores of grams that are all in the table."""
+        wanted = self.scramble(grams)
+        places = self.first[(wanted >> self.shift).view(np.int64)]
+        later = np.flatnonzero(self.grams[places] != wanted)
+        while len(later):
+            places[later] += 1
+            later = later[self.grams[places[later]] != wanted[later]]
+        return float(self.scores[places].sum())
+
+
 class Level:
     """All contexts of one length: what followed them, and how much of the next shorter context that excludes."""
 
@@ -252,31 +280,40 @@ def ask_shards(lines: DataFrame, borders: np.ndarray) -> DataFrame:
         for a, b in pairwise([*starts, len(grams)]):
             yield int(shards[a]), number, pack_sorted(grams[a:b]), None if counts is None else pack(counts[a:b])
 
-    def asked(number: int, learned: list[np.ndarray], others: list[np.ndarray]) -> pa.RecordBatch:
-        none = np.zeros(0, np.int64)
-        grams, counts = np.unique(np.concatenate([none, *learned]), return_counts=True)
-        every = np.union1d(grams, np.concatenate([none, *others])) if others else grams
-        rows = [*dealt(-1, grams, counts), *dealt(number, every, None)]
+    def asked(number: int, counts: Counts) -> pa.RecordBatch:
+        grams, uses = counts.total()
+        learned = uses > 0
+        rows = [*dealt(-1, grams[learned], uses[learned]), *dealt(number, grams, None)]
         types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
         columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
         return pa.RecordBatch.from_arrays(columns, ["shard", "slice", "grams", "counts"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, learned, others, waiting = None, [], [], 0
+        current, counts, waiting, size = None, Counts(), {True: [], False: []}, 0
+
+        def count_waiting() -> None:
+            for learn, parts in waiting.items():
+                if parts:
+                    grams, uses = np.unique(np.concatenate(parts), return_counts=True)
+                    counts.add(grams, uses * learn)
+                    parts.clear()
+
         for batch in batches:
             for number, learn, line in zip(*(batch.column(c) for c in ("slice", "learn", "line")), strict=True):
-                if waiting and number.as_py() != current:
-                    yield asked(current, learned, others)
-                    learned, others, waiting = [], [], 0
-                current = number.as_py()
+                if number.as_py() != current:
+                    count_waiting()
+                    if counts.parts:
+                        yield asked(current, counts)
+                    current, counts, size = number.as_py(), Counts(), 0
                 for grams in grams_of(line.as_py(), ORDER):
-                    (learned if learn.as_py() else others).append(grams)
-                    waiting += len(grams)
-                    if waiting > 2 * SLICE_BYTES:
-                        yield asked(current, learned, others)
-                        learned, others, waiting = [], [], 0
-        if waiting:
-            yield asked(current, learned, others)
+                    waiting[learn.as_py()].append(grams)
+                    size += len(grams)
+                    if size > PIECE_BYTES:
+                        count_waiting()
+                        size = 0
+        count_waiting()
+        if counts.parts:
+            yield asked(current, counts)
 
     return lines.select("slice", "learn", "line").mapInArrow(ask, schema)
 
@@ -297,12 +334,37 @@ def answer(questions: DataFrame, grams: np.ndarray, counts: np.ndarray) -> DataF
                     continue
                 if levels is None:
                     levels, learned = all_levels(*learned.total(), short), None
-                scores = pack(log_chances(levels, grams).astype(np.float32))
-                yield pa.RecordBatch.from_pylist([{"slice": number.as_py(), "shard": current, "grams": packed.as_py(), "scores": scores}], made)
+                # Many grams have the same score: each different one is sent once.
+                values, which = np.unique(log_chances(levels, grams).astype(np.float32), return_inverse=True)
+                row = {"slice": number.as_py(), "grams": packed.as_py(), "scores": pack(values), "which": pack(which.astype(np.uint32))}
+                yield pa.RecordBatch.from_pylist([row], made)
 
-    made = pa.schema([("slice", pa.int64()), ("shard", pa.int32()), ("grams", pa.binary()), ("scores", pa.binary())])
+    made = pa.schema([("slice", pa.int64()), ("grams", pa.binary()), ("scores", pa.binary()), ("which", pa.binary())])
     in_order = questions.repartition("shard").sortWithinPartitions("shard", "slice")
-    return in_order.mapInArrow(answered, "slice long, shard int, grams binary, scores binary")
+    return in_order.mapInArrow(answered, "slice long, grams binary, scores binary, which binary")
+
+
+def pack_lines(lines: DataFrame) -> DataFrame:
+    """``rows`` and ``lines`` of each slice, compressed together."""
+
+    def packed(number: int, rows: list[int], lines: list[bytes]) -> pa.RecordBatch:
+        text = zstandard.ZstdCompressor(level=3).compress(b"".join(lines))
+        return pa.RecordBatch.from_pydict({"slice": [number], "rows": [pack_sorted(np.array(rows, np.int64))], "lines": [text]})
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, rows, lines, size = None, [], [], 0
+        for batch in batches:
+            for number, row, line in zip(*(batch.column(c).to_pylist() for c in ("slice", "row", "line")), strict=True):
+                if rows and (number != current or size > PIECE_BYTES):
+                    yield packed(current, rows, lines)
+                    rows, lines, size = [], [], 0
+                current, size = number, size + len(line)
+                rows.append(row)
+                lines.append(line)
+        if rows:
+            yield packed(current, rows, lines)
+
+    return lines.select("slice", "row", "line").mapInArrow(collect, "slice long, rows binary, lines binary")
 
 
 def add_scores(lines: DataFrame, answers: DataFrame) -> DataFrame:
@@ -311,24 +373,34 @@ def add_scores(lines: DataFrame, answers: DataFrame) -> DataFrame:
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts, table = None, [], None
         for batch in batches:
-            rows, sums = [], []
-            for number, _, packed, scores, row, line in zip(*batch.columns, strict=True):
+            for number, grams, scores, which, rows, text in zip(*batch.columns, strict=True):
                 if number.as_py() != current:
                     current, parts, table = number.as_py(), [], None
-                if not row.is_valid:
-                    parts.append((unpack_sorted(packed.as_py()), unpack(scores.as_py(), np.float32)))
+                if not rows.is_valid:
+                    parts.append((unpack_sorted(grams.as_py()), unpack(scores.as_py(), np.float32)[unpack(which.as_py(), np.uint32)]))
                     continue
                 if table is None:
-                    grams, values = (np.concatenate(x) for x in zip(*parts, strict=True))
-                    order = np.argsort(grams, kind="stable")
-                    table, parts = (grams[order], values[order].astype(np.float64)), []
-                rows.append(row.as_py())
-                sums.append(sum(float(table[1][np.searchsorted(table[0], x)].sum()) for x in grams_of(line.as_py(), ORDER)))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(sums, pa.float64())], ["row", "score"])
+                    table, parts = Scores(*(np.concatenate(x) for x in zip(*parts, strict=True))), []
+                # A line holds its end only as its last byte.
+                found = zstandard.ZstdDecompressor().decompress(text.as_py()).split(END)[:-1]
+                sums = [sum(map(table.total, grams_of(line + END, ORDER))) for line in found]
+                yield pa.RecordBatch.from_arrays([pa.array(unpack_sorted(rows.as_py())), pa.array(sums, pa.float64())], ["row", "score"])
+
+    both = answers.unionByName(pack_lines(lines), allowMissingColumns=True)
+    in_order = both.repartition("slice").sortWithinPartitions("slice", F.col("rows").isNotNull())
+    return in_order.select("slice", "grams", "scores", "which", "rows", "lines").mapInArrow(added, "row long, score double")
+
 
-    both = answers.unionByName(lines.select("slice", "row", "line"), allowMissingColumns=True)
-    in_order = both.repartition("slice").sortWithinPartitions("slice", F.col("shard").asc_nulls_last())
-    return in_order.select("slice", "shard", "grams", "scores", "row", "line").mapInArrow(added, "row long, score double")
+def most_frequent(words: DataFrame) -> DataFrame:
+    """The words with the most occurrences in training documents, ``FREQUENT`` at most."""
+    step = F.floor(F.log2("count") * 8)
+    least, rows = None, 0
+    for r in sorted(words.where("count > 0").groupBy(step.alias("step")).count().collect(), reverse=True):
+        rows += r["count"]
+        if rows > FREQUENT:
+            break
+        least = r["step"]
+    return words.where(F.lit(False) if least is None else (F.col("count") > 0) & (step >= least))
 
 
 def score_documents(docs: DataFrame, learn: Column, columns: list[str], text_col: str = "text") -> DataFrame:
@@ -349,8 +421,7 @@ def score_documents(docs: DataFrame, learn: Column, columns: list[str], text_col
     words = counts.where("word IS NOT NULL").select("word", F.col("n").alias("count"))
     tokens, kinds = (x or 0 for x in words.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first())
     words = words.select("word", "count", F.log10(F.col("count") + SMOOTHING).alias("base"), (F.col("count") > 0).cast("long").alias("known"))
-    # At most FREQUENT words have this share of all tokens.
-    common = words.where((F.col("count") * FREQUENT >= tokens) & (F.col("count") > 0)).toArrow()
+    common = most_frequent(words).toArrow()
     index = {w: i for i, w in enumerate(common.column("word").to_pylist())}
     common_words = spark.sparkContext.broadcast((index, common.column("base").to_numpy()))
     schema = doc_schema(prepared, "n_tokens long, n_known long, base double, words array<binary>, learn boolean, line binary, slice long")

@@ -235,7 +235,7 @@ def chance(texts: list[bytes], context: bytes, byte: int) -> float:
 @pytest.mark.parametrize(("shard", "piece"), [(1 << 20, 1 << 23), (3, 10)])
 def test_scores_exclude_what_longer_contexts_have_seen(spark, monkeypatch, shard, piece):
     monkeypatch.setattr(ppm, "SHARD_GRAMS", shard)
-    monkeypatch.setattr(ppm, "SLICE_BYTES", piece)
+    monkeypatch.setattr(ppm, "PIECE_BYTES", piece)
     texts = ["the old bridge by the river", "a stone by the old garden", "the old bridge", "bridge old the", "by the rivers", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     padded = [b"\n" * 6 + (t or "").encode() + b"\n" for t in texts]

@@ -117,7 +117,9 @@ def judge_records(messages: DataFrame, columns: list[str], dedupe: bool) -> Data
     for i, name in enumerate(_REASONS, start=1):
         code = code.when(reason == F.lit(name), F.lit(i))
     keep = list(dict.fromkeys((RECORD_KEY if dedupe else []) + columns))
-    narrowed = decode_messages(messages).select(*keep, code.alias("_code"))
+    # Only rejected records are shown with their payload; the others don't carry it through the shuffle.
+    shown = [F.when(reason.isNotNull(), F.col(c)).alias(c) if c == "payload" else F.col(c) for c in keep]
+    narrowed = decode_messages(messages).select(*shown, code.alias("_code"))
     if not dedupe:
         return narrowed
     return narrowed.groupBy(*keep).agg(F.max("_code").alias("_code"))

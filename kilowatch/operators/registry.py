@@ -56,17 +56,27 @@ def registry_validity_intervals(registry: DataFrame) -> DataFrame:
     )
 
 
-def readings_with_registry(readings: DataFrame, registry: DataFrame) -> DataFrame:
+#: Parts that each meter's readings are dealt into before they meet its registry versions.
+READING_SLICES = 16
+
+
+def readings_with_registry(readings: DataFrame, registry: DataFrame, columns: dict[str, str], how: str = "inner") -> DataFrame:
     """Attach to each reading the registry version valid at its time (as-of join).
 
-    A reading meets the few versions of its own meter, and the one whose
-    interval holds its time is kept. A hot meter's readings can be split over
-    tasks, as each part meets the same versions. Readings before a meter's
-    first version, or of unregistered meters, are dropped.
+    ``columns`` maps columns of ``registry_validity_intervals`` to their names in the result. A reading meets the few
+    versions of its own meter, and the one whose interval holds its time is kept. Readings are dealt into slices by
+    time and versions copied to each, so a meter with a third of all readings is spread over several tasks. Readings
+    before a meter's first version, or of unregistered meters, are dropped, or stay without a version if ``how`` is
+    ``left``.
     """
-    intervals = registry_validity_intervals(registry).select("meter_id", "valid_from", "valid_to", F.col("city").alias("registry_city"))
-    valid = (F.col("ts") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
-    return keyed_join(readings, intervals, ["meter_id"]).where(valid).drop("valid_from", "valid_to")
+    named = [F.col(c).alias(name) for c, name in columns.items()]
+    slices = F.explode(F.sequence(F.lit(0), F.lit(READING_SLICES - 1))).alias("_slice")
+    intervals = registry_validity_intervals(registry).select(
+        F.col("meter_id").alias("_meter"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), *named, slices
+    )
+    same = (F.col("meter_id") == F.col("_meter")) & (F.pmod(F.xxhash64("ts"), F.lit(READING_SLICES)).cast("int") == F.col("_slice"))
+    valid = (F.col("ts") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("ts") < F.col("_to")))
+    return readings.join(intervals, same & valid, how).drop("_meter", "_from", "_to", "_slice")
 
 
 def _strip(col):
@@ -76,7 +86,7 @@ def _strip(col):
 
 def registry_city_mismatch(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Readings whose city differs from the registry version valid at their time."""
-    joined = readings_with_registry(readings.select("meter_id", "ts", "city"), registry)
+    joined = readings_with_registry(readings.select("meter_id", "ts", "city"), registry, {"city": "registry_city"})
     same = F.lower(_strip(F.col("city"))) == F.lower(_strip(F.col("registry_city")))
     return (
         joined.where(~F.coalesce(same, F.lit(False)))

@@ -631,3 +631,42 @@ SELECT x.meter_id, x.hour_start, coalesce(v, mean) AS usage_kwh, v IS NOT NULL A
 FROM hours x LEFT JOIN delivered y ON x.meter_id = y.meter_id AND x.hour_start = y.hour_start
 LEFT JOIN means m ON x.meter_id = m.meter_id AND dayofweek(x.hour_start) = m.d AND hour(x.hour_start) = m.h
 """
+
+WINDOW_CORRECTIONS_SQL = READINGS_CTE + f"""
+, entries AS (
+    SELECT w AS window_end, unnest([{{'area': city, 'nation': false}}, {{'area': 'uk', 'nation': true}}]) AS a, usage_kwh,
+           make_timestamp(greatest(epoch_us(arrival_ts) // 60000000 + 1, (epoch_us(w) + 89999999) // 60000000) * 60000000) AS published_at
+    FROM (SELECT {_W15} AS w, * FROM readings)
+), steps AS (
+    SELECT window_end, a.area AS area, a.nation AS is_national, published_at, sum(CAST(usage_kwh AS DECIMAL(28,10))) AS kwh, count(*) AS n
+    FROM entries GROUP BY ALL
+)
+SELECT window_end, area, is_national, CAST(count(*) OVER so_far AS INT) AS version, published_at,
+       CAST(round_even(sum(kwh) OVER so_far, 4) AS DOUBLE) AS usage_kwh, CAST(sum(n) OVER so_far AS BIGINT) AS readings
+FROM steps WINDOW so_far AS (PARTITION BY window_end, area, is_national ORDER BY published_at)
+"""
+
+USAGE_ALERTS_SQL = READINGS_CTE + f"""
+, once AS (
+    SELECT *, {_HOUR} AS hour_start FROM readings
+    QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY arrival_ts, partition_id, offset_no) = 1
+), normal AS (
+    SELECT meter_id, dayofweek(h) AS d, hour(h) AS h, {_xsum('usage_kwh')} / count(*) AS normal_kwh
+    FROM (SELECT DISTINCT meter_id, hour_start::TIMESTAMP AS h, usage_kwh FROM usage_history WHERE usage_kwh IS NOT NULL) GROUP BY ALL
+), sums AS (
+    SELECT *, CAST(sum(CAST(usage_kwh AS DECIMAL(28,10))) OVER (
+        PARTITION BY meter_id, hour_start ORDER BY arrival_ts, partition_id, offset_no) AS DOUBLE) AS so_far
+    FROM once
+)
+SELECT s.meter_id, hour_start, arrival_ts AS alerted_at, so_far AS usage_kwh, normal_kwh
+FROM sums s JOIN normal n ON s.meter_id = n.meter_id AND dayofweek(hour_start) = n.d AND hour(hour_start) = n.h
+WHERE so_far > 2 * normal_kwh
+QUALIFY row_number() OVER (PARTITION BY s.meter_id, hour_start ORDER BY arrival_ts, partition_id, offset_no) = 1
+"""
+
+READING_FACTS_SQL = READINGS_CTE + _VERSIONS + _LATEST + """
+SELECT r.meter_id, r.ts, r.usage_kwh, r.substation_id, r.city, v.updated_at AS version_from, v.status,
+       v.substation_id AS registry_substation_id, s.region, s.capacity_kva
+FROM latest r ASOF LEFT JOIN versions v ON r.meter_id = v.meter_id AND r.ts >= v.updated_at
+LEFT JOIN substations s ON r.substation_id = s.substation_id
+"""

@@ -62,7 +62,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Uses the session's ``spark.checkpoint.dir`` (or a checkpoint folder set on
     the context). Only when neither is set, a new private folder is made and
-    registered as the checkpoint folder.
+    registered as the checkpoint folder. That works on a single machine alone; on a
+    cluster, whose executors couldn't see the folder, the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -70,6 +71,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="kilowatch-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from kilowatch.llm.text import doc_schema, slices, with_text
+from kilowatch.llm.text import doc_schema, release_memory, slices, with_text
 from kilowatch.session import new_work_dir
 
 LEAST = 50
@@ -48,6 +48,8 @@ BEFORE = LEAST - GRAM
 AROUND = 2 * LEAST - GRAM
 #: Bytes of text in a slice.
 SLICE_BYTES = 1 << 22
+#: Stretches whose anchors are looked for at a time, which bounds the memory this takes.
+BLOCK = 1 << 18
 #: Shards and buckets for each shuffle partition.
 SHARDS_PER_PARTITION = 4
 NO_KEY = 2**63 - 1
@@ -75,6 +77,27 @@ def loose(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[:-8], int.from_bytes(data[-8:], "little"), "zstd", asbytes=True), kind)
 
 
+def anchors_of(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors of the stretches that start at each byte marked ``inside``, each once, and their hashes."""
+    grams = data.astype(np.uint64)
+    for width in (1, 2, 4):
+        grams = grams[:-width] | (grams[width:] << np.uint64(8 * width))
+    hashes = grams[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (grams[8:] + np.uint64(0x7F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(29)
+    # The smallest hash of each stretch, the leftmost among equals: the position fills the low bits.
+    low = np.uint64(31)
+    best = (hashes >> low << low) | np.arange(len(hashes), dtype=np.uint64)
+    width, wanted = 1, BEFORE + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        best = np.minimum(best[:-step], best[step:])
+        width += step
+    chosen = (best[inside] & np.uint64(2**31 - 1)).astype(np.int64)
+    chosen = chosen[np.diff(chosen, prepend=-1) > 0]
+    return chosen, hashes[chosen]
+
+
 class Slice:
     """The texts of a slice as one array of bytes, with their anchors."""
 
@@ -88,30 +111,18 @@ class Slice:
 
     def find_anchors(self) -> None:
         """Set ``anchors``, positions in ascending order, and ``hashes``, one for each."""
-        n = len(self.data) - LEAST + 1
-        self.anchors, self.hashes = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        if n <= 0:
-            return
-        grams = self.data.astype(np.uint64)
-        for width in (1, 2, 4):
-            grams = grams[:-width] | (grams[width:] << np.uint64(8 * width))
-        hashes = grams[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (grams[8:] + np.uint64(0x7F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-        hashes ^= hashes >> np.uint64(29)
-        # The smallest hash of each stretch, the leftmost among equals: the position fills the low bits.
-        low = np.uint64(31)
-        best = (hashes >> low << low) | np.arange(len(hashes), dtype=np.uint64)
-        width, wanted = 1, BEFORE + 1
-        while width < wanted:
-            step = min(width, wanted - width)
-            best = np.minimum(best[:-step], best[step:])
-            width += step
-        inside = np.ones(n, bool)
+        count = max(len(self.data) - LEAST + 1, 0)
+        inside = np.ones(count, bool)
         for stop, size in zip(self.stops.tolist(), self.sizes.tolist(), strict=True):
             inside[max(stop - min(size, LEAST - 1), 0) : stop] = False
-        chosen = (best[:n][inside] & np.uint64(2**31 - 1)).astype(np.int64)
-        self.anchors = chosen[np.diff(chosen, prepend=-1) > 0]  # they never step back
-        self.hashes = hashes[self.anchors]
+        anchors, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for at in range(0, count, BLOCK):
+            chosen, found = anchors_of(self.data[at : at + BLOCK + LEAST - 1], inside[at : at + BLOCK])
+            anchors.append(chosen + at)
+            hashes.append(found)
+        every = np.concatenate(anchors)
+        first = np.diff(every, prepend=-1) > 0  # they never step back
+        self.anchors, self.hashes = every[first], np.concatenate(hashes)[first]
 
     def owners(self) -> np.ndarray:
         return np.searchsorted(self.stops, self.anchors, "right")
@@ -333,6 +344,7 @@ def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for at in range(batch.num_rows):
             yield tuple(column[at].as_py() for column in batch.columns)
+            release_memory()
 
 
 def batch_of(rows: list[tuple], names: list[str]) -> pa.RecordBatch:

@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from operator import itemgetter
 from zlib import crc32
@@ -33,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.llm.text import LOWER, slices, with_text
+from kilowatch.llm.text import LOWER, release_memory, slices, with_text
 
 #: Labelled documents that the model is fitted on, about.
 SAMPLE_ROWS = 16_000
@@ -42,7 +41,7 @@ GRADES = 3
 PLACES = 1 << 18
 #: Strength of the pull of weights towards zero, and number of descent steps.
 RIDGE, STEPS = 1e-3, 100
-#: Words whose features a Python worker remembers.
+#: Words whose features a task remembers.
 CACHED_WORDS = 1 << 17
 
 #: Bytes of letters, digits and characters beyond ASCII; the table turns all others into spaces.
@@ -68,17 +67,11 @@ class Features(dict):
         return found
 
 
-@lru_cache(maxsize=1)
-def features() -> Features:
-    """A Python worker keeps what it has hashed between tasks."""
-    return Features()
-
-
-def feature_places(text: bytes) -> np.ndarray:
-    """Distinct feature places of a whole text."""
+def feature_places(text: bytes, features: Features) -> np.ndarray:
+    """Distinct feature places of a whole text. ``features`` keeps those of its words for the next texts."""
     tokens = text.split()
     distinct = set(tokens)
-    found = list(map(features().__getitem__, distinct))
+    found = list(map(features.__getitem__, distinct))
     places = set(chain.from_iterable(found))
     for pattern, count in Counter(map(itemgetter(0), found)).items():
         places.add((31 * pattern + (len(distinct) // count).bit_length()) % PLACES)
@@ -136,8 +129,9 @@ def fit_grades(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_
     known = texts.join(F.broadcast(sample), "doc_id").select("grade", "text")  # at most about SAMPLE_ROWS pairs of numbers
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = Features()
         for batch in slices(batches, 1 << 22):
-            found = [feature_places(t).tobytes() for t in batch.column("text").to_pylist()]
+            found = [feature_places(t, features).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(found, pa.binary())], ["grade", "places"])
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +155,13 @@ def grade(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], columns: list[s
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")
-    def reach(texts: pa.Array) -> pa.Array:
-        weights, thresholds = held.value
-        scores = np.array([weights[feature_places(t.as_py())].sum() for t in texts])
-        return pa.array(list(chances(scores, thresholds)), pa.list_(pa.float64()))
+    def reach(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        (weights, thresholds), features = held.value, Features()
+        for texts in batches:
+            scores = np.array([weights[feature_places(t.as_py(), features)].sum() for t in texts])
+            yield pa.array(list(chances(scores, thresholds)), pa.list_(pa.float64()))
+        features.clear()
+        release_memory()
 
     graded_docs = with_text(docs, text_col, columns).select("doc", reach("text").alias("reaches"))
     expected = F.aggregate("reaches", F.lit(0.0), lambda total, chance: total + chance)

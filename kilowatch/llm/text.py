@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +30,13 @@ def doc_schema(prepared: DataFrame, fields: str) -> StructType:
     return StructType([StructField("doc", prepared.schema["doc"].dataType), *StructType.fromDDL(fields).fields])
 
 
+def release_memory() -> None:
+    """Give back what a Python worker has freed: it lives on between tasks, beside those of other operators."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):  # only some C libraries offer it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of one slice take about ``most_bytes``, or are a single text."""
     for batch in batches:
@@ -35,3 +44,4 @@ def slices(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.Re
         step = max(1, most_bytes // max(sizes, 1))
         for at in range(0, batch.num_rows, step):
             yield batch.slice(at, step)
+    release_memory()

@@ -12,6 +12,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -319,3 +320,14 @@ def test_broken_markup_takes_linear_time():
             html_text.Page(html).text(None)
         sizes[n] = time.process_time() - start
     assert sizes[100_000] < 15 * sizes[20_000]
+
+
+def test_anchors_do_not_depend_on_how_many_are_found_at_a_time(monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(97, 100, size).astype(np.uint8).tobytes() for size in (0, 49, 50, 700, 3000, 12)] + [b"a" * 900]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), pa.array(range(len(texts)), pa.int64())], ["text", "key"])
+    whole = passages.Slice(batch)
+    for block in (1, 64, 701):
+        monkeypatch.setattr(passages, "BLOCK", block)
+        parts = passages.Slice(batch)
+        assert parts.anchors.tolist() == whole.anchors.tolist() and parts.hashes.tolist() == whole.hashes.tolist()

@@ -16,6 +16,7 @@ from kilowatch.sources import storage
 from kilowatch.sources.tables import read_messages
 from kilowatch.streaming import jobs, kept
 from kilowatch.streaming.sources import message_stream, stream_readings
+from tests.rows import readings
 
 AREAS = ["london", "birmingham", "manchester", "glasgow"]
 
@@ -194,3 +195,10 @@ def test_quarantine_and_changelog_tables_are_idempotent(spark, sf001, scratch):
     assert quarantine.count() == quarantine.select("partition_id", "offset_no").distinct().count() > 0
     changelog = spark.read.parquet(f"{scratch}/usage_changelog")
     assert changelog.count() == changelog.select("batch_start", "city").distinct().count() > 0
+
+
+def test_a_stored_date_gets_one_file_however_many_tasks_write(spark, scratch):
+    rows = readings(spark, [(datetime.datetime(2024, 1, 1 + i % 2, 12), f"R${i}", 0.5, "Leeds", 240.0, 230.0) for i in range(64)])
+    T.archive_job(spark, rows.repartition(8), scratch)
+    for day in ("2024-01-01", "2024-01-02"):
+        assert len([f for f in os.listdir(f"{scratch}/readings/reading_date={day}") if f.endswith(".parquet")]) == 1

@@ -202,3 +202,11 @@ def test_a_stored_date_gets_one_file_however_many_tasks_write(spark, scratch):
     T.archive_job(spark, rows.repartition(8), scratch)
     for day in ("2024-01-01", "2024-01-02"):
         assert len([f for f in os.listdir(f"{scratch}/readings/reading_date={day}") if f.endswith(".parquet")]) == 1
+
+
+def test_archived_dates_are_chosen_without_a_join(spark, scratch):
+    days = readings(spark, [(datetime.datetime(2024, 1, d, 12), f"R${d}", 0.5, "Leeds", 240.0, 230.0) for d in (1, 2, 3)])
+    T.archive_job(spark, days, scratch)
+    chosen = T.archive_of_dates(spark, days.where("meter_id = 'R$2'"), scratch)
+    assert [r.meter_id for r in chosen.collect()] == ["R$2"]
+    assert "Join" not in chosen._jdf.queryExecution().optimizedPlan().toString()

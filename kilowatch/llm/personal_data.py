@@ -10,7 +10,8 @@ The trees learn from spans that a rule can judge: what follows a credential's na
 or has the form of an access key is one, a checked card or telephone number is private, and ordinary words, numbers
 that fail their check digit and short numbers are harmless. Every example is shown
 a second time without its surroundings, so that the format alone has to do as well
-and keys are found where nothing announces them. Scores are calibrated on spans
+and keys are found where nothing announces them. All documents teach: examples that
+look the same to the trees are one row with a weight. Scores are calibrated on spans
 held out from learning: a kind's threshold is the lowest at which nearly all
 held-out spans above it are personal. The finished trees are one SQL expression.
 
@@ -54,8 +55,8 @@ KEYS = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{30,}$"
 CREDENTIAL = r"""(?i)(?:password|passwd|pwd|secret|token|api[_-]?key)["']?\s*[=:]\s*["']?$"""
 #: Characters on each side of a span that features look at.
 AROUND = 24
-#: Documents that the trees learn from, about, and one in how many ordinary words in them.
-SAMPLE_DOCS, SAMPLE_WORDS = 5_000, 50
+#: How many ordinary words weigh as much as one other example; texts hold so many that they would drown the rest.
+WORDS_PER_EXAMPLE = 50
 #: Share of personal spans among held-out ones above a threshold, and the fewest that prove it.
 PRECISION, PROOF = 0.95, 20
 
@@ -157,16 +158,17 @@ def features(span: Column, kind: str) -> Column:
     return F.struct(*[values[f].cast("double").alias(f) for f in FEATURES], F.lit(kind).alias("kind"))
 
 
-def examples(docs: DataFrame, id_col: str) -> DataFrame:
-    """Spans that a rule can judge, from a sample of about ``SAMPLE_DOCS`` documents: features, ``kind`` and ``label``."""
-    share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
-    place = F.pmod(F.xxhash64(id_col, "text"), F.lit(1_000_000))
-    df = docs.where(place < round(share * 1_000_000)).select("text")
+def examples(docs: DataFrame) -> DataFrame:
+    """Spans that a rule can judge, from all documents: features, ``kind``, ``label`` and whether they are ``held_out``.
+
+    Equal ones are one row with a ``weight``, their number; ordinary words count for less.
+    """
+    df = docs.select("text")
     for name, pattern in (PROPOSED | {"word": WORDS}).items():
         df = find(df, "text", pattern, name)
 
     def judged(kind: str, spans: str, label: Column) -> DataFrame:
-        return df.select(F.explode(spans).alias("s")).select(features(F.col("s"), kind).alias("f"), label.alias("label"), F.xxhash64("s.match").alias("hash"))
+        return df.select(F.explode(spans).alias("s")).select(features(F.col("s"), kind).alias("f"), label.alias("label"), (F.pmod(F.xxhash64("s.match"), F.lit(4)) == 0).alias("held_out"), F.lit(1 / WORDS_PER_EXAMPLE if spans == "word" else 1.0).alias("weight"))
 
     match = F.col("s.match")
     digits = F.length(digits_of(match))
@@ -174,10 +176,13 @@ def examples(docs: DataFrame, id_col: str) -> DataFrame:
     private = F.when(passes("card", match) | F.col("s.before").rlike(r"\+ ?$") & digits.between(8, 15), 1).when((digits < 7) | (digits >= 16), 0)
     found = reduce(DataFrame.unionByName, [
         judged("secret", "secret", announced), judged("number", "number", private),
-        judged("secret", "word", F.lit(0)).where(F.pmod("hash", F.lit(SAMPLE_WORDS)) == 0),
+        judged("secret", "word", F.lit(0)),
     ]).where("label is not null")
     bare = F.struct(*[F.lit(0.0).alias(f) if f in CONTEXT else F.col(f"f.{f}") for f in FEATURES], F.col("f.kind"))
-    return found.select(F.explode(F.array("f", bare)).alias("f"), "label", "hash").select("f.*", "label", "hash")
+    kinds = found.groupBy("f", "label", "held_out", "weight").agg(F.count("*").alias("spans"))
+    each = kinds.select(F.explode(F.array("f", bare)).alias("f"), "label", "held_out", "weight", "spans")
+    sums = F.sum(F.col("weight") * F.col("spans")).alias("weight")
+    return each.groupBy("f", "label", "held_out").agg(sums).select("f.*", "label", "held_out", "weight")
 
 
 def tree_sql(node) -> str:
@@ -194,22 +199,21 @@ def score_sql(model: GBTClassificationModel) -> str:
     return " + ".join(f"{weight!r}D * {tree_sql(tree._call_java('rootNode'))}" for weight, tree in trees)
 
 
-def learn(docs: DataFrame, id_col: str = "doc_id") -> tuple[str, dict[str, float]]:
-    """Fit and calibrate on ``docs`` (``text`` and the key): the score's expression and a threshold for each kind."""
-    labelled = examples(docs, id_col).persist()
-    held_out = F.pmod("hash", F.lit(4)) == 0
-    known, test = labelled.where(~held_out), labelled.where(held_out)
+def learn(docs: DataFrame) -> tuple[str, dict[str, float]]:
+    """Fit and calibrate on the ``text`` of all ``docs``: the score's expression and a threshold for each kind."""
+    labelled = examples(docs).persist()
+    known, test = labelled.where("not held_out"), labelled.where("held_out")
     if known.select("label").distinct().count() < 2:
         labelled.unpersist()
         return "0D", {}
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
-    model = GBTClassifier(labelCol="label", maxDepth=3, maxIter=10, seed=7).fit(rows.select("features", "label"))
+    model = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=3, maxIter=10, seed=7).fit(rows.select("features", "label", "weight"))
     score = score_sql(model)
     # Few different scores exist, one for each combination of leaves.
-    scored = test.select("kind", "label", F.struct(*FEATURES).alias("f")).select("kind", "label", F.round(F.expr(score), 2).alias("score"))
-    counts = scored.groupBy("kind", "score").agg(F.sum("label").alias("personal"), F.count("*").alias("all"))
+    scored = test.select("kind", "label", "weight", F.struct(*FEATURES).alias("f")).select("kind", "label", "weight", F.round(F.expr(score), 2).alias("score"))
+    counts = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("weight")).alias("personal"), F.sum("weight").alias("all"))
     thresholds: dict[str, float] = {}
-    sums: dict[str, tuple[int, int]] = {}
+    sums: dict[str, tuple[float, float]] = {}
     for kind, value, personal, count in counts.orderBy(F.desc("score")).collect():
         right, total = sums.get(kind, (0, 0))
         sums[kind] = right, total = right + personal, total + count
@@ -219,16 +223,16 @@ def learn(docs: DataFrame, id_col: str = "doc_id") -> tuple[str, dict[str, float
     return score, thresholds
 
 
-def personal_spans(docs: DataFrame, columns: list[str] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def personal_spans(docs: DataFrame, columns: list[str] | None = None, text_col: str = "text") -> DataFrame:
     """Search every whole text: ``doc`` (the given columns), the checked spans as arrays ``email``, ``ip``, ``card`` and
     ``phone``, and the judged ones as ``number`` and ``secret``. Each span has ``start``, ``end`` and ``match``."""
     names = docs.columns if columns is None else columns
     texts = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"), F.col(f"`{id_col}`").alias("key"),
+        F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"),
         F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"),
     )
-    score, thresholds = learn(texts.select("key", "text"), "key")
-    df = with_checked(texts.select("doc", "text"))
+    score, thresholds = learn(texts.select("text"))
+    df = with_checked(texts)
     for kind, pattern in PROPOSED.items():
         if kind not in thresholds:
             df = df.withColumn(kind, F.filter("email", lambda _: F.lit(False)))

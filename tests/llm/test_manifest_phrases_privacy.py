@@ -161,6 +161,13 @@ def test_judged_spans_find_keys_that_nothing_announces(spark):
     assert not any(got[1000 + i] for i in range(300))
 
 
+def test_every_document_teaches(spark):
+    # Made-up credentials.
+    docs = spark.range(7000).select(F.concat(F.lit("password=abc12345x"), "id").alias("text"))
+    learned = personal_data.examples(docs).where("kind = 'secret' and label = 1")
+    assert learned.agg(F.sum("weight")).first()[0] == 2 * 7000  # with and without what stands around
+
+
 def test_redaction_and_queries_on_odd_tables(spark, odd):
     docs = spark.createDataFrame([(1, "é mail a.b@c.de or 10.0.0.1")], "doc_id long, text string")
     found = personal_data.personal_spans(docs).select(personal_data.redacted(F.col("doc.text"), list(FORMATS)).alias("text")).first()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from kilowatch.plans import reports, totals, windows
+from kilowatch.plans import ingest, reports, totals, windows
 
 
 def _plan(df) -> str:
@@ -47,3 +47,10 @@ def test_sessions_read_the_readings_once(spark, sf001):
     # Record key, (meter, hour) for the ordered pass, and meter for stitching
     # fragments; the final (meter, session start) aggregate reuses the last.
     assert final.count("Exchange hashpartitioning") == 3
+
+
+def test_fields_are_cleaned_without_gathering_records_where_they_are_read(spark, sf001):
+    """A task that reads a file sends its records on; only the task of their keys looks for copies."""
+    plan = ingest.clean_fields(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan
+    assert "Aggregate" not in plan[plan.index("Exchange"):]

@@ -90,7 +90,7 @@ def publish(spark: SparkSession, location: str, version: int, after: int, until:
     newest = F.max_by(F.struct("version", "published_at", "kwh", "kwh_rest", "readings"), "version").alias("_newest")
     LATEST.update(
         results.withColumn("bucket", hour_of("window_end")), location, version,
-        lambda both: both.groupBy("bucket", *RESULT).agg(newest).select("bucket", *RESULT, "_newest.*"),
+        lambda both: both.groupBy("bucket", *RESULT).agg(newest).select("bucket", *RESULT, "_newest.*"), hold=False,
     )
     last = results.agg(F.max(minute)).first()[0]
     results.unpersist()

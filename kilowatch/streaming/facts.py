@@ -47,7 +47,7 @@ def update_facts(readings: DataFrame, registry: DataFrame, substations: DataFram
         return join_dimension(readings_with_registry(latest, registry, FROM_REGISTRY, "left"), stations, "substation_id")
 
     empty = {c: F.lit(None) for c in ("version_from", "status", "registry_substation_id", "region", "capacity_kva")}
-    FACTS.update(readings.withColumns(empty).withColumn("bucket", F.date_format("ts", "yyyy-MM-dd")), location, version, merge, stale)
+    FACTS.update(readings.withColumns(empty).withColumn("bucket", F.date_format("ts", "yyyy-MM-dd")), location, version, merge, stale, hold=False)
     KNOWN.update(changed.withColumn("bucket", meter_bucket(F.col("meter_id")).cast("string")), location, version, lambda rows: rows)
     changed.unpersist()
 

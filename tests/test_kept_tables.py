@@ -194,3 +194,33 @@ def test_an_outage_crosses_the_hour_and_ends_after_a_minute(spark):
     stations = spark.createDataFrame([("ss1", "London")], "substation_id string, city string")
     got = [(str(r.outage_start)[11:], r.cut_readings, r.meters, r.total_cut) for r in substation_outages(cuts, stations).orderBy("outage_start").collect()]
     assert got == [("10:59:30", 4, 2, 6.0), ("11:02:09.900000", 1, 1, 1.5)]
+
+
+def test_a_micro_batch_is_read_once(spark, tmp_path):
+    """However often a job uses its records, the source delivers them a single time."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def delivered(row):
+        seen.add(1)
+        return row
+
+    rows = [(o % 3, o, t("2026-03-02 07:00:00"), "m", "x", "readings") for o in range(200)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(delivered), MESSAGE_SCHEMA)
+    counts = []
+    state.once(lambda records, version: counts.extend([records.count(), records.distinct().count()]), str(tmp_path))(batch, 0)
+    assert counts == [200, 200]
+    assert seen.value == 200
+
+
+def test_changes_of_a_kept_table_are_worked_out_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def made(number):
+        seen.add(1)
+        return number, f"b{number % 2}"
+
+    table = state.KeptTable("numbers", "number long")
+    changes = spark.createDataFrame(spark.sparkContext.parallelize(range(50), 2).map(made), "number long, bucket string")
+    assert table.update(changes, str(tmp_path), 1) == {"b0", "b1"}
+    assert sorted(r.number for r in table.read(spark, str(tmp_path), 1).collect()) == list(range(50))
+    assert seen.value == 50

@@ -164,8 +164,11 @@ def shared_tags(rows: pa.Table) -> pa.Table:
     return pa.table({"slice": rows.column("slice"), "bucket": rows.column("bucket"), "tags": pa.array(found, pa.binary())})
 
 
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Positions ordered by the ``LEAST`` bytes (at least) that follow them."""
+def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Positions ordered by the ``LEAST`` bytes (at least) that follow them.
+
+    Also the rank of each position by fewer bytes, the last that sorting went through, and how many these are.
+    """
     size, width = len(text), 7
     padded = np.concatenate([text, np.zeros(width, text.dtype)]).astype(np.int64)
     ranks = np.zeros(size, np.int64)
@@ -175,14 +178,14 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     while width < LEAST:
         ordered = ranks[order]
         ranks[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
-        joined = ranks
+        joined, shorter, length = ranks, ranks, width
         for i in range(1, 63 // bits):  # as many ranks in a row as fit into a number
             following = np.zeros_like(ranks)
             following[: max(size - i * width, 0)] = ranks[i * width :]
             joined = joined << bits | following
         ranks, width = joined, width * (63 // bits)
         order = np.argsort(ranks)
-    return order
+    return order, shorter, length
 
 
 def equal_groups(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,20 +193,21 @@ def equal_groups(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     ``source`` is the backward step read the other way: the row of the suffix that is one byte shorter. Two
     neighbours that begin with the same byte part at length ``l + 1`` if their sources part at length ``l``.
+    Sorting has told already which neighbours part at its shorter lengths, so the steps begin after these.
     The text ends with ``OUTSIDE``. Groups hold for suffixes that have ``LEAST`` bytes before the next ``OUTSIDE``;
     this byte sorts last, so the others can be left aside as soon as they reach it.
     """
-    order = suffix_order(text)
+    order, shorter, known = suffix_order(text)
     row = np.empty_like(order)
     row[order] = np.arange(len(order))
     source = row[np.minimum(order + 1, len(order) - 1)].astype(np.int32)
     ends = np.where(text == OUTSIDE, np.arange(len(text)), len(text))
     room = (np.minimum.accumulate(ends[::-1])[::-1] - np.arange(len(text)))[order]
-    first = text[order]
-    parted = np.concatenate([[True], first[1:] != first[:-1]])
-    together = np.flatnonzero(~parted & (room > 1))
+    ranks = shorter[order]
+    parted = np.concatenate([[True], ranks[1:] != ranks[:-1]])
+    together = np.flatnonzero(~parted & (room > known))
     left, right, room = source[together - 1], source[together], room[together]
-    for length in range(2, LEAST + 1):
+    for length in range(known + 1, LEAST + 1):
         groups = np.cumsum(parted, dtype=np.int32)
         apart = groups[right] != groups[left]
         if not apart.any():

@@ -331,3 +331,13 @@ def test_anchors_do_not_depend_on_how_many_are_found_at_a_time(monkeypatch):
         monkeypatch.setattr(passages, "BLOCK", block)
         parts = passages.Slice(batch)
         assert parts.anchors.tolist() == whole.anchors.tolist() and parts.hashes.tolist() == whole.hashes.tolist()
+
+
+def test_sorted_passages_tell_up_to_which_length_neighbours_are_known():
+    """Neighbours that sorting has told apart are not compared again from their first byte on."""
+    text = np.append(np.random.default_rng(3).integers(97, 99, 400), passages.OUTSIDE).astype(np.uint8)
+    text[200:300] = text[:100]
+    order, ranks, known = passages.suffix_order(text)
+    assert known >= 7
+    starts = [text[i : i + known].tobytes() for i in order]
+    assert [a == b for a, b in zip(starts, starts[1:], strict=False)] == (np.diff(ranks[order]) == 0).tolist()

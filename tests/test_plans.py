@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from kilowatch.plans import ingest, reports, totals, windows
+from kilowatch.operators import parse
+from kilowatch.plans import reports, totals, windows
+from tests.rows import SAMPLE, messages
 
 
 def _plan(df) -> str:
@@ -49,8 +51,8 @@ def test_sessions_read_the_readings_once(spark, sf001):
     assert final.count("Exchange hashpartitioning") == 3
 
 
-def test_fields_are_cleaned_without_gathering_records_where_they_are_read(spark, sf001):
+def test_fields_are_cleaned_without_gathering_records_where_they_are_read(spark):
     """A task that reads a file sends its records on; only the task of their keys looks for copies."""
-    plan = ingest.clean_fields(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(parse.clean_fields(messages(spark, [SAMPLE, SAMPLE])))
     assert "Exchange" in plan
     assert "Aggregate" not in plan[plan.index("Exchange"):]

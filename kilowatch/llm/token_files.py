@@ -23,6 +23,7 @@ no shards.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -48,6 +49,9 @@ PLACES_PER_KEY = 2
 CACHED_WORDS = 1 << 19
 #: Words that the tokenizer is given at once.
 WORDS_PER_LINE = 100
+#: Where a letter meets punctuation. Apostrophes are left out, as endings like 's are tokens of their own.
+LETTER, MARK = "[A-Za-zÀ-ÖØ-öø-ÿ]", r"[!-&(-/:-@\[-^`{-~]"
+BORDERS = re.compile(f"(?<={LETTER})(?={MARK})|(?<={MARK})(?={LETTER})")
 
 ARROW_SCHEMA = pa.schema(
     [
@@ -159,13 +163,28 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        splitter = self.tokenizer.pre_tokenizer
+        self.cuts_at_borders = splitter is not None and len(splitter.pre_tokenize_str("a.a")) == 3
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.kind).tobytes() for x in found]
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of each word. Words go to the tokenizer as lines of text, whose ids are told apart by their offsets."""
+        """Ids of each word. Most new words are known ones with other punctuation, so the pieces between borders are remembered."""
+        if not self.cuts_at_borders:
+            return self.encode_pieces(words)
+        cut = BORDERS.sub("\n", " ".join(words))
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces.clear()
+        new = list(set(cut.split()).difference(self.pieces))
+        self.pieces.update(zip(new, self.encode_pieces(new), strict=True))
+        found = self.pieces.__getitem__
+        return (b"".join(map(found, word.split("\n"))) if "\n" in word else found(word) for word in cut.split(" ") if word)
+
+    def encode_pieces(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words or pieces of them. They go to the tokenizer as lines of text, whose ids are told apart by their offsets."""
         lines = [words[i : i + WORDS_PER_LINE] for i in range(0, len(words), WORDS_PER_LINE)]
         found = self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)
         for line, encoded in zip(lines, found, strict=True):

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import time
 from collections import Counter
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -85,6 +86,31 @@ def test_token_files_give_back_every_document(spark, docs, no_docs, scratch):
     assert token_files.token_file_directory(no_docs, tokenizer_file(), 2).count() == 0
 
 
+class Recorder:
+    """A tokenizer that notes the lines it is given."""
+
+    def __init__(self, found: Tokenizer):
+        self.found, self.lines = found, []
+
+    def encode_batch(self, lines: list[str], **options):
+        self.lines += lines
+        return self.found.encode_batch(lines, **options)
+
+    def encode_batch_fast(self, texts: list[str], **options):
+        return self.found.encode_batch_fast(texts, **options)
+
+
+def test_known_words_with_other_punctuation_are_not_encoded_again():
+    encoder = token_files.WordIds(Path(tokenizer_file()).read_text(), 2)
+    encoder.documents(["river stone"])
+    encoder.tokenizer = recorder = Recorder(encoder.tokenizer)
+    texts = ["river, (stone) river.stone!", "It'S stone's 'river' <\u0338river a<\u0338 \u0130! x\u00b2. \u0416, .'s", "river"]
+    expected = [np.array(x.ids, "<u2").tobytes() for x in tokenizer().encode_batch(texts, add_special_tokens=False)]
+    assert encoder.documents(texts[:1]) == expected[:1]
+    assert recorder.lines and not any("river" in line or "stone" in line for line in recorder.lines)
+    assert encoder.documents(texts) == expected
+
+
 def test_perfect_hash_is_minimal():
     numbers = token_files.mix(np.arange(5000, dtype=np.uint64), 0)
     assert sorted(token_files.PerfectHash.build(numbers).slots(numbers)) == list(range(5000))

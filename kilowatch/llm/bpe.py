@@ -17,7 +17,7 @@ encoded whole.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -25,14 +25,17 @@ from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kilowatch.llm.text import release_memory
+
 #: Characters that ``str.split`` takes for white space although Unicode does not.
 SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
-#: Words and word pieces whose ids a Python worker remembers.
-CACHED_WORDS = 1 << 19
+#: Words and word pieces whose ids a task remembers. Pieces are worth more room: most new words consist of known ones.
+CACHED_WORDS, CACHED_PIECES = 1 << 17, 1 << 19
 #: Documents that are encoded into one Arrow batch.
 ROWS_PER_BATCH = 1000
 
@@ -48,30 +51,31 @@ def byte_characters() -> list[str]:
 
 
 class Remembered(dict):
-    """A dictionary that computes what it lacks and starts afresh when it is full."""
+    """A dictionary that computes what it lacks and, when it is full, forgets what was not used lately."""
 
-    def __init__(self, compute, limit: int = CACHED_WORDS):
+    def __init__(self, compute, limit: int):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) >= self.limit:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value
 
 
 class WordBpe:
-    """Encoder and decoder for one vocabulary file."""
+    """Encoder for one vocabulary file."""
 
     def __init__(self, spec: str):
         rules = json.loads(spec)
         model, steps = rules["model"], rules["pre_tokenizer"]["pretokenizers"]
         vocab, self.suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self.strings = {i: s for s, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-        self.strings |= {i: s for s, i in self.special.items()}
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.pattern = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self.merges = {}
@@ -81,8 +85,15 @@ class WordBpe:
         letters = byte_characters()
         self.inner = [vocab[c] for c in letters]
         self.last = [vocab[c + self.suffix] for c in letters]
-        self.pieces = Remembered(self.encode_piece)
-        self.words = Remembered(self.encode_word)
+        self.pieces = Remembered(self.encode_piece, CACHED_PIECES)
+        self.words = Remembered(self.encode_word, CACHED_WORDS)
+
+    def forget(self) -> None:
+        """Drop the remembered words and pieces. An idle worker, or one that decodes, would hold them beside those that encode."""
+        for known in (self.words, self.pieces):
+            known.clear()
+            known.older = {}
+        release_memory()
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges to a word's symbols in order of their rank."""
@@ -137,17 +148,30 @@ class WordBpe:
             at = found.end()
         return b"".join([*out, self.encode_plain(text[at:])])
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """Vocabulary strings of the ids, joined as a vocabulary without a decoder does: by one space."""
-        return " ".join(map(self.strings.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def word_bpe(spec: str) -> WordBpe:
-    """The codec of a vocabulary; a Python worker keeps it, with its remembered words, between tasks."""
+    """The encoder of a vocabulary; a Python worker keeps it between tasks."""
     return WordBpe(spec)
 
 
+@lru_cache(maxsize=2)
+def token_strings(spec: str) -> pa.Array:
+    """The vocabulary's string of each id; null where an id has none."""
+    rules = json.loads(spec)
+    strings = {i: s for s, i in rules["model"]["vocab"].items()} | {t["id"]: t["content"] for t in rules["added_tokens"]}
+    return pa.array(map(strings.get, range(max(strings) + 1)), pa.string())
+
+
+def joined_strings(ids: pa.ListArray, strings: pa.Array) -> pa.Array:
+    """Vocabulary strings of each row's ids, joined as a vocabulary without a decoder does: by one space."""
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()], dtype=np.int32)
+    tokens = strings.take(ids.flatten())
+    if tokens.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    return pc.binary_join(pa.ListArray.from_arrays(ends, tokens), " ")
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``id_col`` and ``ids``, the token ids of each whole text."""
     spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
@@ -161,6 +185,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 ends = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
                 flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, flat)], ["key", "ids"])
+        codec.forget()
 
     chosen = docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     kind = chosen.schema["key"].dataType.simpleString()
@@ -172,12 +197,12 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id")
     spec = encoded.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = word_bpe(spec.value)
+        strings = token_strings(spec.value)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(at, ROWS_PER_BATCH)
-                texts = [codec.decode(ids or ()) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["key", "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, joined_strings(part.column(1), strings)], ["key", "ids", "decoded"])
+        release_memory()
 
     chosen = encoded.select(F.col(id_col).alias("key"), "ids")
     kind = chosen.schema["key"].dataType.simpleString()

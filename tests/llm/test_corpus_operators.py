@@ -6,6 +6,7 @@ columns named like those that the operators add.
 
 from __future__ import annotations
 
+import gc
 import re
 import time
 from collections import Counter
@@ -72,6 +73,25 @@ def test_ids_and_decoded_text_equal_the_tokenizer_library(docs, no_docs):
     assert bpe.encode_texts(no_docs, tokenizer_file()).count() == 0
 
 
+def test_workers_hold_no_words_after_encoding(spark, docs):
+    bpe.encode_texts(docs.repartition(8), tokenizer_file()).collect()
+
+    def held(batches):
+        for _ in batches:
+            known = [len(x) for x in gc.get_objects() if isinstance(x, bpe.Remembered)]
+            yield pa.RecordBatch.from_pydict({"words": pa.array([sum(known)], pa.int64())})
+
+    assert {r.words for r in spark.range(0, 16, 1, 8).mapInArrow(held, "words long").collect()} == {0}
+
+
+def test_a_full_memory_keeps_what_was_used_lately():
+    asked = []
+    known = bpe.Remembered(lambda key: asked.append(key) or b"ids", 4)
+    for word in ["often", "a", "often", "b", "often", "c", "often", "d", "often"]:
+        assert known[word] == b"ids"
+    assert asked.count("often") == 1 and len(known) + len(known.older) <= 4
+
+
 def test_token_files_give_back_every_document(spark, docs, no_docs, scratch):
     token_files.write_token_files(docs, tokenizer_file(), f"{scratch}/ids", 2)
     rows = token_files.read_token_files(spark, f"{scratch}/ids").orderBy("start").collect()

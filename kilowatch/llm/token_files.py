@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -45,8 +46,8 @@ from kilowatch.session import new_work_dir
 SHARD_IDS = 1 << 20
 #: Places per key on each level of the perfect hash.
 PLACES_PER_KEY = 2
-#: Words whose ids a Python worker remembers.
-CACHED_WORDS = 1 << 19
+#: Words and word pieces whose ids a Python worker remembers. Pieces are worth more room: most new words consist of known ones.
+CACHED_WORDS, CACHED_PIECES = 1 << 19, 1 << 20
 #: Words that the tokenizer is given at once.
 WORDS_PER_LINE = 100
 #: Where a letter meets punctuation. Apostrophes are left out, as endings like 's are tokens of their own.
@@ -162,11 +163,17 @@ class WordIds(dict):
         self.tokenizer, self.kind = Tokenizer.from_str(spec), f"<u{id_bytes}"
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         splitter = self.tokenizer.pre_tokenizer
         self.cuts_at_borders = splitter is not None and len(splitter.pre_tokenize_str("a.a")) == 3
+        steps = self.tokenizer.normalizer
+        self.ignores_case = steps is not None and steps.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        self.special = [self.folded(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes] = {}
 
+    def folded(self, text: str) -> str:
+        """The text with small letters for A-Z where capitals don't matter, so that a word is known wherever it stands."""
+        return text.encode().lower().decode() if self.ignores_case else text  # bytes change no other letters
+
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.kind).tobytes() for x in found]
@@ -176,7 +183,7 @@ class WordIds(dict):
         if not self.cuts_at_borders:
             return self.encode_pieces(words)
         cut = BORDERS.sub("\n", " ".join(words))
-        if len(self.pieces) > CACHED_WORDS:
+        if len(self.pieces) > CACHED_PIECES:
             self.pieces.clear()
         new = list(set(cut.split()).difference(self.pieces))
         self.pieces.update(zip(new, self.encode_pieces(new), strict=True))
@@ -196,8 +203,9 @@ class WordIds(dict):
 
     def documents(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts. White space never joins or changes its neighbours' tokens, so words are encoded once."""
-        whole = {i for i, t in enumerate(texts) if t and any(s in t for s in (*SEPARATOR_CONTROLS, *self.special))}
-        words = [[] if i in whole else (t or "").split() for i, t in enumerate(texts)]
+        plain = [self.folded(t or "") for t in texts]
+        whole = {i for i, t in enumerate(plain) if any(s in t for s in (*SEPARATOR_CONTROLS, *self.special))}
+        words = [[] if i in whole else t.split() for i, t in enumerate(plain)]
         if len(self) > CACHED_WORDS:
             self.clear()
         new = list(set().union(*words).difference(self))

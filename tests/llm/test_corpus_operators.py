@@ -131,6 +131,17 @@ def test_known_words_with_other_punctuation_are_not_encoded_again():
     assert encoder.documents(texts) == expected
 
 
+def test_known_words_with_capitals_are_not_encoded_again():
+    encoder = token_files.WordIds(Path(tokenizer_file()).read_text(), 2)
+    encoder.documents(["river stone"])
+    encoder.tokenizer = recorder = Recorder(encoder.tokenizer)
+    texts = ["River STONE. rIVER", "\u00c9t\u00c9 E\u0301 \u0130I \u03a3A\u03a3 <|ENDOFTEXT|> River", "a<|endoftext|>B It'S", None, "\u03a3A\u03a3 I'LL \u212a"]
+    expected = [np.array(x.ids, "<u2").tobytes() for x in tokenizer().encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert encoder.documents(texts[:1]) == expected[:1]
+    assert not any("river" in line.lower() or "stone" in line.lower() for line in recorder.lines)
+    assert encoder.documents(texts) == expected
+
+
 def test_perfect_hash_is_minimal():
     numbers = token_files.mix(np.arange(5000, dtype=np.uint64), 0)
     assert sorted(token_files.PerfectHash.build(numbers).slots(numbers)) == list(range(5000))

@@ -6,6 +6,7 @@ import re
 
 from kilowatch.operators import parse
 from kilowatch.plans import reports, totals, windows
+from kilowatch.plans.common import load_spread_readings
 from tests.rows import SAMPLE, messages
 
 
@@ -56,3 +57,9 @@ def test_fields_are_cleaned_without_gathering_records_where_they_are_read(spark)
     plan = _plan(parse.clean_fields(messages(spark, [SAMPLE, SAMPLE])))
     assert "Exchange" in plan
     assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_forecast_shares_decoding_among_all_tasks(spark, sf001):
+    """Records leave the tasks that read them undecoded, so a single large file does not hold up the others."""
+    plan = _plan(load_spread_readings(spark, sf001, ["ts", "city", "usage_kwh"]))
+    assert "Generate" in plan[: plan.index("Exchange")] and "Generate" not in plan[plan.index("Exchange") :]
